@@ -40,7 +40,7 @@ def millis_to_timestamp(c: Column | str) -> Column:
 
 def parse_slash_date(c: Column | str) -> Column:
     """Parse ``YYYY/MM/DD``; text that is not a calendar date gives null."""
-    return F.try_to_date(_col(c), F.lit("yyyy/MM/dd"))
+    return F.try_to_date(_col(c), "yyyy/MM/dd")
 
 
 def format_iso_date(c: Column | str) -> Column:

@@ -36,44 +36,84 @@ from moodring import DEFAULT_KEYS
 SIGN_TIE_TOLERANCE = 1e-9
 
 
+def pair_moments(df: DataFrame, features: Sequence[str], keys: Sequence[str] = DEFAULT_KEYS,
+                 ordered: bool = False) -> DataFrame:
+    """Long moments: one row per key and feature pair ``(i, j)``, ``i <= j`` unless ``ordered``.
+
+    Each input row is expanded into its feature pairs inside the scan stage and
+    combined map-side, so the shuffle carries at most ``k * k`` rows per key and
+    task whatever the number of rows.  Columns: ``i, j, feature_a, feature_b,
+    n, cov`` (population covariance), ``mean_a, sd_a, const_a, sd_b, const_b``
+    and ``corr`` (0 when either column is constant; 1 on the diagonal).
+    """
+    k = len(features)
+    pairs = [(i, j) for i in range(k) for j in range(k) if ordered or i <= j]
+    packed = F.array(*[
+        F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.col(features[i]).cast("double").alias("a"),
+                 F.col(features[j]).cast("double").alias("b"))
+        for i, j in pairs
+    ])
+    names = F.array(*[F.lit(f) for f in features])
+    moments = (
+        df.select(*keys, F.inline(packed))
+        .groupBy(*keys, "i", "j")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.covar_pop("a", "b").alias("cov"),
+            F.avg("a").alias("mean_a"),
+            F.stddev_pop("a").alias("sd_a"),
+            F.coalesce(F.min("a") == F.max("a"), F.lit(True)).alias("const_a"),
+            F.stddev_pop("b").alias("sd_b"),
+            F.coalesce(F.min("b") == F.max("b"), F.lit(True)).alias("const_b"),
+        )
+    )
+    either_constant = F.col("const_a") | F.col("const_b")
+    corr = (
+        F.when(either_constant, F.lit(0.0))
+        .when(F.col("i") == F.col("j"), F.lit(1.0))
+        .otherwise(F.coalesce(F.try_divide(F.col("cov"), F.col("sd_a") * F.col("sd_b")), F.lit(0.0)))
+    )
+    return moments.select(
+        *keys, "i", "j",
+        F.element_at(names, F.col("i") + 1).alias("feature_a"),
+        F.element_at(names, F.col("j") + 1).alias("feature_b"),
+        "n", "cov", "mean_a", "sd_a", "const_a", "sd_b", "const_b", corr.alias("corr"),
+    )
+
+
 def feature_moments(df: DataFrame, features: Sequence[str], keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
-    """One row per key: ``n``, per-column ``mean``/``sd``/``constant`` arrays and the flattened correlation matrix.
+    """One row per key: ``n``, per-column ``means``/``sds``/``constant`` and the ``upper`` correlation triangle.
 
-    The correlation of two z-scored columns is ``covar_pop / (sd_a * sd_b)``;
-    covariances come from Spark's numerically stable co-moment aggregate rather
-    than raw sums of squares.
+    ``upper`` lists the z-scores' correlations for ``i <= j`` in row-major
+    order.  The correlation of two z-scored columns is ``covar_pop / (sd_a *
+    sd_b)``; covariances come from Spark's numerically stable co-moment
+    aggregate rather than raw sums of squares.  A key's entries number
+    ``k (k + 1) / 2`` however many rows it has.
     """
-    k = len(features)
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for i, c in enumerate(features):
-        aggs += [
-            F.avg(c).alias(f"m{i}"),
-            F.stddev_pop(c).alias(f"s{i}"),
-            (F.min(c) == F.max(c)).alias(f"c{i}"),
-        ]
-    for i in range(k):
-        for j in range(i + 1, k):
-            aggs.append(F.covar_pop(features[i], features[j]).alias(f"v{i}_{j}"))
-    stats = df.groupBy(*keys).agg(*aggs)
-
-    def corr(i: int, j: int) -> Column:
-        either_constant = F.col(f"c{i}") | F.col(f"c{j}")
-        if i == j:
-            return F.when(either_constant, F.lit(0.0)).otherwise(F.lit(1.0))
-        a, b = min(i, j), max(i, j)
-        value = F.try_divide(F.col(f"v{a}_{b}"), F.col(f"s{a}") * F.col(f"s{b}"))
-        return F.when(either_constant, F.lit(0.0)).otherwise(F.coalesce(value, F.lit(0.0)))
-
-    return stats.select(
-        *keys,
-        "n",
-        F.array(*[F.col(f"m{i}") for i in range(k)]).alias("means"),
-        F.array(*[F.col(f"s{i}") for i in range(k)]).alias("sds"),
-        F.array(*[F.coalesce(F.col(f"c{i}"), F.lit(True)) for i in range(k)]).alias("constant"),
-        F.array(*[corr(i, j) for i in range(k) for j in range(k)]).alias("corr"),
+    entries = F.array_sort(F.collect_list(F.struct("i", "j", "corr", "mean_a", "sd_a", "const_a", "n")))
+    diag = F.filter("e", lambda x: x["i"] == x["j"])
+    return (
+        pair_moments(df, features, keys)
+        .groupBy(*keys)
+        .agg(entries.alias("e"))
+        .select(
+            *keys,
+            F.element_at("e", 1)["n"].alias("n"),
+            F.transform(diag, lambda x: x["mean_a"]).alias("means"),
+            F.transform(diag, lambda x: x["sd_a"]).alias("sds"),
+            F.transform(diag, lambda x: x["const_a"]).alias("constant"),
+            F.transform("e", lambda x: x["corr"]).alias("upper"),
+        )
     )
 
 
+def full_matrix(upper: Sequence[float], k: int) -> np.ndarray:
+    """Symmetric ``k x k`` matrix from its row-major upper triangle."""
+    mat = np.zeros((k, k))
+    mat[np.triu_indices(k)] = np.asarray(upper, dtype=float)
+    return mat + np.triu(mat, 1).T
+
+
 def leading_axis(matrix: np.ndarray) -> tuple[float, np.ndarray, float]:
     """Largest eigenvalue, its signed unit eigenvector and the trace of a symmetric matrix."""
     values, vectors = np.linalg.eigh(matrix)
@@ -119,7 +159,7 @@ def fit_first_component(moments: DataFrame, features: Sequence[str],
                 r = row._asdict()
                 if r["n"] < 2:
                     continue
-                mat = np.asarray(r["corr"], dtype=float).reshape(k, k)
+                mat = full_matrix(r["upper"], k)
                 if np.trace(mat) <= 0:
                     continue
                 lam, vec, total = leading_axis(mat)

@@ -35,7 +35,7 @@ from pyspark.sql.types import (
 )
 
 from moodring import DEFAULT_KEYS
-from moodring.operators.factor import feature_moments, leading_axis, z_score
+from moodring.operators.factor import feature_moments, full_matrix, leading_axis, pair_moments, z_score
 from moodring.operators.timeseries import add_lags, first_difference
 from moodring.plans.series import PROXIES, build_panel
 
@@ -102,7 +102,7 @@ def index_model(lagged: DataFrame, proxies: Sequence[str] = PROXIES,
             out = []
             for row in batch.itertuples(index=False):
                 r = row._asdict()
-                mat = np.asarray(r["corr"], dtype=float).reshape(2 * k, 2 * k)
+                mat = full_matrix(r["upper"], 2 * k)
                 if r["n"] < 2 or np.trace(mat) <= 0:
                     continue
                 constant = np.asarray(r["constant"], dtype=bool)
@@ -180,18 +180,6 @@ def index_outputs(market: DataFrame, onchain: DataFrame, interest: DataFrame, so
 def proxy_correlations(panel: DataFrame, proxies: Sequence[str] = PROXIES,
                        keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
     """Pearson correlation of every ordered pair of proxies per panel; null when either is constant."""
-    k = len(proxies)
-    moments = feature_moments(panel, proxies, keys)
-    pairs = [(a, b) for a in range(k) for b in range(k)]
-    return moments.select(
-        *keys,
-        F.inline(F.arrays_zip(
-            F.array(*[F.lit(proxies[a]) for a, _ in pairs]).alias("feature_a"),
-            F.array(*[F.lit(proxies[b]) for _, b in pairs]).alias("feature_b"),
-            F.array(*[
-                F.when(F.element_at("constant", a + 1) | F.element_at("constant", b + 1),
-                       F.lit(None).cast("double")).otherwise(F.element_at("corr", a * k + b + 1))
-                for a, b in pairs
-            ]).alias("corr"),
-        )),
-    )
+    pairs = pair_moments(panel, proxies, keys, ordered=True)
+    corr = F.when(F.col("const_a") | F.col("const_b"), F.lit(None).cast("double")).otherwise(F.col("corr"))
+    return pairs.select(*keys, "feature_a", "feature_b", corr.alias("corr"))
