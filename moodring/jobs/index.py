@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from moodring.operators.factor import (
     component_loadings,
-    component_scores,
+    component_scores as score_rows,
     explained_variance,
     feature_moments,
     fit_first_component,
@@ -81,10 +81,10 @@ def first_component_fit(spark: SparkSession, root: str) -> DataFrame:
     return component_loadings(_measure_model(measure_rows(spark, root)), KEYS)
 
 
-def component_scores_job(spark: SparkSession, root: str) -> DataFrame:
+def component_scores(spark: SparkSession, root: str) -> DataFrame:
     """Daily score of the four standardized measures on their leading component."""
     rows = measure_rows(spark, root)
-    return component_scores(rows, _measure_model(rows), MEASURES, KEYS).select("panel", "date", "score")
+    return score_rows(rows, _measure_model(rows), MEASURES, KEYS).select("panel", "date", "score")
 
 
 def component_variance(spark: SparkSession, root: str) -> DataFrame:
