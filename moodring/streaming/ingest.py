@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +12,19 @@ from pyspark.sql.types import StructType
 LANDING_BATCH = "landing_batch"
 
 
-def land(df: DataFrame, batch_id: int, table_dir: str, partition_by: Sequence[str] = ()) -> None:
-    """Write one micro-batch under its batch id; a replay of the same id replaces it."""
+def stream_label(checkpoint: str) -> str:
+    """Stable name of one stream: the same across restarts from its checkpoint, distinct between streams."""
+    return hashlib.sha1(checkpoint.encode()).hexdigest()[:12]
+
+
+def land(df: DataFrame, batch_id: int, table_dir: str, partition_by: Sequence[str] = (), stream: str = "") -> None:
+    """Write one micro-batch under its stream and batch id; a replay of the same batch replaces it.
+
+    Several streams may feed one table, so the partition names the stream as
+    well as the batch (each stream numbers its batches from 0).
+    """
     (
-        df.withColumn(LANDING_BATCH, F.lit(int(batch_id)))
+        df.withColumn(LANDING_BATCH, F.lit(f"{stream}-{int(batch_id):012d}"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by, LANDING_BATCH)
@@ -52,5 +62,6 @@ def run_available(stream: DataFrame, handle: Callable[[DataFrame, int], None], c
 def ingest_incremental(spark: SparkSession, landing: str, schema: StructType, table_dir: str, checkpoint: str,
                        glob: str | None = None, max_files_per_trigger: int | None = None) -> None:
     """Add newly landed rows to the stored table, one idempotent batch per micro-batch."""
+    label = stream_label(checkpoint)
     run_available(stream_table(spark, landing, schema, glob, max_files_per_trigger),
-                  lambda df, batch_id: land(df, batch_id, table_dir), checkpoint)
+                  lambda df, batch_id: land(df, batch_id, table_dir, stream=label), checkpoint)

@@ -9,13 +9,14 @@ from pyspark.sql.types import StructType
 
 from moodring import DEFAULT_KEYS
 from moodring.plans.snapshots import listing_totals
-from moodring.streaming.ingest import land, read_landed, run_available, stream_table
+from moodring.streaming.ingest import land, read_landed, run_available, stream_label, stream_table
 
 RESULT_COLUMNS = ["run_date", "price_index", "total_market_cap", "total_volume"]
 
 
 def refresh_touched_days(spark: SparkSession, batch: DataFrame, batch_id: int, landed_dir: str,
-                         result_dir: str, schema: StructType, keys: Sequence[str] = DEFAULT_KEYS) -> None:
+                         result_dir: str, schema: StructType, keys: Sequence[str] = DEFAULT_KEYS,
+                         stream: str = "") -> None:
     """Land one micro-batch, then recompute and replace the days it touched.
 
     Only the touched run dates are re-read (the landed table is partitioned by
@@ -24,7 +25,7 @@ def refresh_touched_days(spark: SparkSession, batch: DataFrame, batch_id: int, l
     """
     batch = batch.persist()
     try:
-        land(batch, batch_id, landed_dir, partition_by=["run_date"])
+        land(batch, batch_id, landed_dir, partition_by=["run_date"], stream=stream)
         touched = batch.select("run_date").distinct()
         rows = read_landed(spark, landed_dir, schema).join(touched, "run_date", "left_semi")
         totals = listing_totals(rows, keys=keys).select(*keys, *RESULT_COLUMNS)
@@ -40,10 +41,11 @@ def listing_stream_snapshot(spark: SparkSession, landing: str, schema: StructTyp
                             glob: str | None = None, max_files_per_trigger: int | None = None,
                             keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
     """Run the stream over everything landed so far and return the stored daily totals."""
-    landed_dir, result_dir = f"{work_dir}/landed", f"{work_dir}/daily_totals"
+    landed_dir, result_dir, checkpoint = f"{work_dir}/landed", f"{work_dir}/daily_totals", f"{work_dir}/checkpoint"
+    label = stream_label(checkpoint)
     run_available(
         stream_table(spark, landing, schema, glob, max_files_per_trigger),
-        lambda df, batch_id: refresh_touched_days(spark, df, batch_id, landed_dir, result_dir, schema, keys),
-        f"{work_dir}/checkpoint",
+        lambda df, batch_id: refresh_touched_days(spark, df, batch_id, landed_dir, result_dir, schema, keys, label),
+        checkpoint,
     )
     return spark.read.parquet(result_dir).select(*keys, *RESULT_COLUMNS)
