@@ -15,10 +15,12 @@ entry is positive, ties going to the earlier column.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -35,6 +37,10 @@ from moodring import DEFAULT_KEYS
 
 SIGN_TIE_TOLERANCE = 1e-9
 
+# The per-key NumPy solve runs in Python workers.  Shipping this module's
+# functions by value means executors need NumPy and pandas, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def pair_moments(df: DataFrame, features: Sequence[str], keys: Sequence[str] = DEFAULT_KEYS,
                  ordered: bool = False) -> DataFrame:

@@ -13,14 +13,15 @@ from moodring.operators.precedence import keep_first
 LISTING_SLOT = ("run_date", "page", "pos")
 
 
-def latest_listing_rows(listings: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
+def latest_listing_rows(listings: DataFrame, keys: Sequence[str] = DEFAULT_KEYS,
+                        keep: Sequence[str] | None = None) -> DataFrame:
     """One row per listing slot: exact repeats collapse and a re-fetched slot keeps its latest fetch.
 
     The winner is chosen by a map-side combinable aggregate on the slot, so
     even a panel holding most rows spreads over many tasks by date, page and
-    position.
+    position.  ``keep`` limits the carried columns (default: all).
     """
-    return keep_first(listings, [*keys, *LISTING_SLOT], ["fetched_at"], descending=["fetched_at"])
+    return keep_first(listings, [*keys, *LISTING_SLOT], ["fetched_at"], descending=["fetched_at"], keep=keep)
 
 
 def top_n_by_weight(df: DataFrame, n: int = 100, weight: str = "market_cap",

@@ -17,11 +17,13 @@ for the daily change.
 
 from __future__ import annotations
 
+import sys
 import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -40,6 +42,10 @@ from moodring.operators.timeseries import add_lags, first_difference
 from moodring.plans.series import PROXIES, build_panel
 
 LAG_ROWS = 7
+
+# The per-key NumPy solve runs in Python workers.  Shipping this module's
+# functions by value means executors need NumPy and pandas, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 LAG_SUFFIX = "_lag"
 
 INDEX_COLUMNS = ["date", *PROXIES, "sentiment", "delta_sentiment"]

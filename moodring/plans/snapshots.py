@@ -43,7 +43,9 @@ def global_volume_by_day(payloads: DataFrame, keys: Sequence[str] = DEFAULT_KEYS
 
 def listing_totals(listings: DataFrame, n: int = TOP_N, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
     """Cap-weighted price, total cap, summed volume and coin count of each day's top ``n`` listed coins."""
-    return cap_weighted_totals(top_n_by_weight(latest_listing_rows(listings, keys), n, keys=keys), keys)
+    figures = ["market_cap", "current_price", "total_volume"]
+    latest = latest_listing_rows(listings, keys, keep=["fetched_at", *figures])
+    return cap_weighted_totals(top_n_by_weight(latest, n, keys=keys), keys)
 
 
 def market_snapshot(listings: DataFrame, payloads: DataFrame, n: int = TOP_N,
