@@ -210,6 +210,18 @@ def component_scores(df: DataFrame, model: DataFrame, features: Sequence[str],
     return joined.withColumn(out, score).drop("means", "sds", "constant", "loadings")
 
 
+def abs_correlation(df: DataFrame, cols: Sequence[str], target: str,
+                    keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
+    """Per key and column, ``|corr(column, target)|``; null when either side is constant."""
+    aggs = []
+    for c in cols:
+        constant = (F.min(c) == F.max(c)) | (F.min(target) == F.max(target))
+        value = F.try_divide(F.covar_pop(c, target), F.stddev_pop(c) * F.stddev_pop(target))
+        aggs.append(F.struct(F.lit(c).alias("feature"),
+                             F.when(constant, F.lit(None).cast("double")).otherwise(F.abs(value)).alias("abs_corr")))
+    return df.groupBy(*keys).agg(F.array(*aggs).alias("c")).select(*keys, F.inline("c"))
+
+
 def component_loadings(model: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
     """One row per key and feature with its loading on the leading axis."""
     return model.select(*keys, F.inline(F.arrays_zip(F.col("features").alias("feature"),

@@ -67,6 +67,15 @@ def fill_zero(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.na.fill(0.0, subset=list(cols))
 
 
+def stamp_run_date(df: DataFrame, run_date: str, col: str = "date") -> DataFrame:
+    """Label an observation with the day it was fetched rather than its own day.
+
+    The run date is passed in, never taken from the clock, so a rerun of an
+    old day labels the same way.
+    """
+    return df.withColumn(col, F.to_date(F.lit(run_date)))
+
+
 def trailing_range(df: DataFrame, as_of: str, days: int, col: str = "date") -> DataFrame:
     """Keep ``as_of - days`` to ``as_of``, both included."""
     end = F.to_date(F.lit(as_of))

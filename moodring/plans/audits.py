@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from moodring import DEFAULT_KEYS
 from moodring.functions import nan_to_null
+from moodring.operators.sets import union_batches
 from moodring.sources.tables import SNAPSHOT_VALUES, snapshot_rows
 
 
@@ -86,7 +87,4 @@ def batch_union(tables: Mapping[str, DataFrame], keys: Sequence[str] = DEFAULT_K
             *keys, F.lit(source).alias("source"), "file_name", "line_no",
             F.col("obs_date").alias("date"), *[nan_to_null(v).alias(v) for v in values])
         parts.append(rows.unpivot([*keys, "source", "file_name", "line_no", "date"], values, "metric", "value"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    return out
+    return union_batches(*parts)

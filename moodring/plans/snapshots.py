@@ -83,8 +83,9 @@ def onchain_snapshot(payloads: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) ->
         *keys, "run_date", F.col("value").alias("active_addresses"))
     value = first_landed(decode_stats_value(payloads), ["value"], keys).select(
         *keys, "run_date", F.col("value").alias("chain_usd"))
-    return addresses.join(value, [*keys, "run_date"]).select(
-        *keys, F.col("run_date").alias("date"), "active_addresses", "chain_usd")
+    paired = addresses.join(value, [*keys, "run_date"])
+    # Observations carry the run date, not the chart point's own day.
+    return paired.select(*keys, F.col("run_date").alias("date"), "active_addresses", "chain_usd")
 
 
 def score_snapshot(payloads: DataFrame, days: int = SCORE_DAYS, request_contains: str = "limit=7",

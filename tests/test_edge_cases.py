@@ -180,3 +180,32 @@ def test_scraped_null_point_is_skipped(spark):
     page = '<script>new Dygraph(el, [["2024/01/01",10],["2024/01/02",null],["2024/01/03",12.5]], {});</script>'
     got = extract_embedded_series(payloads_df(spark, [("chatter_page", "", page)])).orderBy("pos").collect()
     assert [(r.pos, r.date, r.value) for r in got] == [(1, dt.date(2024, 1, 1), 10.0), (2, dt.date(2024, 1, 3), 12.5)]
+
+
+def test_abs_correlation_against_numpy(spark):
+    import numpy as np
+
+    from moodring.operators.factor import abs_correlation
+
+    xs = [1.0, 2.0, 4.0, 3.0, 7.0]
+    ys = [2.0, 1.0, 5.0, 2.5, 9.0]
+    df = spark.createDataFrame([("p", x, y, 1.0) for x, y in zip(xs, ys)], "panel string, x double, y double, k double")
+    got = {r.feature: r.abs_corr for r in abs_correlation(df, ["x", "k"], "y").collect()}
+    assert got["x"] == pytest.approx(abs(np.corrcoef(xs, ys)[0, 1]), abs=1e-12)
+    assert got["k"] is None
+
+
+def test_union_batches_fills_missing_columns(spark):
+    from moodring.operators.sets import union_batches
+
+    history = spark.createDataFrame([("p", 1.0)], "panel string, price_index double")
+    daily = spark.createDataFrame([("p", 2.0, 9.0)], "panel string, price_index double, total_market_cap double")
+    got = sorted((r.price_index, r.total_market_cap) for r in union_batches(history, daily).collect())
+    assert got == [(1.0, None), (2.0, 9.0)]
+
+
+def test_stamp_run_date(spark):
+    from moodring.operators.timeseries import stamp_run_date
+
+    df = spark.createDataFrame([("p", D0, 5.0)], "panel string, date date, v double")
+    assert stamp_run_date(df, "2024-03-01").first().date == dt.date(2024, 3, 1)
