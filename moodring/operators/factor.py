@@ -54,14 +54,14 @@ def pair_moments(df: DataFrame, features: Sequence[str], keys: Sequence[str] = D
     """
     k = len(features)
     pairs = [(i, j) for i in range(k) for j in range(k) if ordered or i <= j]
-    packed = F.array(*[
-        F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.col(features[i]).cast("double").alias("a"),
-                 F.col(features[j]).cast("double").alias("b"))
-        for i, j in pairs
-    ])
+    # One SQL expression for all pairs: built as text, it costs one call into
+    # the JVM instead of thousands of column-building calls.
+    quoted = [f"CAST(`{c.replace('`', '``')}` AS DOUBLE)" for c in features]
+    packed = F.expr("inline(array(" + ", ".join(
+        f"named_struct('i', {i}, 'j', {j}, 'a', {quoted[i]}, 'b', {quoted[j]})" for i, j in pairs) + "))")
     names = F.array(*[F.lit(f) for f in features])
     moments = (
-        df.select(*keys, F.inline(packed))
+        df.select(*keys, packed)
         .groupBy(*keys, "i", "j")
         .agg(
             F.count(F.lit(1)).alias("n"),
@@ -180,9 +180,16 @@ def fit_first_component(moments: DataFrame, features: Sequence[str],
 
 def z_score(c: str, i: int, model_prefix: str = "") -> Column:
     """z-score of column ``c`` from the ``i``-th entries of a joined model's moments; 0 when constant."""
-    means, sds, constant = (F.col(f"{model_prefix}{n}") for n in ("means", "sds", "constant"))
-    z = F.try_divide(F.col(c) - F.element_at(means, i + 1), F.element_at(sds, i + 1))
-    return F.when(F.element_at(constant, i + 1), F.lit(0.0)).otherwise(z)
+    return F.expr(z_score_sql(c, i, model_prefix))
+
+
+def z_score_sql(c: str, i: int, model_prefix: str = "") -> str:
+    """SQL text of :func:`z_score`, for building long sums in one expression."""
+    col = f"`{c.replace('`', '``')}`"
+    m, s_, k = (f"{model_prefix}{n}" for n in ("means", "sds", "constant"))
+    n = i + 1
+    return (f"(CASE WHEN element_at({k}, {n}) THEN 0.0D "
+            f"ELSE try_divide({col} - element_at({m}, {n}), element_at({s_}, {n})) END)")
 
 
 def standardize(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = DEFAULT_KEYS,
@@ -203,10 +210,8 @@ def component_scores(df: DataFrame, model: DataFrame, features: Sequence[str],
     """Dot product of each row's z-scores with its key's leading axis."""
     m = model.select(*keys, "means", "sds", "constant", "loadings")
     joined = df.join(m, list(keys))
-    terms = [z_score(c, i) * F.element_at("loadings", i + 1) for i, c in enumerate(features)]
-    score = terms[0]
-    for t in terms[1:]:
-        score = score + t
+    score = F.expr(" + ".join(f"{z_score_sql(c, i)} * element_at(loadings, {i + 1})"
+                              for i, c in enumerate(features)))
     return joined.withColumn(out, score).drop("means", "sds", "constant", "loadings")
 
 

@@ -37,7 +37,7 @@ from pyspark.sql.types import (
 )
 
 from moodring import DEFAULT_KEYS
-from moodring.operators.factor import feature_moments, full_matrix, leading_axis, pair_moments, z_score
+from moodring.operators.factor import feature_moments, full_matrix, leading_axis, pair_moments, z_score_sql
 from moodring.operators.timeseries import add_lags, first_difference
 from moodring.plans.series import PROXIES, build_panel
 
@@ -151,11 +151,12 @@ def score_index(lagged: DataFrame, model: DataFrame, proxies: Sequence[str] = PR
     feats = lag_features(proxies)
     m = model.select(*keys, "means", "sds", "constant", "use_lag", "loadings")
     joined = lagged.join(m, list(keys))
-    score = None
-    for j, p in enumerate(proxies):
-        z = F.when(F.element_at("use_lag", j + 1), z_score(feats[j + k], j + k)).otherwise(z_score(p, j))
-        term = z * F.element_at("loadings", j + 1)
-        score = term if score is None else score + term
+    terms = [
+        f"(CASE WHEN element_at(use_lag, {j + 1}) THEN {z_score_sql(feats[j + k], j + k)} "
+        f"ELSE {z_score_sql(p, j)} END) * element_at(loadings, {j + 1})"
+        for j, p in enumerate(proxies)
+    ]
+    score = F.expr(" + ".join(terms))
     scored = joined.withColumn("sentiment", score)
     scored = first_difference(scored, "sentiment", "delta_sentiment", keys)
     return scored.select(*keys, *INDEX_COLUMNS)

@@ -19,10 +19,30 @@ SNAPSHOT_VALUES = {
 
 SNAPSHOT_TABLES = {source: f"{source}_files" for source in SNAPSHOT_VALUES}
 
+_FILE_COLUMNS = "panel string, file_name string, line_no int, obs_date date"
+
+# Declared schemas of the input tables.  Declaring them spares a schema
+# inference job per read and pins the types the jobs rely on.
+TABLE_SCHEMAS = {
+    "coin_listings": ("panel string, run_date date, page int, pos int, coin_id string, symbol string, "
+                      "market_cap double, current_price double, total_volume double, fetched_at timestamp"),
+    "feed_payloads": ("payload_id bigint, panel string, source string, run_date date, page int, request string, "
+                      "landed_at timestamp, body string"),
+    "interest_chunks": ("panel string, keyword string, chunk_start date, chunk_end date, obs_date date, "
+                        "interest double, is_partial boolean"),
+    **{
+        table: _FILE_COLUMNS + "".join(f", {v} double" for v in SNAPSHOT_VALUES[source])
+        for source, table in SNAPSHOT_TABLES.items()
+    },
+}
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one stored Parquet table ``<root>/<name>.parquet``."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    """Read one stored Parquet table ``<root>/<name>.parquet`` with its declared schema."""
+    reader = spark.read
+    if name in TABLE_SCHEMAS:
+        reader = reader.schema(TABLE_SCHEMAS[name])
+    return reader.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
 def batch_of(file_name: str, source: str):
