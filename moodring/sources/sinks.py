@@ -19,10 +19,17 @@ from pyspark.sql import functions as F
 from moodring import DEFAULT_KEYS
 
 
-def write_snapshot(df: DataFrame, table_dir: str, batch_col: str = "batch") -> None:
-    """Store rows as batches; every batch present in ``df`` is replaced whole, others stay."""
+def write_snapshot(df: DataFrame, table_dir: str, batch_col: str = "batch",
+                   spread: Sequence[str] = DEFAULT_KEYS) -> None:
+    """Store rows as batches; every batch present in ``df`` is replaced whole, others stay.
+
+    Writers are assigned by batch and ``spread`` columns, so the history batch
+    (every panel's whole history) is written by many tasks, each holding one
+    panel's rows of one batch, which the calendar bounds.
+    """
+    spread = [c for c in spread if c in df.columns]
     (
-        df.repartition(batch_col)
+        df.repartition(batch_col, *spread)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(batch_col)
@@ -30,9 +37,9 @@ def write_snapshot(df: DataFrame, table_dir: str, batch_col: str = "batch") -> N
     )
 
 
-def write_history(df: DataFrame, table_dir: str) -> None:
+def write_history(df: DataFrame, table_dir: str, spread: Sequence[str] = DEFAULT_KEYS) -> None:
     """Replace the history batch with ``df`` (all panels' history rows)."""
-    write_snapshot(df.withColumn("batch", F.lit("backfill")), table_dir)
+    write_snapshot(df.withColumn("batch", F.lit("backfill")), table_dir, spread=spread)
 
 
 def read_snapshot(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:

@@ -100,3 +100,40 @@ def index(market, onchain, interest, social):
             pd.DataFrame(sel, columns=["panel", "proxy", "corr_current", "corr_lag", "use_lag"]),
             pd.DataFrame(load, columns=["panel", "feature", "loading"]),
             pd.DataFrame(ratio, columns=["panel", "explained_variance_ratio"]))
+
+
+MEASURES = ["price_index", "dollar_volume", "active_addresses", "chain_usd"]
+
+
+def measures(market, onchain):
+    """First component of the four standardized market and on-chain measures per panel."""
+    m = series(market, ["price_index", "dollar_volume"])
+    o = series(onchain, ["active_addresses", "chain_usd"])
+    rows = m.merge(o, on=["panel", "date"]).dropna(subset=MEASURES)
+    fits, scores, ratios = [], [], []
+    for key, g in rows.groupby("panel"):
+        x = g[MEASURES].to_numpy(float)
+        if len(x) < 2:
+            continue
+        z = zscores(x)
+        lam, v, total = first_axis(z)
+        if total <= 0:
+            continue
+        fits += [(key, f, float(w)) for f, w in zip(MEASURES, v)]
+        scores += [(key, d, float(s)) for d, s in zip(g["date"], z @ v)]
+        ratios.append((key, lam / total))
+    return (pd.DataFrame(fits, columns=["panel", "feature", "loading"]),
+            pd.DataFrame(scores, columns=["panel", "date", "score"]),
+            pd.DataFrame(ratios, columns=["panel", "explained_variance_ratio"]))
+
+
+def proxy_correlations(pan: pd.DataFrame) -> pd.DataFrame:
+    out = []
+    for key, g in pan.groupby("panel"):
+        x = g[PROXIES].to_numpy(float)
+        const = x.min(axis=0) == x.max(axis=0)
+        c = np.corrcoef(x, rowvar=False) if len(x) > 1 else np.full((7, 7), np.nan)
+        for a, fa in enumerate(PROXIES):
+            for b, fb in enumerate(PROXIES):
+                out.append((key, fa, fb, None if const[a] or const[b] else float(c[a, b])))
+    return pd.DataFrame(out, columns=["panel", "feature_a", "feature_b", "corr"])

@@ -89,3 +89,22 @@ def test_short_panel_yields_no_rows_and_others_proceed(spark, data_dir):
     out = index_outputs(*[tables[s] for s in SOURCES])["index"].toPandas()
     assert "tiny-panel" not in set(out["panel"])
     assert len(set(out["panel"])) == 3
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+def test_measure_model_matches_numpy(spark, data_dir, scale):
+    root = data_dir / scale
+    t = landed(root)
+    fits, scores, ratios = model.measures(t["market"], t["onchain"])
+    assert_same_rows(fits, jobs.first_component_fit(spark, str(root)).toPandas(), rtol=1e-7, atol=1e-9)
+    assert_same_rows(scores, jobs.component_scores(spark, str(root)).toPandas(), rtol=1e-7, atol=1e-8)
+    assert_same_rows(ratios, jobs.component_variance(spark, str(root)).toPandas(), rtol=1e-7, atol=1e-9)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_proxy_correlations_match_numpy(spark, data_dir, scale):
+    root = data_dir / scale
+    t = landed(root)
+    expected = model.proxy_correlations(model.panel(t["market"], t["onchain"], t["interest"], t["social"]))
+    got = jobs.proxy_correlation_matrix(spark, str(root)).toPandas()
+    assert_same_rows(expected, got, rtol=1e-7, atol=1e-9)
