@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns what DuckDB computes from that SQL."""
+"""Every job with a SQL statement of its result returns what DuckDB computes from that SQL."""
 
 from __future__ import annotations
 
@@ -31,14 +31,14 @@ def duckdb_result(root: Path, sql: str):
     return con.execute(sql).df()
 
 
-def test_every_reference_sql_names_a_job():
+def test_every_sql_statement_names_a_job():
     for name in CASES:
         assert job(name) is not None
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", CASES)
-def test_job_matches_reference_sql(spark, data_dir, scale, name):
+def test_job_matches_its_sql(spark, data_dir, scale, name):
     root = data_dir / scale
     expected = duckdb_result(root, (SQL_DIR / f"{name}.sql").read_text())
     got = job(name)(spark, str(root)).toPandas()
