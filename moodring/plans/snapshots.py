@@ -107,15 +107,3 @@ def scraped_snapshot(payloads: DataFrame, points: int = SCRAPED_POINTS,
     series = extract_embedded_series(payloads).join(first, "payload_id", "left_semi")
     return last_n(series, points, [*keys, "run_date"], [F.col("pos").desc()]).select(
         *keys, "run_date", "date", F.col("value").alias("social_score"))
-
-
-__all__ = [
-    "first_landed",
-    "global_volume_by_day",
-    "listing_payload_snapshot",
-    "listing_totals",
-    "market_snapshot",
-    "onchain_snapshot",
-    "score_snapshot",
-    "scraped_snapshot",
-]

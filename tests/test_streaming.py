@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-import json
-
-import pandas as pd
 from pyspark.sql import functions as F
 
 from moodring.operators.precedence import keep_first
