@@ -108,3 +108,9 @@ def social_scraped_snapshot(spark: SparkSession, root: str) -> DataFrame:
     stored = _store(spark, rows, "social", ["social_score"], "social-scraped-snapshot")
     return stored.select("panel", F.to_date("batch").alias("run_date"), F.col("obs_date").alias("date"),
                          "social_score")
+
+
+def rejects_by_source(spark: SparkSession, root: str) -> DataFrame:
+    """Feed health: quarantined responses per panel, source, run date and reason."""
+    rejects = decoders.payload_rejects(_payloads(spark, root))
+    return rejects.groupBy("panel", "source", "run_date", "reason").agg(F.count(F.lit(1)).alias("n_payloads"))
