@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from moodring import DEFAULT_KEYS
@@ -19,15 +20,20 @@ def refresh_touched_days(spark: SparkSession, batch: DataFrame, batch_id: int, l
                          stream: str = "") -> None:
     """Land one micro-batch, then recompute and replace the days it touched.
 
-    Only the touched run dates are re-read (the landed table is partitioned by
-    run date) and only their result partitions are overwritten, so a late
-    fetch updates its day while every other day stays as it was.
+    Only the touched run dates are re-read and only their result partitions
+    are overwritten, so a late fetch updates its day while every other day
+    stays as it was.  The touched dates (at most one per calendar day) are
+    brought to the driver so the read prunes the landed table's run-date
+    partitions; each micro-batch then costs its own days, not the stream's
+    whole history.
     """
     batch = batch.persist()
     try:
         land(batch, batch_id, landed_dir, partition_by=["run_date"], stream=stream)
-        touched = batch.select("run_date").distinct()
-        rows = read_landed(spark, landed_dir, schema).join(touched, "run_date", "left_semi")
+        touched = [r.run_date for r in batch.select("run_date").distinct().collect()]
+        if not touched:
+            return
+        rows = read_landed(spark, landed_dir, schema).where(F.col("run_date").isin(touched))
         totals = listing_totals(rows, keys=keys).select(*keys, *RESULT_COLUMNS)
         (
             totals.repartition("run_date").write.mode("overwrite")
