@@ -40,6 +40,7 @@ from moodring import DEFAULT_KEYS
 from moodring.operators.factor import feature_moments, full_matrix, leading_axis, pair_moments, z_score_sql
 from moodring.operators.timeseries import add_lags, first_difference
 from moodring.plans.series import PROXIES, build_panel
+from moodring.session import shared_root
 
 LAG_ROWS = 7
 
@@ -171,9 +172,14 @@ def sentiment_index(market: DataFrame, onchain: DataFrame, interest: DataFrame,
 
 def index_outputs(market: DataFrame, onchain: DataFrame, interest: DataFrame, social: DataFrame,
                   keys: Sequence[str] = DEFAULT_KEYS) -> dict[str, DataFrame]:
-    """The index with its diagnostics: selection, stage-2 loadings and explained variance."""
+    """The index with its diagnostics: selection, stage-2 loadings and explained variance.
+
+    The model (one row per key) feeds all four outputs, so it is checkpointed
+    once to the shared folder instead of being refitted for each of them.
+    """
     lagged = lagged_panel(build_panel(market, onchain, interest, social, keys), keys=keys)
-    model = index_model(lagged, keys=keys)
+    shared_root(lagged.sparkSession)
+    model = index_model(lagged, keys=keys).checkpoint()
     return {
         "index": score_index(lagged, model, keys=keys),
         "selection": timing_selection(model, keys=keys),
