@@ -18,11 +18,25 @@ def _payloads(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "feed_payloads")
 
 
-def _store(spark: SparkSession, rows: DataFrame, source: str, values: list[str], label: str) -> DataFrame:
-    """Write snapshot rows as batches to a fresh table and read them back."""
+def _store(spark: SparkSession, rows: DataFrame, source: str, values: list[str], label: str,
+           payloads: DataFrame | None = None, feeds: tuple[str, ...] = ()) -> DataFrame:
+    """Write snapshot rows as batches to a fresh table and read them back.
+
+    With ``payloads``, the responses of ``feeds`` that could not be decoded are
+    written beside the table as ``rejects``, one batch per run date.
+    """
     store = fresh_dir(spark, label)
-    write_snapshot(rows, store)
-    return read_snapshot(spark, store, snapshot_schema(values, KEYS))
+    write_snapshot(rows, f"{store}/snapshots")
+    if payloads is not None:
+        quarantine(payloads, feeds, f"{store}/rejects")
+    return read_snapshot(spark, f"{store}/snapshots", snapshot_schema(values, KEYS))
+
+
+def quarantine(payloads: DataFrame, feeds: tuple[str, ...], path: str) -> None:
+    """Store the rejected responses of ``feeds`` with their reason, replacing each run date's list."""
+    rejects = decoders.payload_rejects(payloads.where(F.col("source").isin(*feeds)))
+    (rejects.withColumn("batch", F.date_format("run_date", "yyyy-MM-dd"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
 
 
 def listing_decode(spark: SparkSession, root: str) -> DataFrame:
@@ -48,17 +62,26 @@ def chart_points_decode(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_chart_value(spark: SparkSession, root: str) -> DataFrame:
-    """Last point of every short address chart."""
+    """Last point of every short address chart.
+
+    The rejected responses are listed by ``payload_rejects``.
+    """
     return decoders.latest_chart_point(_payloads(spark, root)).select("payload_id", "panel", "run_date", "value")
 
 
 def stats_value_decode(spark: SparkSession, root: str) -> DataFrame:
-    """Estimated transaction value of every valid stats response."""
+    """Estimated transaction value of every valid stats response.
+
+    The rejected responses are listed by ``payload_rejects``.
+    """
     return decoders.decode_stats_value(_payloads(spark, root)).select("payload_id", "panel", "run_date", "value")
 
 
 def score_feed_decode(spark: SparkSession, root: str) -> DataFrame:
-    """Dated scores of every valid score-feed response."""
+    """Dated scores of every valid score-feed response.
+
+    The rejected responses are listed by ``payload_rejects``.
+    """
     return decoders.decode_score_feed(_payloads(spark, root)).select(
         "payload_id", "panel", "pos", "date", "social_score")
 
@@ -77,35 +100,40 @@ def payload_rejects(spark: SparkSession, root: str) -> DataFrame:
 def listing_payload_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Daily market snapshot straight from listing pages, stored as one batch per day."""
     values = ["price_index", "dollar_volume", "total_market_cap"]
-    snap = snapshots.listing_payload_snapshot(_payloads(spark, root), keys=KEYS)
+    payloads = _payloads(spark, root)
+    snap = snapshots.listing_payload_snapshot(payloads, keys=KEYS)
     stored = _store(spark, as_snapshot_rows(snap, "market", values, run_date="date", keys=KEYS),
-                    "market", values, "market-payload-snapshot")
+                    "market", values, "market-payload-snapshot", payloads, ("markets", "global"))
     return stored.select("panel", F.col("obs_date").alias("date"), *values)
 
 
 def onchain_daily_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Daily on-chain snapshot stamped with the run date, stored as one batch per day."""
     values = ["active_addresses", "chain_usd"]
-    snap = snapshots.onchain_snapshot(_payloads(spark, root), keys=KEYS)
+    payloads = _payloads(spark, root)
+    snap = snapshots.onchain_snapshot(payloads, keys=KEYS)
     stored = _store(spark, as_snapshot_rows(snap, "onchain", values, run_date="date", keys=KEYS),
-                    "onchain", values, "onchain-snapshot")
+                    "onchain", values, "onchain-snapshot", payloads, ("address_chart", "stats"))
     return stored.select("panel", F.col("obs_date").alias("date"), *values)
 
 
 def social_daily_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The seven latest daily scores returned on each run date, stored newest first per batch."""
-    snap = snapshots.score_snapshot(_payloads(spark, root), keys=KEYS)
+    payloads = _payloads(spark, root)
+    snap = snapshots.score_snapshot(payloads, keys=KEYS)
     rows = as_snapshot_rows(snap, "social", ["social_score"], line_order=[F.col("date").desc()], keys=KEYS)
-    stored = _store(spark, rows, "social", ["social_score"], "social-snapshot")
+    stored = _store(spark, rows, "social", ["social_score"], "social-snapshot", payloads, ("score_feed",))
     return stored.select("panel", F.to_date("batch").alias("run_date"), F.col("obs_date").alias("date"),
                          "social_score")
 
 
 def social_scraped_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The last 30 scraped daily counts of each run date's chatter page, stored per batch."""
-    snap = snapshots.scraped_snapshot(_payloads(spark, root), keys=KEYS)
+    payloads = _payloads(spark, root)
+    snap = snapshots.scraped_snapshot(payloads, keys=KEYS)
     rows = as_snapshot_rows(snap, "social", ["social_score"], line_order=[F.col("date").desc()], keys=KEYS)
-    stored = _store(spark, rows, "social", ["social_score"], "social-scraped-snapshot")
+    stored = _store(spark, rows, "social", ["social_score"], "social-scraped-snapshot", payloads,
+                    ("chatter_page",))
     return stored.select("panel", F.to_date("batch").alias("run_date"), F.col("obs_date").alias("date"),
                          "social_score")
 

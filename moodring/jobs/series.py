@@ -37,7 +37,10 @@ def _sources(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, Data
 
 
 def market_file_scan(spark: SparkSession, root: str) -> DataFrame:
-    """Every market snapshot row with a readable date, tagged with its batch and line."""
+    """Every market snapshot row with a readable date, tagged with its batch and line.
+
+    Rows without a readable date are left out here and listed by ``snapshot_rejects``.
+    """
     return file_scan(_files(spark, root, "market"), "market", KEYS)
 
 
