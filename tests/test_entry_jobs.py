@@ -60,3 +60,22 @@ def test_history_backfill_stores_one_history_batch_per_source(spark, data_dir, s
     for source in ("market", "onchain", "social"):
         batches = {r.batch for r in spark.read.parquet(f"{scratch}/snapshots/{source}").select("batch").distinct().collect()}
         assert batches == {"backfill"}
+
+
+def test_a_middle_vintage_equals_the_index_of_batches_stored_by_then(spark, data_dir):
+    from moodring.plans.index import sentiment_index
+    from moodring.sources.tables import batch_of
+
+    root = str(data_dir / "sf0.001")
+    vintages = storage.index_vintages(spark, root)
+    dates = sorted(r.run_date for r in vintages.select("run_date").distinct().collect())
+    middle = dates[len(dates) // 2]
+    tables = landed(spark, root)
+    by_then = {}
+    for source, files in tables.items():
+        batch = batch_of("file_name", source)
+        stored = (batch == "backfill") | (F.try_to_date(batch, "yyyy-MM-dd") <= F.lit(middle))
+        by_then[source] = files.where(stored)
+    expected = sentiment_index(by_then["market"], by_then["onchain"], by_then["interest"], by_then["social"])
+    got = vintages.where(F.col("run_date") == F.lit(middle)).drop("run_date")
+    assert_same_rows(expected.toPandas(), got.toPandas(), rtol=1e-9, atol=1e-9)
