@@ -79,3 +79,8 @@ def history_backfill(spark: SparkSession, root: str) -> DataFrame:
 def index_vintages(spark: SparkSession, root: str) -> DataFrame:
     """The index as of every run date, from only the batches stored by then."""
     return refresh.index_vintages(spark, _landed(spark, root), KEYS)
+
+
+def index_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Per panel and run date, how far the new day's index revises the previous day's on shared dates."""
+    return refresh.index_revisions(refresh.index_vintages(spark, _landed(spark, root), KEYS), KEYS)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodring import DEFAULT_KEYS
@@ -154,3 +154,26 @@ def index_vintages(spark: SparkSession, landed: Mapping[str, DataFrame], keys: S
     vkeys = [*keys, "run_date"]
     outputs = index_outputs(vint["market"], vint["onchain"], vint["interest"], vint["social"], vkeys)
     return outputs["index"]
+
+
+def index_revisions(vintages: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
+    """How much each run date's index revises the previous run date's index on their shared dates.
+
+    Whole-sample scaling and fitting mean a new day can move every earlier
+    value; this measures it.  Each vintage is matched to the key's previous
+    vintage with an equi-join on ``(keys, previous run date, date)``.
+    """
+    runs = vintages.select(*keys, "run_date").distinct()
+    runs = runs.withColumn("prev_run_date", F.lag("run_date").over(
+        Window.partitionBy(*keys).orderBy("run_date")))
+    current = vintages.select(*keys, "run_date", "date", "sentiment").join(runs, [*keys, "run_date"])
+    previous = vintages.select(*keys, F.col("run_date").alias("prev_run_date"), "date",
+                               F.col("sentiment").alias("prev_sentiment"))
+    paired = current.join(previous, [*keys, "prev_run_date", "date"])
+    change = F.col("sentiment") - F.col("prev_sentiment")
+    return paired.groupBy(*keys, "run_date", "prev_run_date").agg(
+        F.count(F.lit(1)).alias("shared_dates"),
+        F.max(F.abs(change)).alias("max_abs_revision"),
+        F.avg(F.abs(change)).alias("mean_abs_revision"),
+        F.avg(F.signum(F.col("sentiment")) * F.signum(F.col("prev_sentiment"))).alias("sign_agreement"),
+    )

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from moodring.jobs import index as index_jobs
 from moodring.jobs import storage
 from moodring.plans import refresh
+from moodring.plans.index import sentiment_index
 from moodring.sources.sinks import read_snapshot, snapshot_schema
-from moodring.sources.tables import SNAPSHOT_TABLES, read_table
+from moodring.sources.tables import SNAPSHOT_TABLES, batch_of, read_table
 from tests.compare import assert_same_rows
 
 
@@ -63,9 +66,6 @@ def test_history_backfill_stores_one_history_batch_per_source(spark, data_dir, s
 
 
 def test_a_middle_vintage_equals_the_index_of_batches_stored_by_then(spark, data_dir):
-    from moodring.plans.index import sentiment_index
-    from moodring.sources.tables import batch_of
-
     root = str(data_dir / "sf0.001")
     vintages = storage.index_vintages(spark, root)
     dates = sorted(r.run_date for r in vintages.select("run_date").distinct().collect())
@@ -79,3 +79,24 @@ def test_a_middle_vintage_equals_the_index_of_batches_stored_by_then(spark, data
     expected = sentiment_index(by_then["market"], by_then["onchain"], by_then["interest"], by_then["social"])
     got = vintages.where(F.col("run_date") == F.lit(middle)).drop("run_date")
     assert_same_rows(expected.toPandas(), got.toPandas(), rtol=1e-9, atol=1e-9)
+
+
+def test_revisions_match_a_pandas_diff_of_vintages(spark, data_dir):
+    root = str(data_dir / "sf0.001")
+    vint = refresh.index_vintages(spark, landed(spark, root)).toPandas()
+    got = refresh.index_revisions(spark.createDataFrame(vint)).toPandas()
+    rows = []
+    for panel, g in vint.groupby("panel"):
+        runs = sorted(g["run_date"].unique())
+        for prev, cur in zip(runs, runs[1:]):
+            a = g[g["run_date"] == cur].set_index("date")["sentiment"]
+            b = g[g["run_date"] == prev].set_index("date")["sentiment"]
+            shared = a.index.intersection(b.index)
+            if len(shared) == 0:
+                continue
+            d = (a[shared] - b[shared]).abs()
+            rows.append((panel, cur, prev, len(shared), d.max(), d.mean(),
+                         float(np.mean(np.sign(a[shared]) * np.sign(b[shared])))))
+    expected = pd.DataFrame(rows, columns=["panel", "run_date", "prev_run_date", "shared_dates", "max_abs_revision",
+                                           "mean_abs_revision", "sign_agreement"])
+    assert_same_rows(expected, got, rtol=1e-7, atol=1e-9)
