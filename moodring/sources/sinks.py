@@ -18,18 +18,25 @@ from pyspark.sql import functions as F
 
 from moodring import DEFAULT_KEYS
 
+HISTORY_BATCH = "backfill"
+
 
 def write_snapshot(df: DataFrame, table_dir: str, batch_col: str = "batch",
                    spread: Sequence[str] = DEFAULT_KEYS) -> None:
     """Store rows as batches; every batch present in ``df`` is replaced whole, others stay.
 
-    Writers are assigned by batch and ``spread`` columns, so the history batch
-    (every panel's whole history) is written by many tasks, each holding one
-    panel's rows of one batch, which the calendar bounds.
+    A daily batch (at most a month of rows per panel) goes to one writer, so a
+    day is one file.  The history batch holds every panel's whole history, so
+    it is spread over writers by the ``spread`` columns.  The writer count is
+    explicit (the session's default parallelism) so adaptive execution does
+    not fold the write into a single task.
     """
-    spread = [c for c in spread if c in df.columns]
+    spread_cols = [c for c in spread if c in df.columns]
+    batch = F.col(batch_col)
+    history_spread = [F.when(batch == HISTORY_BATCH, F.col(c)) for c in spread_cols]
+    writers = df.sparkSession.sparkContext.defaultParallelism
     (
-        df.repartition(batch_col, *spread)
+        df.repartition(writers, batch, *history_spread)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(batch_col)
@@ -39,7 +46,7 @@ def write_snapshot(df: DataFrame, table_dir: str, batch_col: str = "batch",
 
 def write_history(df: DataFrame, table_dir: str, spread: Sequence[str] = DEFAULT_KEYS) -> None:
     """Replace the history batch with ``df`` (all panels' history rows)."""
-    write_snapshot(df.withColumn("batch", F.lit("backfill")), table_dir, spread=spread)
+    write_snapshot(df.withColumn("batch", F.lit(HISTORY_BATCH)), table_dir, spread=spread)
 
 
 def read_snapshot(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
