@@ -23,9 +23,11 @@ def land(df: DataFrame, batch_id: int, table_dir: str, partition_by: Sequence[st
     Several streams may feed one table, so the partition names the stream as
     well as the batch (each stream numbers its batches from 0).
     """
+    labelled = df.withColumn(LANDING_BATCH, F.lit(f"{stream}-{int(batch_id):012d}"))
+    if partition_by:
+        labelled = labelled.repartition(df.sparkSession.sparkContext.defaultParallelism, *partition_by)
     (
-        df.withColumn(LANDING_BATCH, F.lit(f"{stream}-{int(batch_id):012d}"))
-        .write.mode("overwrite")
+        labelled.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by, LANDING_BATCH)
         .parquet(table_dir)

@@ -35,8 +35,9 @@ def refresh_touched_days(spark: SparkSession, batch: DataFrame, batch_id: int, l
             return
         rows = read_landed(spark, landed_dir, schema).where(F.col("run_date").isin(touched))
         totals = listing_totals(rows, keys=keys).select(*keys, *RESULT_COLUMNS)
+        writers = spark.sparkContext.defaultParallelism
         (
-            totals.repartition("run_date").write.mode("overwrite")
+            totals.repartition(writers, "run_date").write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(result_dir)
         )
     finally:
