@@ -33,11 +33,10 @@ def chunk_seams(spark: SparkSession, root: str) -> DataFrame:
     return plan.chunk_seams(_chunks(spark, root), KEYS)
 
 
-def _stored_by_keyword(spark: SparkSession, rows: DataFrame, batch: str | None, label: str) -> DataFrame:
-    """Store interest rows with the keyword as part of the key, and read them back."""
+def _stored_by_keyword(spark: SparkSession, rows: DataFrame, batch: str, label: str) -> DataFrame:
+    """Store interest rows as ``batch`` with the keyword as part of the key, and read them back."""
     keys = [*KEYS, "keyword"]
-    stored_rows = as_snapshot_rows(rows.withColumn("run_date", F.lit(AS_OF).cast("date")), "interest",
-                                   ["search_interest"], batch=batch, keys=keys)
+    stored_rows = as_snapshot_rows(rows, "interest", ["search_interest"], batch=batch, keys=keys)
     store = fresh_dir(spark, label)
     write_snapshot(stored_rows, store)
     stored = read_snapshot(spark, store, snapshot_schema(["search_interest"], keys))
@@ -47,7 +46,7 @@ def _stored_by_keyword(spark: SparkSession, rows: DataFrame, batch: str | None,
 def interest_daily_snapshot(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Trailing 31 dates of each panel keyword's newest request, stored as the as-of day's batch."""
     snap = plan.interest_snapshot(_chunks(spark, root), as_of, 30, KEYS)
-    return _stored_by_keyword(spark, snap, None, "interest-snapshot")
+    return _stored_by_keyword(spark, snap, as_of, "interest-snapshot")
 
 
 def interest_history_backfill(spark: SparkSession, root: str, as_of: str = AS_OF, days: int = 730) -> DataFrame:
