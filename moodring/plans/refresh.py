@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from moodring import DEFAULT_KEYS
 from moodring.plans.history import market_history, onchain_history, social_history
-from moodring.plans.index import index_outputs
+from moodring.plans.index import INDEX_COLUMNS, index_outputs
 from moodring.plans.snapshots import market_snapshot, onchain_snapshot, score_snapshot
 from moodring.sources.payloads import payload_rejects
 from moodring.sources.sinks import (
+    HISTORY_BATCH,
     as_snapshot_rows,
     read_snapshot,
     snapshot_schema,
@@ -26,6 +27,7 @@ from moodring.sources.sinks import (
     write_index,
     write_snapshot,
 )
+from moodring.session import shared_root
 from moodring.sources.tables import SNAPSHOT_VALUES, batch_of
 
 SOURCES = ("market", "onchain", "interest", "social")
@@ -112,10 +114,10 @@ def history_backfill(spark: SparkSession, payloads: DataFrame, warehouse: str,
     parts = []
     for source, series in histories.items():
         values = SNAPSHOT_VALUES[source]
-        rows = as_snapshot_rows(series, source, values, batch="backfill", keys=keys).drop("batch")
+        rows = as_snapshot_rows(series, source, values, batch=HISTORY_BATCH, keys=keys).drop("batch")
         path = snapshot_dir(warehouse, source)
         write_history(rows, path)
-        stored = read_snapshot(spark, path, snapshot_schema(values, keys)).where(F.col("batch") == "backfill")
+        stored = read_snapshot(spark, path, snapshot_schema(values, keys)).where(F.col("batch") == HISTORY_BATCH)
         parts.append(stored.select(*keys, F.lit(source).alias("source"), "line_no", F.col("obs_date").alias("date"),
                                    *values).unpivot([*keys, "source", "line_no", "date"], values, "metric", "value"))
     out = parts[0]
@@ -131,7 +133,7 @@ def vintage_rows(files: DataFrame, source: str, first_run: str, last_run: str, r
     run date.  Rows fan out over a generated date range (not a join), and the
     range is then cut to real run dates with a semi-join.
     """
-    stored_on = F.when(F.col("batch") == "backfill", F.to_date(F.lit(first_run))).otherwise(
+    stored_on = F.when(F.col("batch") == HISTORY_BATCH, F.to_date(F.lit(first_run))).otherwise(
         F.try_to_date(F.col("batch"), "yyyy-MM-dd"))
     rows = files.withColumn("batch", batch_of("file_name", source)).withColumn("stored_on", stored_on)
     exploded = rows.where(F.col("stored_on").isNotNull()).withColumn(
@@ -148,7 +150,9 @@ def index_vintages(spark: SparkSession, landed: Mapping[str, DataFrame], keys: S
     run_dates = daily.where(F.col("run_date").isNotNull()).distinct()
     bounds = run_dates.agg(F.min("run_date").alias("lo"), F.max("run_date").alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
-        return spark.createDataFrame([], "panel string, run_date date, date date")
+        columns = [f"{k} string" for k in keys] + ["run_date date", "date date"]
+        columns += [f"{c} double" for c in INDEX_COLUMNS if c != "date"]
+        return spark.createDataFrame([], ", ".join(columns))
     lo, hi = bounds["lo"].isoformat(), bounds["hi"].isoformat()
     vint = {s: vintage_rows(landed[s], s, lo, hi, run_dates) for s in SOURCES}
     vkeys = [*keys, "run_date"]
@@ -161,8 +165,12 @@ def index_revisions(vintages: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) ->
 
     Whole-sample scaling and fitting mean a new day can move every earlier
     value; this measures it.  Each vintage is matched to the key's previous
-    vintage with an equi-join on ``(keys, previous run date, date)``.
+    vintage with an equi-join on ``(keys, previous run date, date)``.  The
+    vintages are read three times, so they are checkpointed once to the
+    shared folder.
     """
+    shared_root(vintages.sparkSession)
+    vintages = vintages.checkpoint()
     runs = vintages.select(*keys, "run_date").distinct()
     runs = runs.withColumn("prev_run_date", F.lag("run_date").over(
         Window.partitionBy(*keys).orderBy("run_date")))
