@@ -19,6 +19,18 @@ def normalize_interest(chunks: DataFrame, keyword: str, keys: Sequence[str] = DE
         F.col("interest").alias("search_interest"))
 
 
+def interest_from_wide(df: DataFrame, keywords: Sequence[str], date_col: str = "date",
+                       keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
+    """Long interest rows from a wide frame with one column per keyword.
+
+    The keyword becomes part of the key, so any number of keywords is handled
+    by the same jobs; an empty frame stays empty.
+    """
+    wide = df.select(*keys, F.to_date(F.col(date_col)).alias("date"),
+                     *[F.col(k).cast("double").alias(k) for k in keywords])
+    return wide.unpivot([*keys, "date"], list(keywords), "keyword", "search_interest")
+
+
 def stitched_interest(chunks: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
     """One value per key, keyword and date: the newest chunk wins even when its value is null; no rescaling."""
     rows = chunks.select(*keys, "keyword", "chunk_end", F.col("obs_date").alias("date"),

@@ -107,3 +107,14 @@ def scraped_snapshot(payloads: DataFrame, points: int = SCRAPED_POINTS,
     series = extract_embedded_series(payloads).join(first, "payload_id", "left_semi")
     return last_n(series, points, [*keys, "run_date"], [F.col("pos").desc()]).select(
         *keys, "run_date", "date", F.col("value").alias("social_score"))
+
+
+def social_snapshot(payloads: DataFrame, use_score_feed: bool = True,
+                    keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
+    """The day's social rows from the score feed, or from the scraped chatter chart.
+
+    The source is chosen by the caller; there is no automatic fallback.
+    """
+    if use_score_feed:
+        return score_snapshot(payloads, keys=keys)
+    return scraped_snapshot(payloads, keys=keys)

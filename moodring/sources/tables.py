@@ -68,9 +68,10 @@ def scan_snapshot_csv(spark: SparkSession, directory: str, prefix: str, schema:
     """Read every ``<prefix>_*.csv`` in a folder with one declared schema.
 
     Binding is by position in PERMISSIVE mode, so a history file with fewer
-    columns leaves the missing ones null.  Each row carries ``file_name`` and
-    its 1-based ``line_no`` within the file (files are read whole, one task
-    per file, so the order inside a file is the file's own).
+    columns leaves the missing ones null.  Each row carries ``file_name``, its
+    ``batch`` (run date text or ``backfill``) and its 1-based ``line_no``
+    within the file (files are read whole, one task per file, so the order
+    inside a file is the file's own).
     """
     df = (
         spark.read.option("header", True).option("mode", "PERMISSIVE")
@@ -78,6 +79,7 @@ def scan_snapshot_csv(spark: SparkSession, directory: str, prefix: str, schema:
         .csv(f"{directory.rstrip('/')}/{prefix}_*.csv")
         .withColumn("file_name", F.col("_metadata.file_name"))
     )
+    df = df.withColumn("batch", batch_of("file_name", prefix))
     # Snapshot files are far below one split, so each file is read by one task
     # in file order and monotonically_increasing_id preserves that order.
     w = Window.partitionBy("file_name").orderBy("_seq")

@@ -208,3 +208,26 @@ def test_stamp_run_date(spark):
 
     df = spark.createDataFrame([("p", D0, 5.0)], "panel string, date date, v double")
     assert stamp_run_date(df, "2024-03-01").first().date == dt.date(2024, 3, 1)
+
+
+def test_interest_from_wide_makes_keywords_a_key(spark):
+    from moodring.plans.interest import interest_from_wide
+
+    wide = spark.createDataFrame([("p", "2024-01-01", 10, 3), ("p", "2024-01-02", None, 4)],
+                                 "panel string, date string, crypto int, defi int")
+    got = sorted((r.keyword, r.date.isoformat(), r.search_interest)
+                 for r in interest_from_wide(wide, ["crypto", "defi"]).collect())
+    assert got == [("crypto", "2024-01-01", 10.0), ("crypto", "2024-01-02", None),
+                   ("defi", "2024-01-01", 3.0), ("defi", "2024-01-02", 4.0)]
+    assert interest_from_wide(wide.where("false"), ["crypto"]).count() == 0
+
+
+def test_social_snapshot_uses_the_chosen_feed(spark):
+    from moodring.plans.snapshots import social_snapshot
+
+    # Made-up responses of one day: a score feed and a chatter page.
+    score = json.dumps({"data": [{"value": "40", "timestamp": "1704067200"}]})
+    page = '<script>new Dygraph(el, [["2024/01/01",7]]);</script>'
+    payloads = payloads_df(spark, [("score_feed", "limit=7", score), ("chatter_page", "", page)])
+    assert [r.social_score for r in social_snapshot(payloads).collect()] == [40.0]
+    assert [r.social_score for r in social_snapshot(payloads, use_score_feed=False).collect()] == [7.0]

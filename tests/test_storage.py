@@ -71,7 +71,8 @@ def test_csv_scan_binds_by_position_and_numbers_lines(spark, scratch):
         fh.write("date,crypto_index,dollarVolume,total_market_cap\n2024-01-02,12.0,120,5000\n")
     df = scan_snapshot_csv(spark, f"{scratch}/raw", "market",
                            "obs_date date, price_index double, dollar_volume double, total_market_cap double")
-    got = sorted((r.file_name, r.line_no, r.obs_date.isoformat(), r.price_index, r.total_market_cap) for r in df.collect())
-    assert got == [("market_2024-01-02.csv", 1, "2024-01-02", 12.0, 5000.0),
-                   ("market_backfill.csv", 1, "2024-01-01", 10.5, None),
-                   ("market_backfill.csv", 2, "2024-01-02", 11.5, None)]
+    got = sorted((r.file_name, r.batch, r.line_no, r.obs_date.isoformat(), r.price_index, r.total_market_cap)
+                 for r in df.collect())
+    assert got == [("market_2024-01-02.csv", "2024-01-02", 1, "2024-01-02", 12.0, 5000.0),
+                   ("market_backfill.csv", "backfill", 1, "2024-01-01", 10.5, None),
+                   ("market_backfill.csv", "backfill", 2, "2024-01-02", 11.5, None)]
