@@ -15,6 +15,7 @@ from moodring.operators.factor import (
 from moodring.plans.index import (
     index_model,
     lagged_panel,
+    materialized,
     proxy_correlations,
     score_index,
     timing_selection as selection_table,
@@ -38,7 +39,7 @@ def _lagged(spark: SparkSession, root: str) -> DataFrame:
 
 def sentiment_index(spark: SparkSession, root: str) -> DataFrame:
     """Daily composite sentiment index per panel."""
-    lagged = _lagged(spark, root)
+    lagged = materialized(_lagged(spark, root))
     return score_index(lagged, index_model(lagged, keys=KEYS), keys=KEYS)
 
 

@@ -62,6 +62,17 @@ def lagged_panel(panel: DataFrame, proxies: Sequence[str] = PROXIES, lag: int =
     return add_lags(panel, proxies, lag, LAG_SUFFIX, keys)
 
 
+def materialized(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and cut its lineage.
+
+    Used for the lagged panel, which both the fit and the scoring read: the
+    snapshot tables are then scanned and deduplicated once, and the panel
+    (keys x days x 14 columns) is small next to them.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def _index_model_schema(keys: Sequence[str], key_types: dict) -> StructType:
     return StructType(
         [StructField(k, key_types[k]) for k in keys]
@@ -166,7 +177,7 @@ def score_index(lagged: DataFrame, model: DataFrame, proxies: Sequence[str] = PR
 def sentiment_index(market: DataFrame, onchain: DataFrame, interest: DataFrame, social: DataFrame,
                     keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
     """Daily composite index per panel from the four snapshot sources."""
-    lagged = lagged_panel(build_panel(market, onchain, interest, social, keys), keys=keys)
+    lagged = materialized(lagged_panel(build_panel(market, onchain, interest, social, keys), keys=keys))
     return score_index(lagged, index_model(lagged, keys=keys), keys=keys)
 
 
@@ -174,12 +185,12 @@ def index_outputs(market: DataFrame, onchain: DataFrame, interest: DataFrame, so
                   keys: Sequence[str] = DEFAULT_KEYS) -> dict[str, DataFrame]:
     """The index with its diagnostics: selection, stage-2 loadings and explained variance.
 
-    The model (one row per key) feeds all four outputs, so it is checkpointed
-    once to the shared folder instead of being refitted for each of them.
+    The lagged panel feeds the fit and the scoring, and the model (one row per
+    key) feeds all four outputs, so both are materialized once in the shared
+    folder instead of being recomputed for each use.
     """
-    lagged = lagged_panel(build_panel(market, onchain, interest, social, keys), keys=keys)
-    shared_root(lagged.sparkSession)
-    model = index_model(lagged, keys=keys).checkpoint()
+    lagged = materialized(lagged_panel(build_panel(market, onchain, interest, social, keys), keys=keys))
+    model = materialized(index_model(lagged, keys=keys))
     return {
         "index": score_index(lagged, model, keys=keys),
         "selection": timing_selection(model, keys=keys),
