@@ -13,6 +13,7 @@ from moodring.operators.factor import (
     fit_first_component,
 )
 from moodring.plans.index import (
+    index_contributions as contributions,
     index_model,
     lagged_panel,
     materialized,
@@ -91,3 +92,10 @@ def component_scores(spark: SparkSession, root: str) -> DataFrame:
 def component_variance(spark: SparkSession, root: str) -> DataFrame:
     """Share of variance on the leading component of the four measures per panel."""
     return explained_variance(_measure_model(measure_rows(spark, root)), KEYS)
+
+
+def index_contributions(spark: SparkSession, root: str) -> DataFrame:
+    """Per panel, date and chosen feature: z-score, loading and its contribution to the day's index."""
+    lagged = materialized(_lagged(spark, root))
+    return contributions(lagged, index_model(lagged, keys=KEYS), keys=KEYS).select(
+        "panel", "date", "feature", "z", "loading", "contribution")

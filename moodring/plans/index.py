@@ -207,3 +207,26 @@ def proxy_correlations(panel: DataFrame, proxies: Sequence[str] = PROXIES,
     pairs = pair_moments(panel, proxies, keys, ordered=True)
     corr = F.when(F.col("const_a") | F.col("const_b"), F.lit(None).cast("double")).otherwise(F.col("corr"))
     return pairs.select(*keys, "feature_a", "feature_b", corr.alias("corr"))
+
+
+def index_contributions(lagged: DataFrame, model: DataFrame, proxies: Sequence[str] = PROXIES,
+                        keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
+    """Each chosen feature's share of the daily score: its z-score times its stage-2 loading.
+
+    The contributions of a row add up to its ``sentiment``, which explains a
+    move of the index in terms of the proxies behind it.
+    """
+    k = len(proxies)
+    feats = lag_features(proxies)
+    m = model.select(*keys, "means", "sds", "constant", "use_lag", "features", "loadings")
+    joined = lagged.join(m, list(keys))
+    zs = ", ".join(
+        f"CASE WHEN element_at(use_lag, {j + 1}) THEN {z_score_sql(feats[j + k], j + k)} "
+        f"ELSE {z_score_sql(p, j)} END"
+        for j, p in enumerate(proxies)
+    )
+    return joined.select(
+        *keys, "date",
+        F.inline(F.arrays_zip(F.col("features").alias("feature"), F.expr(f"array({zs})").alias("z"),
+                              F.col("loadings").alias("loading"))),
+    ).withColumn("contribution", F.col("z") * F.col("loading"))

@@ -108,3 +108,13 @@ def test_proxy_correlations_match_numpy(spark, data_dir, scale):
     expected = model.proxy_correlations(model.panel(t["market"], t["onchain"], t["interest"], t["social"]))
     got = jobs.proxy_correlation_matrix(spark, str(root)).toPandas()
     assert_same_rows(expected, got, rtol=1e-7, atol=1e-9)
+
+
+def test_contributions_add_up_to_the_index(spark, data_dir):
+    root = str(data_dir / "sf0.01")
+    parts = jobs.index_contributions(spark, root).toPandas()
+    assert set(parts.groupby("panel")["feature"].nunique()) == {7}
+    total = parts.groupby(["panel", "date"], as_index=False)["contribution"].sum().rename(
+        columns={"contribution": "sentiment"})
+    index = jobs.sentiment_index(spark, root).toPandas()[["panel", "date", "sentiment"]]
+    assert_same_rows(index, total, rtol=1e-9, atol=1e-9)
