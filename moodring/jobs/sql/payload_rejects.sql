@@ -18,7 +18,7 @@ c2 AS (SELECT *, CASE WHEN strpos(after, '[[') > 0 THEN substr(after, strpos(aft
 c3 AS (SELECT *, CASE WHEN strpos(rest, ']]') > 0 THEN substr(rest, 1, strpos(rest, ']]') + 1) END AS chart FROM c2)
 SELECT payload_id, panel, source, run_date, reason FROM (
   SELECT payload_id, panel, source, run_date, CASE
-  WHEN raw IS NULL OR trim(raw) = '' THEN 'empty'
+  WHEN raw IS NULL OR regexp_full_match(raw, '\s*') THEN 'empty'
   WHEN source <> 'chatter_page' AND body IS NULL THEN 'malformed'
   WHEN source = 'global' AND NOT (json_type(body) = 'OBJECT' AND CASE WHEN json_type(body, '$.data.total_volume.usd') IN ('DOUBLE','BIGINT','UBIGINT','HUGEINT','INTEGER','UINTEGER') THEN CAST(json_extract(body, '$.data.total_volume.usd') AS DOUBLE) END IS NOT NULL) THEN 'invalid'
   WHEN source = 'address_chart' AND request LIKE '%timespan=3days%' AND payload_id NOT IN (SELECT payload_id FROM (SELECT payload_id, panel, run_date, landed_at, CASE WHEN json_type(body, '$.values[#-1].y') IN ('DOUBLE','BIGINT','UBIGINT','HUGEINT','INTEGER','UINTEGER') THEN CAST(json_extract(body, '$.values[#-1].y') AS DOUBLE) END AS value FROM feed_payloads

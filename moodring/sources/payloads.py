@@ -52,7 +52,8 @@ def of_source(payloads: DataFrame, source: str, request_contains: str | None = N
 # ---- validity and field expressions -------------------------------------------------
 
 def is_blank(body: Column) -> Column:
-    return body.isNull() | (F.trim(body) == "")
+    """Null, empty or whitespace only."""
+    return body.isNull() | body.rlike(r"^\s*$")
 
 
 def is_json(body: Column) -> Column:

@@ -70,7 +70,8 @@ def test_reject_reasons(spark):
         ("chatter_page", "", "<html>no chart here</html>"),
         ("chatter_page", "", '<p>new Dygraph(el, [["2024/01/01",1]])</p>'),
         ("markets", "", "[{"),
+        ("stats", "", "\n\t "),
     ]
     got = {r.payload_id: r.reason for r in payload_rejects(payloads(spark, rows)).collect()}
     assert got == {1: "empty", 2: "empty", 3: "malformed", 4: "invalid", 6: "invalid", 7: "invalid",
-                   9: "invalid", 11: "invalid", 12: "invalid", 14: "malformed"}
+                   9: "invalid", 11: "invalid", 12: "invalid", 14: "malformed", 15: "empty"}
