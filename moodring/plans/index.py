@@ -183,13 +183,18 @@ def sentiment_index(market: DataFrame, onchain: DataFrame, interest: DataFrame,
 
 def index_outputs(market: DataFrame, onchain: DataFrame, interest: DataFrame, social: DataFrame,
                   keys: Sequence[str] = DEFAULT_KEYS) -> dict[str, DataFrame]:
-    """The index with its diagnostics: selection, stage-2 loadings and explained variance.
+    """The index with its diagnostics: selection, stage-2 loadings and explained variance."""
+    return outputs_from_panel(build_panel(market, onchain, interest, social, keys), keys)
+
+
+def outputs_from_panel(panel: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> dict[str, DataFrame]:
+    """:func:`index_outputs` from an already built panel.
 
     The lagged panel feeds the fit and the scoring, and the model (one row per
     key) feeds all four outputs, so both are materialized once in the shared
     folder instead of being recomputed for each use.
     """
-    lagged = materialized(lagged_panel(build_panel(market, onchain, interest, social, keys), keys=keys))
+    lagged = materialized(lagged_panel(panel, keys=keys))
     model = materialized(index_model(lagged, keys=keys))
     return {
         "index": score_index(lagged, model, keys=keys),

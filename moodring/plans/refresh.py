@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from moodring import DEFAULT_KEYS
 from moodring.plans.history import market_history, onchain_history, social_history
-from moodring.plans.index import INDEX_COLUMNS, index_outputs
+from moodring.plans.index import INDEX_COLUMNS, index_outputs, outputs_from_panel
+from moodring.plans.series import PANEL_VALUES, panel_from_series
 from moodring.plans.snapshots import market_snapshot, onchain_snapshot, score_snapshot
 from moodring.sources.payloads import payload_rejects
 from moodring.sources.sinks import (
@@ -28,7 +29,8 @@ from moodring.sources.sinks import (
     write_snapshot,
 )
 from moodring.session import shared_root
-from moodring.sources.tables import SNAPSHOT_VALUES, batch_of
+from moodring.operators.precedence import keep_first
+from moodring.sources.tables import SNAPSHOT_VALUES, batch_of, snapshot_rows
 
 SOURCES = ("market", "onchain", "interest", "social")
 
@@ -126,19 +128,37 @@ def history_backfill(spark: SparkSession, payloads: DataFrame, warehouse: str,
     return out
 
 
-def vintage_rows(files: DataFrame, source: str, first_run: str, last_run: str, run_dates: DataFrame) -> DataFrame:
-    """Replicate each stored row into every run date by which its batch was stored.
+def vintage_series(files: DataFrame, source: str, values: Sequence[str], first_run: str, last_run: str,
+                   run_dates: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
+    """One row per key, run date and date: the value precedence picks from the batches stored by then.
 
-    A daily batch is stored on its run date; the history batch before the first
-    run date.  Rows fan out over a generated date range (not a join), and the
-    range is then cut to real run dates with a semi-join.
+    Daily files sort by their run date and all before the history file, so
+    for any run date the winner of a date is its earliest daily row once that
+    batch is stored, and its history row before.  Each date therefore needs
+    only two candidates, found once; only the winners fan out over run dates
+    (a generated date range, then a semi-join to real run dates), never the
+    raw rows.
     """
-    stored_on = F.when(F.col("batch") == HISTORY_BATCH, F.to_date(F.lit(first_run))).otherwise(
-        F.try_to_date(F.col("batch"), "yyyy-MM-dd"))
-    rows = files.withColumn("batch", batch_of("file_name", source)).withColumn("stored_on", stored_on)
-    exploded = rows.where(F.col("stored_on").isNotNull()).withColumn(
-        "run_date", F.explode(F.sequence(F.col("stored_on"), F.to_date(F.lit(last_run)))))
-    return exploded.join(run_dates, "run_date", "left_semi").drop("batch", "stored_on")
+    rows = snapshot_rows(files, source, values, keys).withColumn("batch", batch_of("file_name", source))
+    daily = (rows.where(F.col("batch") != HISTORY_BATCH)
+             .withColumn("stored_on", F.try_to_date(F.col("batch"), "yyyy-MM-dd"))
+             .where(F.col("stored_on").isNotNull()))
+    history = rows.where(F.col("batch") == HISTORY_BATCH)
+    first_daily = keep_first(daily, [*keys, "date"], ["file_name", "line_no"], keep=["stored_on", *values])
+    first_history = keep_first(history, [*keys, "date"], ["file_name", "line_no"], keep=list(values))
+    lo, hi = F.to_date(F.lit(first_run)), F.to_date(F.lit(last_run))
+
+    start = F.greatest(F.col("stored_on"), lo)
+    from_daily = first_daily.where(start <= hi).withColumn("run_date", F.explode(F.sequence(start, hi)))
+    until = F.least(F.coalesce(F.date_sub(F.col("stored_on"), 1), hi), hi)
+    from_history = (
+        first_history.join(first_daily.select(*keys, "date", "stored_on"), [*keys, "date"], "left")
+        .where(until >= lo)
+        .withColumn("run_date", F.explode(F.sequence(lo, until)))
+    )
+    columns = [*keys, "run_date", "date", *values]
+    both = from_daily.select(*columns).unionByName(from_history.select(*columns))
+    return both.join(run_dates, "run_date", "left_semi")
 
 
 def index_vintages(spark: SparkSession, landed: Mapping[str, DataFrame], keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
@@ -154,10 +174,9 @@ def index_vintages(spark: SparkSession, landed: Mapping[str, DataFrame], keys: S
         columns += [f"{c} double" for c in INDEX_COLUMNS if c != "date"]
         return spark.createDataFrame([], ", ".join(columns))
     lo, hi = bounds["lo"].isoformat(), bounds["hi"].isoformat()
-    vint = {s: vintage_rows(landed[s], s, lo, hi, run_dates) for s in SOURCES}
-    vkeys = [*keys, "run_date"]
-    outputs = index_outputs(vint["market"], vint["onchain"], vint["interest"], vint["social"], vkeys)
-    return outputs["index"]
+    series = [vintage_series(landed[s], s, PANEL_VALUES[s], lo, hi, run_dates, keys) for s in SOURCES]
+    panel = panel_from_series(*series, keys=[*keys, "run_date"])
+    return outputs_from_panel(panel, [*keys, "run_date"])["index"]
 
 
 def index_revisions(vintages: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:

@@ -64,14 +64,24 @@ def aligned_sources(market: DataFrame, onchain: DataFrame, interest: DataFrame,
 
 def build_panel(market: DataFrame, onchain: DataFrame, interest: DataFrame, social: DataFrame,
                 keys: Sequence[str] = DEFAULT_KEYS, window: int = 30) -> DataFrame:
-    """The aligned daily panel of seven scaled, filled proxies.
+    """The aligned daily panel of seven scaled, filled proxies, from the four snapshot tables.
 
     Volatility is the trailing ``window``-row sample deviation of the unscaled
     price; rows without it are dropped before every proxy is scaled by its max
     over the surviving rows.  Search interest is then carried forward and all
     remaining gaps become 0.
     """
-    aligned = aligned_sources(market, onchain, interest, social, keys)
+    series = [
+        source_series(files, name, PANEL_VALUES[name], keys)
+        for name, files in (("market", market), ("onchain", onchain), ("interest", interest), ("social", social))
+    ]
+    return panel_from_series(*series, keys=keys, window=window)
+
+
+def panel_from_series(market: DataFrame, onchain: DataFrame, interest: DataFrame, social: DataFrame,
+                      keys: Sequence[str] = DEFAULT_KEYS, window: int = 30) -> DataFrame:
+    """:func:`build_panel` from series already deduplicated to one row per key and date."""
+    aligned = align_sources(market, [onchain, interest, social], keys)
     panel = rolling_std(aligned, "price_index", window, "volatility", keys)
     panel = panel.where(F.col("volatility").isNotNull())
     panel = scale_to_max(panel, PROXIES, keys)
