@@ -23,7 +23,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -67,10 +67,17 @@ def materialized(df: DataFrame) -> DataFrame:
 
     Used for the lagged panel, which both the fit and the scoring read: the
     snapshot tables are then scanned and deduplicated once, and the panel
-    (keys x days x 14 columns) is small next to them.
+    (keys x days x 14 columns) is small next to them.  Writing a checkpoint
+    computes its input a second time unless it is held meanwhile, so it is
+    persisted for the duration of the write and released afterwards; the
+    result reads only the checkpoint files.
     """
     shared_root(df.sparkSession)
-    return df.checkpoint()
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return held.checkpoint()
+    finally:
+        held.unpersist()
 
 
 def _index_model_schema(keys: Sequence[str], key_types: dict) -> StructType:
