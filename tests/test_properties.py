@@ -80,13 +80,15 @@ def test_listing_totals_match_pandas(spark, data, n):
     got = listing_totals(spark.createDataFrame(rows, schema), n).toPandas()
     frame = pd.DataFrame(rows, columns=["panel", "run_date", "page", "pos", "coin_id", "symbol", "market_cap",
                                         "current_price", "total_volume", "fetched_at"])
+    figures = ["market_cap", "current_price", "total_volume"]
+    frame[figures] = frame[figures].astype(float)
     latest = frame.sort_values("fetched_at").groupby(["panel", "run_date", "page", "pos"]).tail(1)
     capped = latest[latest["market_cap"].notna()].sort_values(["panel", "run_date", "page", "pos"])
     top = capped.groupby(["panel", "run_date"]).head(n)
     expected = []
     for (panel, day), g in top.groupby(["panel", "run_date"]):
         cap_sum = g["market_cap"].sum()
-        weighted = (g["current_price"].fillna(0) * g["market_cap"]).where(g["current_price"].notna(), 0).sum()
+        weighted = (g["current_price"].fillna(0.0) * g["market_cap"]).sum()
         expected.append((panel, day, None if cap_sum == 0 else weighted / cap_sum, cap_sum,
                          float(g["total_volume"].sum()), len(g)))
     exp = pd.DataFrame(expected, columns=["panel", "run_date", "price_index", "total_market_cap", "total_volume",
