@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodring import DEFAULT_KEYS
+from moodring.operators.joins import pair_on_date
 from moodring.operators.precedence import keep_first
 from moodring.sources.payloads import (
     chart_valid,
@@ -51,7 +52,7 @@ def onchain_history(payloads: DataFrame, request_contains: str = "timespan=2year
     """Addresses and transaction value matched by day; a day missing on either side is dropped."""
     addresses = chart_series(payloads, "address_chart", "active_addresses", request_contains, keys)
     value = chart_series(payloads, "tx_value_chart", "chain_usd", request_contains, keys)
-    return addresses.join(value, [*keys, "date"]).select(*keys, "date", "active_addresses", "chain_usd")
+    return pair_on_date(addresses, value, keys).select(*keys, "date", "active_addresses", "chain_usd")
 
 
 def social_history(payloads: DataFrame, request_contains: str = "limit=730",

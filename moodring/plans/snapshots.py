@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodring import DEFAULT_KEYS
+from moodring.operators.joins import override_metric
 from moodring.operators.listings import cap_weighted_totals, latest_listing_rows, top_n_by_weight
 from moodring.operators.precedence import keep_first
 from moodring.operators.timeseries import last_n
@@ -51,10 +52,11 @@ def listing_totals(listings: DataFrame, n: int = TOP_N, keys: Sequence[str] = DE
 def market_snapshot(listings: DataFrame, payloads: DataFrame, n: int = TOP_N,
                     keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
     """Daily market row per key: listing totals with the global volume; no global figure, no row."""
-    totals = listing_totals(listings, n, keys)
-    return totals.join(global_volume_by_day(payloads, keys), [*keys, "run_date"]).select(
-        *keys, F.col("run_date").alias("date"), "price_index",
-        F.col("volume_usd").alias("dollar_volume"), "total_market_cap")
+    totals = listing_totals(listings, n, keys).withColumnRenamed("total_volume", "dollar_volume")
+    volume = global_volume_by_day(payloads, keys).withColumnRenamed("volume_usd", "dollar_volume")
+    # The summed coin volume always gives way to the global figure; without it there is no row.
+    return override_metric(totals, volume, "dollar_volume", keys, date="run_date").select(
+        *keys, F.col("run_date").alias("date"), "price_index", "dollar_volume", "total_market_cap")
 
 
 def listing_payload_snapshot(payloads: DataFrame, n: int = TOP_N, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:

@@ -22,6 +22,7 @@ from moodring.functions import (
     millis_to_timestamp,
     parse_slash_date,
 )
+from moodring.operators.joins import pair_on_timestamp
 
 # Shapes of the response bodies that the decoders read.
 LISTING_SCHEMA = ("array<struct<id: string, symbol: string, market_cap: double, "
@@ -183,7 +184,7 @@ def decode_market_chart(payloads: DataFrame) -> DataFrame:
     ).where(F.col("ms").isNotNull())
     first_volume = volumes.groupBy("payload_id", "ms").agg(
         F.min(F.struct("vpos", "dollar_volume"))["dollar_volume"].alias("dollar_volume"))
-    return prices.join(first_volume, ["payload_id", "ms"]).select(
+    return pair_on_timestamp(prices, first_volume, "ms", keys=["payload_id"]).select(
         "payload_id", "panel", "pos", millis_to_timestamp("ms").alias("ts"),
         epoch_millis_to_date("ms").alias("date"), "price_index", "dollar_volume",
     )

@@ -231,3 +231,19 @@ def test_social_snapshot_uses_the_chosen_feed(spark):
     payloads = payloads_df(spark, [("score_feed", "limit=7", score), ("chatter_page", "", page)])
     assert [r.social_score for r in social_snapshot(payloads).collect()] == [40.0]
     assert [r.social_score for r in social_snapshot(payloads, use_score_feed=False).collect()] == [7.0]
+
+
+def test_project_rename_keeps_and_renames_mapped_columns(spark):
+    from moodring.operators.joins import project_rename
+
+    df = spark.createDataFrame([("2024-01-01", 1.0, 2.0)], "date string, `crypto_index` double, `address #` double")
+    got = project_rename(df, {"date": "date", "address #": "active_addresses"})
+    assert got.columns == ["date", "active_addresses"] and got.first().active_addresses == 2.0
+
+
+def test_override_metric_drops_rows_without_the_figure(spark):
+    from moodring.operators.joins import override_metric
+
+    totals = spark.createDataFrame([("p", D0, 5.0), ("p", day(1), 6.0)], "panel string, date date, dollar_volume double")
+    other = spark.createDataFrame([("p", D0, 50.0)], "panel string, date date, dollar_volume double")
+    assert [(r.date, r.dollar_volume) for r in override_metric(totals, other, "dollar_volume").collect()] == [(D0, 50.0)]
