@@ -28,10 +28,13 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("root", help="folder holding <table>.parquet inputs")
     parser.add_argument("--out", help="write the result here instead of printing it")
     parser.add_argument("--format", choices=["parquet", "csv"], default="parquet")
+    parser.add_argument("--store", help="folder that keeps stored batches between runs of a storing job")
+    parser.add_argument("--day", help="day to refresh, YYYY-MM-DD")
     parser.add_argument("--master", help="Spark master, for example local[8]; default: from spark-submit")
     args = parser.parse_args(argv)
     spark = build_session(args.master)
-    result = find_job(args.job)(spark, args.root)
+    options = {name: value for name in ("store", "day") if (value := getattr(args, name))}
+    result = find_job(args.job)(spark, args.root, **options)
     if args.out:
         writer = result.write.mode("overwrite")
         if args.format == "csv":

@@ -10,6 +10,7 @@ from moodring.functions.columns import (
     epoch_seconds_to_date,
     format_iso_date,
     is_integer_text,
+    is_json,
     is_number_text,
     json_is_array,
     json_is_object,
@@ -25,6 +26,7 @@ __all__ = [
     "epoch_seconds_to_date",
     "format_iso_date",
     "is_integer_text",
+    "is_json",
     "is_number_text",
     "json_is_array",
     "json_is_object",

@@ -9,6 +9,9 @@ from pyspark.sql.types import DataType, DateType, NumericType, TimestampNTZType,
 SECONDS_PER_DAY = 86_400
 MILLIS_PER_DAY = 86_400_000
 
+# Days since 1970 of 0001-01-01 and 9999-12-31, the dates that all clients can read.
+FIRST_DAY, LAST_DAY = -719_162, 2_932_896
+
 # Text forms accepted as numbers and as whole numbers.
 NUMBER_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 INTEGER_TEXT = r"^\s*[+-]?\d+\s*$"
@@ -23,19 +26,24 @@ def nan_to_null(c: Column | str) -> Column:
     return F.nanvl(_col(c), F.lit(None).cast("double"))
 
 
+def _day_to_date(day: Column) -> Column:
+    """The date of a day count since 1970; null outside the years 1 to 9999."""
+    return F.when(day.between(FIRST_DAY, LAST_DAY), F.date_from_unix_date(day.try_cast("int")))
+
+
 def epoch_seconds_to_date(c: Column | str) -> Column:
-    """UTC day of an epoch-seconds value, independent of the session time zone."""
-    return F.date_from_unix_date(F.floor(_col(c).cast("double") / SECONDS_PER_DAY).cast("int"))
+    """UTC day of an epoch-seconds value, independent of the session time zone; null out of range."""
+    return _day_to_date(F.floor(_col(c).cast("double") / SECONDS_PER_DAY))
 
 
 def epoch_millis_to_date(c: Column | str) -> Column:
-    """UTC day of an epoch-milliseconds value; 23:59:59.999 stays on its own day."""
-    return F.date_from_unix_date(F.floor(_col(c).cast("double") / MILLIS_PER_DAY).cast("int"))
+    """UTC day of an epoch-milliseconds value; 23:59:59.999 stays on its own day, out of range is null."""
+    return _day_to_date(F.floor(_col(c).cast("double") / MILLIS_PER_DAY))
 
 
 def millis_to_timestamp(c: Column | str) -> Column:
-    """The instant of an epoch-milliseconds value."""
-    return F.timestamp_millis(_col(c).cast("long"))
+    """The instant of an epoch-milliseconds value; null out of range."""
+    return F.when(epoch_millis_to_date(c).isNotNull(), F.timestamp_millis(_col(c).try_cast("long")))
 
 
 def parse_slash_date(c: Column | str) -> Column:
@@ -58,14 +66,26 @@ def is_integer_text(c: Column | str) -> Column:
     return F.coalesce(_col(c).rlike(INTEGER_TEXT), F.lit(False))
 
 
+def is_json(c: Column | str) -> Column:
+    """True when text is exactly one JSON value, of any size.
+
+    Parsers stop after the first value.  Inside an array and inside an object, trailing text
+    breaks at least one of the two.
+    """
+    c = _col(c)
+    alone = F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1
+    inside = F.size(F.json_object_keys(F.concat(F.lit('{"a":'), c, F.lit("}")))) == 1
+    return F.coalesce(alone & inside, F.lit(False))
+
+
 def json_is_object(c: Column | str) -> Column:
-    """True when text parses as a JSON object."""
-    return F.json_object_keys(_col(c)).isNotNull()
+    """True when text is one JSON object and nothing else."""
+    return is_json(c) & F.json_object_keys(_col(c)).isNotNull()
 
 
 def json_is_array(c: Column | str) -> Column:
-    """True when text parses as a JSON array."""
-    return F.json_array_length(_col(c)).isNotNull()
+    """True when text is one JSON array and nothing else."""
+    return is_json(c) & F.json_array_length(_col(c)).isNotNull()
 
 
 def safe_ratio(num: Column, den: Column) -> Column:

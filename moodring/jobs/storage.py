@@ -17,6 +17,7 @@ from moodring.sources.sinks import read_snapshot, snapshot_schema, write_history
 from moodring.sources.tables import SNAPSHOT_TABLES, batch_of, read_table
 
 KEYS = ["panel"]
+LAST_DAY = "2025-12-31"
 
 
 def _landed(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -61,19 +62,20 @@ def index_build(spark: SparkSession, root: str) -> DataFrame:
     return refresh.build_and_publish(spark, _landed(spark, root), fresh_dir(spark, "warehouse"), KEYS)
 
 
-def daily_refresh(spark: SparkSession, root: str, run_date: str | None = None) -> DataFrame:
-    """Decode the latest run date's feeds into that day's batches, quarantine bad payloads, rebuild."""
-    payloads = read_table(spark, root, "feed_payloads")
-    if run_date is None:
-        run_date = payloads.agg(F.max("run_date")).first()[0].isoformat()
-    return refresh.daily_refresh(spark, _landed(spark, root), read_table(spark, root, "coin_listings"),
-                                 payloads, run_date, fresh_dir(spark, "warehouse"), KEYS)
+def daily_refresh(spark: SparkSession, root: str, day: str = LAST_DAY, store: str | None = None) -> DataFrame:
+    """Rebuild the batches that the day's landings touch, quarantine bad payloads, rebuild the index.
 
+    ``store`` is the folder that keeps batches from day to day; by default a run has its own.
+    """
+    return refresh.daily_refresh(
+        spark, _landed(spark, root), read_table(spark, root, "coin_listings"), read_table(spark, root, "feed_payloads"),
+        read_table(spark, root, "interest_chunks"), day, store or fresh_dir(spark, "warehouse"), KEYS)
 
-def history_backfill(spark: SparkSession, root: str) -> DataFrame:
-    """Decode the history responses and replace each source's history batch."""
-    return refresh.history_backfill(spark, read_table(spark, root, "feed_payloads"),
-                                    fresh_dir(spark, "warehouse"), KEYS)
+
+def history_backfill(spark: SparkSession, root: str, as_of: str = LAST_DAY, store: str | None = None) -> DataFrame:
+    """Decode the four histories and replace each source's history batch."""
+    return refresh.history_backfill(spark, read_table(spark, root, "feed_payloads"), read_table(spark, root, "interest_chunks"),
+                                    as_of, store or fresh_dir(spark, "warehouse"), KEYS)
 
 
 def index_vintages(spark: SparkSession, root: str) -> DataFrame:

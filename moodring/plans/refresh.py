@@ -2,22 +2,25 @@
 
 A warehouse is one folder holding ``snapshots/<source>`` tables (partitioned
 by batch), ``rejects`` and ``published`` outputs.  The landed snapshot files
-stay where they are; the stored state of a source is those files with any
-batch rewritten in the warehouse replacing the landed batch of the same name.
+stay where they are; the stored state of a source is those files, with what the
+warehouse holds for a key and batch replacing what landed for them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodring import DEFAULT_KEYS
 from moodring.plans.history import market_history, onchain_history, social_history
-from moodring.plans.index import INDEX_COLUMNS, index_outputs, outputs_from_panel
+from moodring.plans.index import INDEX_COLUMNS, index_outputs, materialized, outputs_from_panel
+from moodring.plans.interest import interest_history, interest_snapshot
 from moodring.plans.series import PANEL_VALUES, panel_from_series
-from moodring.plans.snapshots import market_snapshot, onchain_snapshot, score_snapshot
+from moodring.plans.snapshots import global_volume_by_day, listing_totals, onchain_snapshot, score_snapshot
 from moodring.sources.payloads import payload_rejects
 from moodring.sources.sinks import (
     HISTORY_BATCH,
@@ -28,7 +31,6 @@ from moodring.sources.sinks import (
     write_index,
     write_snapshot,
 )
-from moodring.session import shared_root
 from moodring.operators.precedence import keep_first
 from moodring.sources.tables import SNAPSHOT_VALUES, batch_of, snapshot_rows
 
@@ -39,19 +41,46 @@ def snapshot_dir(warehouse: str, source: str) -> str:
     return f"{warehouse}/snapshots/{source}"
 
 
+def interest_keys(source: str, keys: Sequence[str]) -> list[str]:
+    """What a stored row belongs to: interest is kept by keyword as well."""
+    return [*keys, "keyword"] if source == "interest" else [*keys]
+
+
+def read_store(spark: SparkSession, warehouse: str, source: str, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
+    """A source's rows in the warehouse; none if nothing was written yet."""
+    schema = snapshot_schema(SNAPSHOT_VALUES[source], interest_keys(source, keys))
+    try:
+        return read_snapshot(spark, snapshot_dir(warehouse, source), schema)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def replace_batches(spark: SparkSession, rows: DataFrame, warehouse: str, source: str,
+                    keys: Sequence[str] = DEFAULT_KEYS) -> None:
+    """Store rows so that they replace their keys' part of each batch; other keys' rows stay."""
+    before = read_store(spark, warehouse, source, keys)
+    others = (before.join(rows.select("batch").distinct(), "batch", "left_semi")
+              .join(rows.select(*keys, "batch").distinct(), [*keys, "batch"], "left_anti"))
+    write_snapshot(materialized(others.unionByName(rows)), snapshot_dir(warehouse, source))
+
+
 def stored_snapshots(spark: SparkSession, landed: Mapping[str, DataFrame], warehouse: str,
-                     written: Sequence[str], keys: Sequence[str] = DEFAULT_KEYS) -> dict[str, DataFrame]:
-    """Each source's stored rows: batches written to the warehouse for the ``written`` sources
-    replace the landed batches of the same name."""
+                     keys: Sequence[str] = DEFAULT_KEYS) -> dict[str, DataFrame]:
+    """Each source's stored rows: a key's batch in the warehouse replaces its landed batch of the same name.
+
+    Of the keywords in the warehouse, each key's first one feeds the index.
+    """
     out = {}
     for source in SOURCES:
-        values = SNAPSHOT_VALUES[source]
         files = landed[source].withColumn("batch", batch_of("file_name", source))
-        path = snapshot_dir(warehouse, source)
-        if source in written:
-            rewritten = read_snapshot(spark, path, snapshot_schema(values, keys))
-            files = files.join(rewritten.select("batch").distinct(), "batch", "left_anti").unionByName(
-                rewritten.select(*files.columns))
+        rewritten = read_store(spark, warehouse, source, keys)
+        if source == "interest":
+            first = rewritten.groupBy(*keys).agg(F.min("keyword").alias("keyword"))
+            rewritten = rewritten.join(first, [*keys, "keyword"], "left_semi")
+        files = files.join(rewritten.select(*keys, "batch").distinct(), [*keys, "batch"], "left_anti").unionByName(
+            rewritten.select(*files.columns))
         out[source] = files.drop("batch")
     return out
 
@@ -71,61 +100,83 @@ def build_and_publish(spark: SparkSession, sources: Mapping[str, DataFrame], war
     return spark.read.parquet(f"{warehouse}/published/index")
 
 
-def daily_batches(listings: DataFrame, payloads: DataFrame, run_date: str,
+def daily_batches(listings: DataFrame, payloads: DataFrame, chunks: DataFrame, day: str,
                   keys: Sequence[str] = DEFAULT_KEYS) -> dict[str, DataFrame]:
-    """Snapshot rows of one run date decoded from whatever landed that day, per source."""
-    day = F.to_date(F.lit(run_date))
-    todays_payloads = payloads.where(F.col("run_date") == day)
-    market = market_snapshot(listings.where(F.col("run_date") == day), todays_payloads, keys=keys)
-    onchain = onchain_snapshot(todays_payloads, keys=keys)
-    social = score_snapshot(todays_payloads, keys=keys)
-    return {
-        "market": as_snapshot_rows(market, "market", SNAPSHOT_VALUES["market"], batch=run_date, keys=keys),
-        "onchain": as_snapshot_rows(onchain, "onchain", SNAPSHOT_VALUES["onchain"], batch=run_date, keys=keys),
-        "social": as_snapshot_rows(social, "social", SNAPSHOT_VALUES["social"], batch=run_date,
-                                   line_order=[F.col("date").desc()], keys=keys),
+    """Snapshot rows of every batch that something landed for on ``day``, per source.
+
+    A late response belongs to the run date it was requested for, so that batch is rebuilt,
+    from all that had landed by the end of the day.
+    """
+    today = F.to_date(F.lit(day))
+    batch = [*keys, "run_date"]
+    source, request = F.col("source"), F.coalesce(F.col("request"), F.lit(""))
+    daily_scores = (source == "score_feed") & request.contains("limit=7") & ~request.contains("limit=730")
+    feeds = {
+        "market": source == "global",
+        "onchain": ((source == "address_chart") & request.contains("timespan=3days")) | (source == "stats"),
+        "social": daily_scores,
     }
+    touched = {name: payloads.where(feed & (F.to_date("landed_at") == today)).select(*batch) for name, feed in feeds.items()}
+    touched["market"] = touched["market"].unionByName(listings.where(F.to_date("fetched_at") == today).select(*batch))
+    known = {name: payloads.where(feed & (F.to_date("landed_at") <= today)).join(touched[name].distinct(), batch, "left_semi")
+             for name, feed in feeds.items()}
+    listed = listings.where(F.to_date("fetched_at") <= today).join(touched["market"].distinct(), batch, "left_semi")
+
+    totals = listing_totals(listed, keys=keys).select(*batch, "price_index", "total_market_cap")
+    market = (
+        global_volume_by_day(known["market"], keys).withColumnRenamed("volume_usd", "dollar_volume")
+        .join(listed.select(*batch).distinct(), batch).join(totals, batch, "left")
+        .withColumns({"date": F.col("run_date"), "total_market_cap": F.coalesce("total_market_cap", F.lit(0.0))})
+    )
+    onchain = onchain_snapshot(known["onchain"], keys=keys).withColumn("run_date", F.col("date"))
+    interest = interest_snapshot(chunks, day, keys=keys).withColumn("run_date", today)
+    rows = {"market": market, "onchain": onchain, "interest": interest, "social": score_snapshot(known["social"], keys=keys)}
+    newest_first = {"social": [F.col("date").desc()]}
+    return {name: as_snapshot_rows(df, name, SNAPSHOT_VALUES[name], line_order=newest_first.get(name), keys=interest_keys(name, keys))
+            for name, df in rows.items()}
 
 
 def daily_refresh(spark: SparkSession, landed: Mapping[str, DataFrame], listings: DataFrame, payloads: DataFrame,
-                  run_date: str, warehouse: str, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
-    """Store today's decoded batches, quarantine today's bad payloads and rebuild the whole index.
+                  chunks: DataFrame, day: str, warehouse: str, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
+    """Rebuild the batches that ``day``'s landings touch, quarantine its bad payloads, rebuild the index.
 
-    A source whose payloads are all bad simply writes no batch; the others
-    still store theirs and the rebuild proceeds.
+    Returns the rows stored by this run.  A batch without valid input leaves the stored one
+    as it is, and the other sources proceed.  The warehouse may hold earlier days; a rerun
+    replaces the same rows.
     """
-    todays = payloads.where(F.col("run_date") == F.to_date(F.lit(run_date)))
-    (payload_rejects(todays).withColumn("batch", F.lit(run_date))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch")
-     .parquet(f"{warehouse}/rejects"))
-    batches = daily_batches(listings, payloads, run_date, keys)
-    for source, rows in batches.items():
-        write_snapshot(rows, snapshot_dir(warehouse, source))
-    stored = stored_snapshots(spark, landed, warehouse, list(batches), keys)
-    return build_and_publish(spark, stored, warehouse, keys)
-
-
-def history_backfill(spark: SparkSession, payloads: DataFrame, warehouse: str,
+    todays = payloads.where(F.to_date("landed_at") == F.to_date(F.lit(day)))
+    (payload_rejects(todays).write.mode("overwrite").parquet(f"{warehouse}/rejects/landed={day}"))
+    stored = []
+    for source, rows in daily_batches(listings, payloads, chunks, day, keys).items():
+        rows = materialized(rows)
+        replace_batches(spark, rows, warehouse, source, keys)
+        measures = [F.col(v) if v in rows.columns else F.lit(None).cast("double").alias(v) for vs in SNAPSHOT_VALUES.values() for v in vs]
+        keyword = F.col("keyword") if source == "interest" else F.lit("")
+        stored.append(rows.select(F.lit(source).alias("source"), *keys, F.to_date("batch").alias("run_date"), keyword.alias("keyword"),
+                                  F.col("obs_date").alias("date"), *measures))
+    build_and_publish(spark, stored_snapshots(spark, landed, warehouse, keys), warehouse, keys)
+    return reduce(DataFrame.unionByName, stored)
+
+
+def history_backfill(spark: SparkSession, payloads: DataFrame, chunks: DataFrame, as_of: str, warehouse: str,
                      keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
     """Decode the history responses and replace each source's history batch; return the stored history."""
     histories = {
         "market": market_history(payloads, keys).withColumn("total_market_cap", F.lit(None).cast("double")),
         "onchain": onchain_history(payloads, keys=keys),
         "social": social_history(payloads, keys=keys),
+        "interest": interest_history(chunks, as_of, keys=keys),
     }
     parts = []
     for source, series in histories.items():
-        values = SNAPSHOT_VALUES[source]
-        rows = as_snapshot_rows(series, source, values, batch=HISTORY_BATCH, keys=keys).drop("batch")
-        path = snapshot_dir(warehouse, source)
-        write_history(rows, path)
-        stored = read_snapshot(spark, path, snapshot_schema(values, keys)).where(F.col("batch") == HISTORY_BATCH)
-        parts.append(stored.select(*keys, F.lit(source).alias("source"), "line_no", F.col("obs_date").alias("date"),
-                                   *values).unpivot([*keys, "source", "line_no", "date"], values, "metric", "value"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        values, own_keys = SNAPSHOT_VALUES[source], interest_keys(source, keys)
+        rows = as_snapshot_rows(series, source, values, batch=HISTORY_BATCH, keys=own_keys).drop("batch")
+        write_history(rows, snapshot_dir(warehouse, source))
+        stored = read_store(spark, warehouse, source, keys).where(F.col("batch") == HISTORY_BATCH)
+        keyword = F.col("keyword") if source == "interest" else F.lit("")
+        parts.append(stored.select(*keys, F.lit(source).alias("source"), keyword.alias("keyword"), "line_no", F.col("obs_date").alias("date"),
+                                   *values).unpivot([*keys, "source", "keyword", "line_no", "date"], values, "metric", "value"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def vintage_series(files: DataFrame, source: str, values: Sequence[str], first_run: str, last_run: str,
@@ -188,8 +239,7 @@ def index_revisions(vintages: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) ->
     vintages are read three times, so they are checkpointed once to the
     shared folder.
     """
-    shared_root(vintages.sparkSession)
-    vintages = vintages.checkpoint()
+    vintages = materialized(vintages)
     runs = vintages.select(*keys, "run_date").distinct()
     runs = runs.withColumn("prev_run_date", F.lag("run_date").over(
         Window.partitionBy(*keys).orderBy("run_date")))

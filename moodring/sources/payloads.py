@@ -16,6 +16,7 @@ from moodring.functions import (
     epoch_millis_to_date,
     epoch_seconds_to_date,
     is_integer_text,
+    is_json,
     is_number_text,
     json_is_array,
     json_is_object,
@@ -57,12 +58,13 @@ def is_blank(body: Column) -> Column:
     return body.isNull() | body.rlike(r"^\s*$")
 
 
-def is_json(body: Column) -> Column:
-    return F.try_parse_json(body).isNotNull()
+def parsed(body: Column, schema: str) -> Column:
+    """The body as ``schema``; the texts NaN and Infinity are not numbers."""
+    return F.from_json(body, schema, {"allowNonNumericNumbers": "false"})
 
 
 def listing_elements(body: Column) -> Column:
-    return F.from_json(body, LISTING_SCHEMA)
+    return parsed(body, LISTING_SCHEMA)
 
 
 def listing_valid(body: Column) -> Column:
@@ -72,7 +74,7 @@ def listing_valid(body: Column) -> Column:
 
 
 def global_usd(body: Column) -> Column:
-    return F.from_json(body, GLOBAL_SCHEMA)["data"]["total_volume"]["usd"]
+    return parsed(body, GLOBAL_SCHEMA)["data"]["total_volume"]["usd"]
 
 
 def global_valid(body: Column) -> Column:
@@ -80,7 +82,7 @@ def global_valid(body: Column) -> Column:
 
 
 def chart_values(body: Column) -> Column:
-    return F.from_json(body, CHART_SCHEMA)["values"]
+    return parsed(body, CHART_SCHEMA)["values"]
 
 
 def chart_valid(body: Column) -> Column:
@@ -100,7 +102,7 @@ def stats_present(body: Column) -> Column:
 
 
 def stats_number(body: Column) -> Column:
-    return F.from_json(body, STATS_SCHEMA)[STATS_FIELD]
+    return parsed(body, STATS_SCHEMA)[STATS_FIELD]
 
 
 def stats_valid(body: Column) -> Column:
@@ -113,31 +115,38 @@ def stats_value(body: Column) -> Column:
 
 
 def score_entries(body: Column) -> Column:
-    return F.from_json(body, SCORE_SCHEMA)["data"]
+    return parsed(body, SCORE_SCHEMA)["data"]
+
+
+def score_date(entry: Column) -> Column:
+    return epoch_seconds_to_date(F.trim(entry["timestamp"]).try_cast("double"))
 
 
 def score_valid(body: Column) -> Column:
-    """Every entry carries an integer-text timestamp and a numeric value text."""
+    """Every entry carries an integer-text timestamp within range and a numeric value text."""
     entries = score_entries(body)
     return json_is_object(body) & entries.isNotNull() & F.forall(
-        entries, lambda e: e.isNotNull() & is_integer_text(e["timestamp"]) & is_number_text(e["value"]))
+        entries, lambda e: e.isNotNull() & is_integer_text(e["timestamp"]) & score_date(e).isNotNull() & is_number_text(e["value"])
+        & (F.abs(F.trim(e["value"]).try_cast("double")) < float("inf")))
 
 
 def market_chart(body: Column) -> Column:
-    return F.from_json(body, MARKET_CHART_SCHEMA)
+    return parsed(body, MARKET_CHART_SCHEMA)
 
 
 def market_chart_valid(body: Column) -> Column:
-    parsed = market_chart(body)
-    return json_is_object(body) & parsed["prices"].isNotNull() & parsed["total_volumes"].isNotNull()
+    """Prices and volumes are arrays of pairs."""
+    chart = market_chart(body)
+    pairs = lambda points: F.coalesce(F.forall(points, lambda p: F.coalesce(F.size(p) == 2, F.lit(False))), F.lit(False))
+    return json_is_object(body) & pairs(chart["prices"]) & pairs(chart["total_volumes"])
 
 
 def embedded_chart(body: Column) -> Column:
     """Text of the first ``[[...]]`` array after the first chart call, or null."""
     call = F.locate(CHART_CALL, body)
-    after = body.substr(call + len(CHART_CALL), F.lit(1 << 30))
+    after = F.substr(body, call + len(CHART_CALL))
     start = F.locate(CHART_OPEN, after)
-    rest = after.substr(start, F.lit(1 << 30))
+    rest = F.substr(after, start)
     end = F.locate(CHART_CLOSE, rest)
     found = (call > 0) & (start > 0) & (end > 0)
     return F.when(found, rest.substr(F.lit(1), end + 1))
@@ -177,10 +186,10 @@ def decode_market_chart(payloads: DataFrame) -> DataFrame:
         "payload_id", "panel", market_chart(body).alias("c"))
     prices = valid.select("payload_id", "panel", F.posexplode("c.prices").alias("pos0", "p")).select(
         "payload_id", "panel", (F.col("pos0") + 1).cast("int").alias("pos"),
-        F.col("p")[0].alias("ms"), F.col("p")[1].alias("price_index"),
+        F.get("p", F.lit(0)).alias("ms"), F.get("p", F.lit(1)).alias("price_index"),
     ).where(F.col("ms").isNotNull())
     volumes = valid.select("payload_id", F.posexplode("c.total_volumes").alias("vpos", "v")).select(
-        "payload_id", F.col("v")[0].alias("ms"), F.col("vpos"), F.col("v")[1].alias("dollar_volume"),
+        "payload_id", F.get("v", F.lit(0)).alias("ms"), F.col("vpos"), F.get("v", F.lit(1)).alias("dollar_volume"),
     ).where(F.col("ms").isNotNull())
     first_volume = volumes.groupBy("payload_id", "ms").agg(
         F.min(F.struct("vpos", "dollar_volume"))["dollar_volume"].alias("dollar_volume"))
@@ -233,8 +242,8 @@ def decode_score_feed(payloads: DataFrame, request_contains: str | None = None)
     ).select(
         "payload_id", "panel", "run_date", "request", "landed_at",
         (F.col("pos0") + 1).cast("int").alias("pos"),
-        epoch_seconds_to_date(F.trim(F.col("e.timestamp")).cast("long")).alias("date"),
-        F.trim(F.col("e.value")).cast("double").alias("social_score"),
+        score_date(F.col("e")).alias("date"),
+        F.trim(F.col("e.value")).try_cast("double").alias("social_score"),
     )
 
 

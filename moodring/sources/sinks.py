@@ -21,22 +21,14 @@ from moodring import DEFAULT_KEYS
 HISTORY_BATCH = "backfill"
 
 
-def write_snapshot(df: DataFrame, table_dir: str, batch_col: str = "batch",
-                   spread: Sequence[str] = DEFAULT_KEYS) -> None:
+def write_snapshot(df: DataFrame, table_dir: str, batch_col: str = "batch") -> None:
     """Store rows as batches; every batch present in ``df`` is replaced whole, others stay.
 
-    A daily batch (at most a month of rows per panel) goes to one writer, so a
-    day is one file.  The history batch holds every panel's whole history, so
-    it is spread over writers by the ``spread`` columns.  The writer count is
-    explicit (the session's default parallelism) so adaptive execution does
-    not fold the write into a single task.
+    Rows are rebalanced by batch: small batches get one file each, and a large one is split
+    over as many tasks as its size asks for.
     """
-    spread_cols = [c for c in spread if c in df.columns]
-    batch = F.col(batch_col)
-    history_spread = [F.when(batch == HISTORY_BATCH, F.col(c)) for c in spread_cols]
-    writers = df.sparkSession.sparkContext.defaultParallelism
     (
-        df.repartition(writers, batch, *history_spread)
+        df.hint("rebalance", batch_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(batch_col)
@@ -44,9 +36,9 @@ def write_snapshot(df: DataFrame, table_dir: str, batch_col: str = "batch",
     )
 
 
-def write_history(df: DataFrame, table_dir: str, spread: Sequence[str] = DEFAULT_KEYS) -> None:
+def write_history(df: DataFrame, table_dir: str) -> None:
     """Replace the history batch with ``df`` (all panels' history rows)."""
-    write_snapshot(df.withColumn("batch", F.lit(HISTORY_BATCH)), table_dir, spread=spread)
+    write_snapshot(df.withColumn("batch", F.lit(HISTORY_BATCH)), table_dir)
 
 
 def read_snapshot(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:

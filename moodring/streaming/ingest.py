@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,7 @@ def land(df: DataFrame, batch_id: int, table_dir: str, partition_by: Sequence[st
     """
     labelled = df.withColumn(LANDING_BATCH, F.lit(f"{stream}-{int(batch_id):012d}"))
     if partition_by:
-        labelled = labelled.repartition(df.sparkSession.sparkContext.defaultParallelism, *partition_by)
+        labelled = labelled.hint("rebalance", *partition_by)
     (
         labelled.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -41,10 +42,15 @@ def read_landed(spark: SparkSession, table_dir: str, schema: StructType) -> Data
 
 def stream_table(spark: SparkSession, directory: str, schema: StructType, glob: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream over a landing folder, optionally restricted to files matching ``glob``."""
+    """A file stream over a landing folder, or over what ``glob`` matches in it.
+
+    A match may be a file or a folder of part files.  A plain name is turned into a pattern
+    (``x.parque[t]``), as a stream takes a single file only by pattern.
+    """
     reader = spark.readStream.schema(schema)
     if glob:
-        reader = reader.option("pathGlobFilter", glob)
+        pattern = glob if re.search(r"[*?\[{]", glob) else f"{glob[:-1]}[{glob[-1]}]"
+        directory = f"{directory.rstrip('/')}/{pattern}"
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(directory)

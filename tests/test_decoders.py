@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from moodring.sources.payloads import (
     decode_chart_points,
+    decode_global_volume,
+    decode_market_chart,
     decode_market_listing,
     decode_score_feed,
     payload_rejects,
@@ -75,3 +77,28 @@ def test_reject_reasons(spark):
     got = {r.payload_id: r.reason for r in payload_rejects(payloads(spark, rows)).collect()}
     assert got == {1: "empty", 2: "empty", 3: "malformed", 4: "invalid", 6: "invalid", 7: "invalid",
                    9: "invalid", 11: "invalid", 12: "invalid", 14: "malformed", 15: "empty"}
+
+
+def test_no_response_is_both_decoded_and_rejected_and_none_stops_the_query(spark):
+    """Made-up broken responses: each is rejected, gives no rows, and the good one beside it is decoded."""
+    good = '{"data": {"total_volume": {"usd": 5}}}'
+    bad = [("global", "", '{"data": {"total_volume": {"usd": "NaN"}}}', "invalid"),
+           ("global", "", good + " xx", "malformed"),
+           ("stats", "", '{"estimated_transaction_volume_usd": "Infinity"}', "invalid"),
+           ("address_chart", "timespan=3days", '{"values": [{"x": 1, "y": "NaN"}]}', "invalid"),
+           ("score_feed", "limit=7", '{"data": [{"value": "7", "timestamp": "99999999999999999999999"}]}', "invalid")]
+    landed = payloads(spark, [("global", "", good), *[b[:3] for b in bad]])
+    rejects = {r.payload_id: r.reason for r in payload_rejects(landed).collect()}
+    assert rejects == {i + 2: b[3] for i, b in enumerate(bad)}
+    numbers = decode_global_volume(landed).where("volume_usd IS NOT NULL").collect()
+    assert [r.payload_id for r in numbers] == [1]
+    assert decode_score_feed(landed).count() == 0
+
+
+def test_points_that_no_date_fits_do_not_stop_a_chart(spark):
+    rows = payloads(spark, [
+        ("address_chart", "timespan=2years", '{"values": [{"x": 1704067200000000000, "y": 1}, {"x": 1704067200, "y": 2}]}'),
+        ("market_chart", "days=365", '{"prices": [[1704067200000]], "total_volumes": []}'),
+        ("market_chart", "days=365", '{"prices": [[1704067200000, 3]], "total_volumes": [[1704067200000, 4]]}')])
+    assert [(r.date, r.value) for r in decode_chart_points(rows).orderBy("pos").collect()] == [(None, 1.0), (dt.date(2024, 1, 1), 2.0)]
+    assert [(r.payload_id, r.price_index, r.dollar_volume) for r in decode_market_chart(rows).collect()] == [(3, 3.0, 4.0)]

@@ -37,32 +37,49 @@ def test_index_build_publishes_index_and_diagnostics(spark, data_dir, scratch):
         assert spark.read.parquet(f"{scratch}/published/{name}").count() > 0
 
 
-def test_daily_refresh_stores_the_day_and_a_bad_source_does_not_block(spark, data_dir, scratch):
+def refreshed(spark, root, payloads, day, store):
+    return refresh.daily_refresh(spark, landed(spark, root), read_table(spark, root, "coin_listings"), payloads,
+                                 read_table(spark, root, "interest_chunks"), day, store)
+
+
+def test_daily_refresh_keeps_days_apart_and_a_bad_source_does_not_block(spark, data_dir, scratch):
+    root = str(data_dir / "sf0.001")
+    payloads = read_table(spark, root, "feed_payloads")
+    # Made-up breakage: every stats response is truncated.
+    broken = payloads.withColumn("body", F.when(F.col("source") == "stats", F.lit('{"estimated_transaction_volume_usd": 1')).otherwise(F.col("body")))
+    first = refreshed(spark, root, broken, "2025-12-30", scratch).toPandas()
+    second = refreshed(spark, root, broken, "2025-12-31", scratch).toPandas()
+    assert {"market", "social", "interest"} == {*first.source} == {*second.source}
+    assert spark.read.parquet(f"{scratch}/rejects").where("source = 'stats' AND reason = 'malformed'").count() > 0
+    stored = refresh.read_store(spark, scratch, "interest").select("batch").distinct().toPandas()
+    assert {*stored.batch} == {"2025-12-30", "2025-12-31"}
+    before = refresh.read_store(spark, scratch, "social").toPandas()
+    again = refreshed(spark, root, broken, "2025-12-31", scratch).toPandas()
+    assert_same_rows(second, again)
+    assert_same_rows(before, refresh.read_store(spark, scratch, "social").toPandas())
+
+
+def test_a_late_response_rebuilds_its_own_run_date(spark, data_dir, scratch):
     root = str(data_dir / "sf0.001")
     payloads = read_table(spark, root, "feed_payloads")
-    run_date = payloads.agg(F.max("run_date")).first()[0].isoformat()
-    # Made-up breakage: every stats response of the day is truncated.
-    broken = payloads.withColumn(
-        "body", F.when((F.col("source") == "stats") & (F.col("run_date") == F.lit(run_date).cast("date")),
-                       F.lit('{"estimated_transaction_volume_usd": 1')).otherwise(F.col("body")))
-    out = refresh.daily_refresh(spark, landed(spark, root), read_table(spark, root, "coin_listings"), broken,
-                                run_date, scratch)
-    assert out.count() > 0
-    rejects = spark.read.parquet(f"{scratch}/rejects")
-    assert rejects.where((F.col("source") == "stats") & (F.col("reason") == "malformed")).count() > 0
-    market = spark.read.parquet(f"{scratch}/snapshots/market").where(F.col("batch") == run_date)
-    assert market.count() > 0
-    onchain = read_snapshot(spark, f"{scratch}/snapshots/onchain", snapshot_schema(["active_addresses", "chain_usd"]))
-    assert onchain.where(F.col("batch") == run_date).count() == 0
+    day = F.lit("2025-12-31").cast("date")
+    late = payloads.where((F.to_date("landed_at") == day) & (F.col("run_date") < day)).count()
+    rows = payloads.where("source = 'global' AND run_date = '2025-12-20'")
+    moved = payloads.join(rows.select("payload_id"), "payload_id", "left_anti").unionByName(
+        rows.withColumn("landed_at", F.lit("2025-12-31 05:00:00").cast("timestamp")))
+    got = refreshed(spark, root, moved, "2025-12-31", scratch).where("source = 'market'").toPandas()
+    assert "2025-12-20" in {str(d) for d in got.run_date}, late
+    stored = refresh.stored_snapshots(spark, landed(spark, root), scratch)["market"]
+    panels = lambda df: {(r.panel, r.file_name) for r in df.select("panel", "file_name").distinct().collect()}
+    assert panels(landed(spark, root)["market"]) <= panels(stored)
 
 
 def test_history_backfill_stores_one_history_batch_per_source(spark, data_dir, scratch):
     root = str(data_dir / "sf0.001")
-    got = refresh.history_backfill(spark, read_table(spark, root, "feed_payloads"), scratch)
-    assert set(r.source for r in got.select("source").distinct().collect()) == {"market", "onchain", "social"}
-    for source in ("market", "onchain", "social"):
-        batches = {r.batch for r in spark.read.parquet(f"{scratch}/snapshots/{source}").select("batch").distinct().collect()}
-        assert batches == {"backfill"}
+    got = refresh.history_backfill(spark, read_table(spark, root, "feed_payloads"), read_table(spark, root, "interest_chunks"), "2025-12-31", scratch)
+    assert {r.source for r in got.select("source").distinct().collect()} == {"market", "onchain", "social", "interest"}
+    for source in refresh.SOURCES:
+        assert {r.batch for r in refresh.read_store(spark, scratch, source).select("batch").distinct().collect()} == {"backfill"}
 
 
 def test_a_middle_vintage_equals_the_index_of_batches_stored_by_then(spark, data_dir):
