@@ -31,7 +31,7 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, smooth
     the input's documents.  A source's repetition rate is the mean of a Poisson distribution.
     Each document's number of copies inverts it at a uniform number hashed from its id, its
     text and ``seed``, so a rerun gives the same copies.  A null source is a source of its own,
-    named ``""`` in ``weights``.  Adds ``copy``, from 1, to the columns of ``docs``.
+    named ``""`` in ``weights``.  Adds ``copy``, from 1, or replaces a column of that name.
     """
     name = F.coalesce(F.col("source"), F.lit(""))
     sources = docs.groupBy(name.alias("_source")).count()
@@ -54,4 +54,4 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, smooth
         .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
         .withColumn("_place", F.xxhash64(F.lit(seed + 1), "doc_id", "copy", "_drawn"))
     )
-    return repeated.repartition("_place").sortWithinPartitions("_place").select(*docs.columns, "copy")
+    return repeated.repartition("_place").sortWithinPartitions("_place").select(*(c for c in docs.columns if c != "copy"), "copy")
