@@ -24,7 +24,7 @@ from moodring.llm.storage import stored
 SAMPLE = 4_000  # documents learned from, about, dealt evenly over the languages
 FRAGMENTS, FRAGMENT = 6, 12  # pieces taken of each, and their words
 CHAIN = 64  # words of one chain; longer texts are several
-HASHED, SLOTS = 1 << 15, 20  # feature weights, and features of one word
+HASHED, SLOTS = 1 << 15, 16  # feature weights, and features of one word
 
 _EDGES = re.compile(r"^[\W\d_]+|[\W\d_]+$")
 
@@ -34,13 +34,27 @@ def core(word: str) -> str:
     return (word if word.isalpha() else _EDGES.sub("", word)).lower()
 
 
+class Hashes(dict):
+    """Feature name to weight row; names seen before are looked up, up to a limit."""
+
+    LIMIT = 500_000
+
+    def __missing__(self, name: str) -> int:
+        row = zlib.crc32(name.encode("utf-8", "replace")) % (HASHED - 1) + 1
+        if len(self) < self.LIMIT:
+            self[name] = row
+        return row
+
+
+_hashes = Hashes()
+
+
 def features(word: str, lexicon: dict[str, int]) -> list[int]:
-    """Hashed affixes and n-grams of a word, and its lexicon's language; 0 fills the rest."""
+    """Hashed lexicon language, affixes and n-grams of a word; 0 fills the rest."""
     marked = f"^{word[:24]}$"
-    names = {f"l{lexicon[word]}"} if word in lexicon else set()
-    names |= {f"p{word[:n]}" for n in (2, 3)} | {f"s{word[-n:]}" for n in (2, 3)}
-    names |= {marked[i:i + n] for n in (2, 3) for i in range(len(marked) - n + 1)}
-    found = [zlib.crc32(name.encode("utf-8", "replace")) % (HASHED - 1) + 1 for name in sorted(names, key=lambda n: (n[0] != "l", n))[:SLOTS]]
+    names = [f"l{lexicon.get(word)}", f"p{word[:2]}", f"p{word[:3]}", f"s{word[-2:]}", f"s{word[-3:]}"]
+    names += map("".join, zip(marked, marked[1:], marked[2:]))
+    found = [*map(_hashes.__getitem__, names[:SLOTS])]
     return found + [0] * (SLOTS - len(found))
 
 
