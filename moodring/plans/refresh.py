@@ -150,7 +150,8 @@ def daily_refresh(spark: SparkSession, landed: Mapping[str, DataFrame], listings
     for source, rows in daily_batches(listings, payloads, chunks, day, keys).items():
         rows = materialized(rows)
         replace_batches(spark, rows, warehouse, source, keys)
-        measures = [F.col(v) if v in rows.columns else F.lit(None).cast("double").alias(v) for vs in SNAPSHOT_VALUES.values() for v in vs]
+        measures = [F.col(v) if v in rows.columns else F.lit(None).cast("double").alias(v)
+                    for name in ("market", "onchain", "social", "interest") for v in SNAPSHOT_VALUES[name]]
         keyword = F.col("keyword") if source == "interest" else F.lit("")
         stored.append(rows.select(F.lit(source).alias("source"), *keys, F.to_date("batch").alias("run_date"), keyword.alias("keyword"),
                                   F.col("obs_date").alias("date"), *measures))
