@@ -31,7 +31,9 @@ _EDGES = re.compile(r"^[\W\d_]+|[\W\d_]+$")
 
 def core(word: str) -> str:
     """The lower-cased word without what surrounds its letters; empty if it has none."""
-    return (word if word.isalpha() else _EDGES.sub("", word)).lower()
+    if not word.isalpha():
+        word = _EDGES.sub("", word)
+    return word.lower() if any(map(str.isalpha, word)) else ""
 
 
 class Hashes(dict):

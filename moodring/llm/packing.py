@@ -8,6 +8,7 @@ take the slots of their length in the order of their rank among equals.
 from __future__ import annotations
 
 import heapq
+import re
 import zlib
 from base64 import b64decode
 from collections.abc import Callable, Iterator
@@ -27,21 +28,34 @@ SALTS = 64  # parts in which documents of one length are ranked
 #: How byte-level BPE vocabularies of this family split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space so long that the search for its end would overflow the splitter's stack.
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{500000,}")
+
 
 @cache
-def load_tokenizer(path: str) -> tiktoken.Encoding:
-    """A byte-level BPE from its rank file: a base64 token and its id per line.
+def load_tokenizer(path: str) -> Callable[[str], list[int]]:
+    """The encoder of a byte-level BPE, from its rank file: a base64 token and its id per line.
 
     Strings that look like special tokens are ordinary text.
     """
     with open(path, "rb") as lines:
         ranks = {b64decode(token): int(number) for token, number in map(bytes.split, lines)}
-    return tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    split, whole = (tiktoken.Encoding(path, pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary for pattern in (SPLIT, "(?s:.+)"))
+
+    def encode(text: str) -> list[int]:
+        ids, at = [], 0
+        for run in LONG_SPACE.finditer(text) if len(text) >= 500_000 else ():
+            end = run.end() - (run.end() < len(text))  # the last space belongs to the next word
+            ids += split(text[at:run.start()]) + whole(text[run.start():end])
+            at = end
+        return ids + split(text[at:])
+
+    return encode
 
 
 def _pieces(path: str, capacity: int, end_id: int, with_ids: bool) -> Callable:
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = load_tokenizer(path).encode_ordinary
+        encode = load_tokenizer(path)
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part, rows = batch.iloc[at:at + 256], []

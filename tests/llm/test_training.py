@@ -64,6 +64,15 @@ def test_packed_ids_equal_the_tokenizer_and_leave_no_gaps(spark):
     assert packing.pack(docs.limit(0), f"{folder}/byte_bpe_50k.tiktoken").count() == 0
 
 
+def test_very_long_runs_are_encoded_like_short_ones():
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    reference, encode = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json"), packing.load_tokenizer(f"{folder}/byte_bpe_50k.tiktoken")
+    for text in ("a" + " " * 1_200_000 + "b c", "\n \t" * 400_000, "a \x1c" + "\u3000 " * 600_000 + "\x1fb", "ab" * 600_000):
+        assert encode(text) == reference.encode(text, add_special_tokens=False).ids
+
+
 def test_quality_on_held_out_documents(spark, data_dir):
     docs, labels = (spark.read.parquet(str(data_dir / "sf0.01" / f"{t}.parquet")) for t in ("documents", "labels"))
     scored = quality_model.fit_quality(docs, labels)(docs).join(labels, "doc_id").where(quality_model.held_out()).toPandas()
@@ -79,7 +88,7 @@ def test_languages_on_held_out_documents_and_switched_text(spark, data_dir):
     field = language_model.fit_languages(docs, ~held_out)
     found = language_model.identify_languages(docs.where(held_out), field).toPandas()
     assert (found.lang == found.lang_pred).mean() > 0.97
-    odd = spark.createDataFrame([(None,), ("",), ("12 !!",)], "text string")
+    odd = spark.createDataFrame([(None,), ("",), ("12 !!",), ("½ 3² ①",)], "text string")
     assert {r.lang_pred for r in language_model.identify_languages(odd, field).collect()} == {"und"}
     english, french = (next(t for t, n in zip(found.text, found.lang, strict=True) if n == lang and len(t.split()) > 30) for lang in ("en", "fr"))
     words, _ = language_model.Labeller(field).word_probabilities([" ".join(english.split()[:30] + french.split()[:30])])[0]
