@@ -102,6 +102,7 @@ def feature_moments(df: DataFrame, features: Sequence[str], keys: Sequence[str]
         pair_moments(df, features, keys)
         .groupBy(*keys)
         .agg(entries.alias("e"))
+        .where(F.size("e") > 0)
         .select(
             *keys,
             F.element_at("e", 1)["n"].alias("n"),
@@ -192,6 +193,14 @@ def z_score_sql(c: str, i: int, model_prefix: str = "") -> str:
             f"ELSE try_divide({col} - element_at({m}, {n}), element_at({s_}, {n})) END)")
 
 
+def with_model(df: DataFrame, model: DataFrame, keys: Sequence[str] = DEFAULT_KEYS, how: str = "inner") -> DataFrame:
+    """Rows of ``df`` with their key's figures.
+
+    Without keys the figures are at most one row, which goes to all rows.
+    """
+    return df.join(model, list(keys), how) if keys else df.join(F.broadcast(model), F.lit(True), how)
+
+
 def standardize(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = DEFAULT_KEYS,
                 suffix: str = "_z") -> DataFrame:
     """Replace nothing; add ``<col><suffix>`` z-scores using per-key population moments."""
@@ -200,18 +209,18 @@ def standardize(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = DEFAUL
         F.array(*[F.stddev_pop(c) for c in cols]).alias("sds"),
         F.array(*[F.coalesce(F.min(c) == F.max(c), F.lit(True)) for c in cols]).alias("constant"),
     )
-    joined = df.join(stats, list(keys))
+    joined = with_model(df, stats, keys)
     return joined.withColumns({f"{c}{suffix}": z_score(c, i) for i, c in enumerate(cols)}).drop(
         "means", "sds", "constant")
 
 
 def component_scores(df: DataFrame, model: DataFrame, features: Sequence[str],
                      keys: Sequence[str] = DEFAULT_KEYS, out: str = "score") -> DataFrame:
-    """Dot product of each row's z-scores with its key's leading axis."""
-    m = model.select(*keys, "means", "sds", "constant", "loadings")
-    joined = df.join(m, list(keys))
+    """Dot product of each row's z-scores with its key's leading axis; 0 for keys without variation."""
+    joined = with_model(df, model.select(*keys, "means", "sds", "constant", "loadings"), keys, "left")
     score = F.expr(" + ".join(f"{z_score_sql(c, i)} * element_at(loadings, {i + 1})"
                               for i, c in enumerate(features)))
+    score = F.when(F.col("loadings").isNull(), F.lit(0.0)).otherwise(score)
     return joined.withColumn(out, score).drop("means", "sds", "constant", "loadings")
 
 

@@ -1,14 +1,13 @@
-"""Equi-joins between series and a renaming projection.
+"""Pairing of series on an exact instant or day, and a renaming projection.
 
-All joins here are on keys plus an exact instant or day; Catalyst and AQE
-choose broadcast or sort-merge from the measured sizes.
+Catalyst and AQE choose broadcast or sort-merge joins from the measured sizes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodring import DEFAULT_KEYS
@@ -19,9 +18,16 @@ def project_rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     return df.select(*[F.col(f"`{old}`").alias(new) for old, new in mapping.items()])
 
 
-def pair_on_timestamp(a: DataFrame, b: DataFrame, ts: str, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
-    """Inner-join two point series on the exact instant, before either is cut to a day."""
-    return a.join(b, [*keys, ts], "inner")
+def pair_on_timestamp(points: DataFrame, ts: str, keys: Sequence[str] = DEFAULT_KEYS, series: str = "series",
+                      pos: str = "pos", value: str = "value", out: str = "paired") -> DataFrame:
+    """Points of series 1 with the value of the first point of series 0 at exactly the same instant.
+
+    Both series come in one table, so their source is read once.  Points without a partner are dropped.
+    """
+    same = Window.partitionBy(*keys, ts).orderBy(series, pos)
+    first = F.first(F.struct(F.col(series).alias("of"), F.col(value).alias("value"))).over(same)
+    return (points.withColumn("_first", first).where((F.col(series) == 1) & (F.col("_first.of") == 0))
+            .withColumn(out, F.col("_first.value")).drop("_first", series))
 
 
 def pair_on_date(a: DataFrame, b: DataFrame, keys: Sequence[str] = DEFAULT_KEYS, date: str = "date") -> DataFrame:

@@ -37,7 +37,7 @@ from pyspark.sql.types import (
 )
 
 from moodring import DEFAULT_KEYS
-from moodring.operators.factor import feature_moments, full_matrix, leading_axis, pair_moments, z_score_sql
+from moodring.operators.factor import feature_moments, full_matrix, leading_axis, pair_moments, with_model, z_score_sql
 from moodring.operators.timeseries import add_lags, first_difference
 from moodring.plans.series import PROXIES, build_panel
 from moodring.session import shared_root
@@ -112,7 +112,8 @@ def index_model(lagged: DataFrame, proxies: Sequence[str] = PROXIES,
                 keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
     """Per panel: the stage-1 timing choice and the stage-2 leading axis.
 
-    Panels whose rows are all constant (for example a single row) get no model.
+    In a panel without variation (for example a single row) every correlation is
+    undefined, so all lags are chosen; any axis fits it and gives a score of 0.
     """
     feats = lag_features(proxies)
     k = len(proxies)
@@ -128,8 +129,6 @@ def index_model(lagged: DataFrame, proxies: Sequence[str] = PROXIES,
             for row in batch.itertuples(index=False):
                 r = row._asdict()
                 mat = full_matrix(r["upper"], 2 * k)
-                if r["n"] < 2 or np.trace(mat) <= 0:
-                    continue
                 constant = np.asarray(r["constant"], dtype=bool)
                 corr = _stage_correlations(mat, constant)
                 cur, lag = corr[:k], corr[k:]
@@ -169,7 +168,7 @@ def score_index(lagged: DataFrame, model: DataFrame, proxies: Sequence[str] = PR
     k = len(proxies)
     feats = lag_features(proxies)
     m = model.select(*keys, "means", "sds", "constant", "use_lag", "loadings")
-    joined = lagged.join(m, list(keys))
+    joined = with_model(lagged, m, keys)
     terms = [
         f"(CASE WHEN element_at(use_lag, {j + 1}) THEN {z_score_sql(feats[j + k], j + k)} "
         f"ELSE {z_score_sql(p, j)} END) * element_at(loadings, {j + 1})"
@@ -231,7 +230,7 @@ def index_contributions(lagged: DataFrame, model: DataFrame, proxies: Sequence[s
     k = len(proxies)
     feats = lag_features(proxies)
     m = model.select(*keys, "means", "sds", "constant", "use_lag", "features", "loadings")
-    joined = lagged.join(m, list(keys))
+    joined = with_model(lagged, m, keys)
     zs = ", ".join(
         f"CASE WHEN element_at(use_lag, {j + 1}) THEN {z_score_sql(feats[j + k], j + k)} "
         f"ELSE {z_score_sql(p, j)} END"

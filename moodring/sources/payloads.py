@@ -178,23 +178,17 @@ def decode_global_volume(payloads: DataFrame) -> DataFrame:
 def decode_market_chart(payloads: DataFrame) -> DataFrame:
     """Price points paired with the first volume point of exactly the same millisecond.
 
-    Pairing is an equi-join of the exploded arrays on ``(payload_id, epoch_ms)``,
-    so long charts never pair points in a nested loop.
+    Both arrays are exploded in one pass and paired by instant, so long charts
+    never pair points in a nested loop.
     """
-    body = F.col("body")
-    valid = of_source(payloads, "market_chart").where(market_chart_valid(body)).select(
-        "payload_id", "panel", market_chart(body).alias("c"))
-    prices = valid.select("payload_id", "panel", F.posexplode("c.prices").alias("pos0", "p")).select(
-        "payload_id", "panel", (F.col("pos0") + 1).cast("int").alias("pos"),
-        F.get("p", F.lit(0)).alias("ms"), F.get("p", F.lit(1)).alias("price_index"),
-    ).where(F.col("ms").isNotNull())
-    volumes = valid.select("payload_id", F.posexplode("c.total_volumes").alias("vpos", "v")).select(
-        "payload_id", F.get("v", F.lit(0)).alias("ms"), F.col("vpos"), F.get("v", F.lit(1)).alias("dollar_volume"),
-    ).where(F.col("ms").isNotNull())
-    first_volume = volumes.groupBy("payload_id", "ms").agg(
-        F.min(F.struct("vpos", "dollar_volume"))["dollar_volume"].alias("dollar_volume"))
-    return pair_on_timestamp(prices, first_volume, "ms", keys=["payload_id"]).select(
-        "payload_id", "panel", "pos", millis_to_timestamp("ms").alias("ts"),
+    chart = of_source(payloads, "market_chart").where(market_chart_valid(F.col("body"))).select(
+        "payload_id", "panel", market_chart(F.col("body")).alias("c"))
+    points = chart.select("payload_id", "panel", F.posexplode(F.array("c.total_volumes", "c.prices")).alias("series", "points")).select(
+        "payload_id", "panel", "series", F.posexplode("points").alias("pos", "p")).select(
+        "payload_id", "panel", "series", "pos", F.get("p", F.lit(0)).alias("ms"), F.get("p", F.lit(1)).alias("price_index"))
+    paired = pair_on_timestamp(points.where(F.col("ms").isNotNull()), "ms", ["payload_id"], value="price_index", out="dollar_volume")
+    return paired.select(
+        "payload_id", "panel", (F.col("pos") + 1).cast("int").alias("pos"), millis_to_timestamp("ms").alias("ts"),
         epoch_millis_to_date("ms").alias("date"), "price_index", "dollar_volume",
     )
 

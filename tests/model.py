@@ -75,8 +75,6 @@ def index(market, onchain, interest, social):
         x = df[PROXIES + lags].to_numpy(float)
         z = zscores(x)
         lam, v, total = first_axis(z)
-        if total <= 0:
-            continue
         pc1 = z @ v
         chosen = []
         for j, p in enumerate(PROXIES):
@@ -95,7 +93,7 @@ def index(market, onchain, interest, social):
         df["delta_sentiment"] = df["sentiment"].diff()
         idx.append(df[["panel", "date", *PROXIES, "sentiment", "delta_sentiment"]])
         load += [(key, f, float(w)) for f, w in zip(chosen, v2)]
-        ratio.append((key, lam2 / total2))
+        ratio.append((key, lam2 / total2 if total2 > 0 else None))
     return (pd.concat(idx, ignore_index=True),
             pd.DataFrame(sel, columns=["panel", "proxy", "corr_current", "corr_lag", "use_lag"]),
             pd.DataFrame(load, columns=["panel", "feature", "loading"]),
@@ -113,14 +111,12 @@ def measures(market, onchain):
     fits, scores, ratios = [], [], []
     for key, g in rows.groupby("panel"):
         x = g[MEASURES].to_numpy(float)
-        if len(x) < 2:
-            continue
         z = zscores(x)
         lam, v, total = first_axis(z)
+        scores += [(key, d, float(s)) for d, s in zip(g["date"], z @ v)]
         if total <= 0:
             continue
         fits += [(key, f, float(w)) for f, w in zip(MEASURES, v)]
-        scores += [(key, d, float(s)) for d, s in zip(g["date"], z @ v)]
         ratios.append((key, lam / total))
     return (pd.DataFrame(fits, columns=["panel", "feature", "loading"]),
             pd.DataFrame(scores, columns=["panel", "date", "score"]),

@@ -13,10 +13,11 @@ from moodring.operators.factor import (
     explained_variance,
     feature_moments,
     fit_first_component,
+    standardize,
 )
 from moodring.operators.listings import cap_weighted_totals, latest_listing_rows, top_n_by_weight
 from moodring.operators.timeseries import add_lags, first_difference, rolling_std, scale_to_max
-from moodring.plans.index import index_model, lagged_panel, timing_selection
+from moodring.plans.index import index_model, index_outputs, lagged_panel, sentiment_index, timing_selection
 from moodring.plans.series import build_panel, source_series
 from moodring.sources.payloads import decode_market_chart, decode_stats_value, extract_embedded_series
 
@@ -143,6 +144,29 @@ def test_constant_proxy_takes_the_lag_with_zero_loading(spark):
     assert loads["chain_usd_lag"] == 0.0
 
 
+def test_one_row_panel_scores_zero_and_takes_the_lags(spark):
+    tables = panel_tables(spark, 30)
+    out = index_outputs(*tables)
+    assert [(r.sentiment, r.delta_sentiment) for r in out["index"].collect()] == [(0.0, None)]
+    assert [(r.corr_current, r.corr_lag, r.use_lag) for r in out["selection"].collect()] == [(None, None, True)] * 7
+    assert out["explained_variance"].first().explained_variance_ratio is None
+    one = spark.createDataFrame([("p", 3.0, 4.0)], "panel string, a double, b double")
+    model = fit_first_component(feature_moments(one, ["a", "b"]), ["a", "b"])
+    assert model.count() == 0 and [r.score for r in component_scores(one, model, ["a", "b"]).collect()] == [0.0]
+
+
+def test_single_market_without_keys_equals_its_panel(spark):
+    tables = panel_tables(spark, 60)
+    keyed = sentiment_index(*tables).drop("panel").orderBy("date").collect()
+    alone = sentiment_index(*(t.drop("panel") for t in tables), keys=[]).orderBy("date").collect()
+    assert len(keyed) == 31 and [tuple(r) for r in alone] == [pytest.approx(tuple(r)) for r in keyed]
+    assert sentiment_index(*(t.drop("panel").limit(0) for t in tables), keys=[]).count() == 0
+    rows = spark.createDataFrame([(1.0,), (3.0,)], "a double")
+    assert sorted(r.a_z for r in standardize(rows, ["a"], keys=[]).collect()) == [-1.0, 1.0]
+    model = fit_first_component(feature_moments(rows, ["a"], []), ["a"], [])
+    assert sorted(r.score for r in component_scores(rows, model, ["a"], []).collect()) == pytest.approx([-1.0, 1.0])
+
+
 def test_exact_principal_component(spark):
     df = spark.createDataFrame([("p", float(a), float(2 * a)) for a in (1, 2, 3, 4)], "panel string, a double, b double")
     model = fit_first_component(feature_moments(df, ["a", "b"]), ["a", "b"])

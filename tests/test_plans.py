@@ -39,3 +39,7 @@ def test_only_the_eigen_step_runs_python(spark, data_dir):
     text = plan_text(index.timing_selection(spark, str(data_dir / "sf0.001")))
     assert text.count("MapInPandas") == 1
     assert "MapInPandas" not in plan_text(payloads.listing_decode(spark, str(data_dir / "sf0.001")))
+
+
+def test_market_charts_are_scanned_once(spark, data_dir):
+    assert plan_text(payloads.market_chart_decode(spark, str(data_dir / "sf0.001"))).count("FileScan") == 1
