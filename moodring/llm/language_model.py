@@ -201,8 +201,8 @@ def _fragments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def fit_languages(docs: DataFrame, usable: Column, text: str = "text") -> LanguageField | None:
     """Learn from text and ``lang`` of about ``SAMPLE`` of the usable documents; None if there are none."""
     rows = docs.where(usable & F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & F.col(text).rlike(r"\p{L}"))
-    counts = rows.groupBy("lang").count()
-    shares = stored(counts.crossJoin(F.broadcast(counts.agg(F.count("*").alias("n")))).select("lang", (F.lit(SAMPLE) / F.col("n") / F.col("count")).alias("share")), "language-shares")
+    counts = stored(rows.groupBy("lang").count(), "language-counts")
+    shares = counts.select("lang", (F.lit(SAMPLE / max(counts.count(), 1)) / F.col("count")).alias("share"))
     picked = F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1_000_000)) < F.col("share") * 1_000_000
     sample = rows.join(shares, "lang").where(picked).select("doc_id", "lang", F.col(text).alias("_text"))
     found = sample.mapInPandas(_fragments, "lang string, words array<string>").toPandas()

@@ -41,10 +41,10 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, smooth
         pairs = [F.lit(x) for pair in weights.items() for x in pair]
         share = F.coalesce(F.create_map(*pairs)[F.col("_source")] if pairs else F.lit(0.0), F.lit(0.0)).cast("double")
     sources = stored(sources.withColumn("share", share).where("share > 0"), "source-shares")
-    totals = sources.agg(F.sum("share").alias("all_shares"), F.sum("count").alias("kept"))
+    all_shares = sources.agg(F.sum("share")).first()[0] or 1.0
     everything = docs.count()
     rates = stored(
-        sources.crossJoin(F.broadcast(totals)).select("_source", _cumulative(F.col("share") / F.col("all_shares") * F.lit(size * everything) / F.col("count")).alias("_upto")),
+        sources.select("_source", _cumulative(F.col("share") / F.lit(all_shares) * F.lit(size * everything) / F.col("count")).alias("_upto")),
         "source-rates")
     drawn = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", text), 11) / F.lit(float(1 << 53))
     copies = F.size(F.filter("_upto", lambda p: p <= F.col("_drawn")))
