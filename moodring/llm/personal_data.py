@@ -29,6 +29,8 @@ PATTERNS = {
 CANDIDATE = (r"(?<![A-Za-z0-9@._%+-])(?=(?:[A-Za-z@._%+-]*+[0-9]){5}|[A-Za-z0-9._%+-]*+@)"
              r"[A-Za-z0-9+](?:[@._%+-]*+[A-Za-z0-9])*+")
 
+BLOCK = 256  # matches whose places are summed up together
+
 SPAN = "array<struct<start:int,kind:int,end:int,value:string,context:string>>"
 
 
@@ -50,7 +52,11 @@ def _context(before: Column) -> Column:
 
 
 def _matches(text: Column, pattern: str, kind: int) -> Column:
-    """All matches with their places in code points: text pieces between them give the offsets."""
+    """All matches with their places in code points: text pieces between them give the offsets.
+
+    Places are summed up within blocks of matches and then over the blocks, since appending
+    to one long array match by match would copy it each time.
+    """
     pairs = F.arrays_zip(F.split(text, pattern, -1).alias("before"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
     pairs = F.filter(pairs, lambda p: p["value"].isNotNull())
     empty = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("found"))
@@ -62,7 +68,23 @@ def _matches(text: Column, pattern: str, kind: int) -> Column:
                         p["value"].alias("value"), _context(p["before"]).alias("context"))
         return F.struct(end.alias("at"), F.concat(state["found"], F.array(span)).alias("found"))
 
-    return F.aggregate(pairs, empty, add, lambda state: state["found"])
+    def shifted(block: Column) -> Column:
+        return F.transform(block["found"], lambda s: F.struct(
+            (s["start"] + block["base"]).alias("start"), s["kind"].alias("kind"), (s["end"] + block["base"]).alias("end"),
+            s["value"].alias("value"), s["context"].alias("context")))
+
+    def place(state: Column, block: Column) -> Column:
+        based = F.struct(state["at"].alias("base"), block["found"].alias("found"))
+        return F.struct((state["at"] + block["at"]).alias("at"), F.concat(state["blocks"], F.array(based)).alias("blocks"))
+
+    none = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<struct<base:int,found:{SPAN}>>").alias("blocks"))
+
+    def located(all_pairs: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(all_pairs), F.lit(1)), F.lit(BLOCK))
+        blocks = F.transform(firsts, lambda first: F.aggregate(F.slice(all_pairs, first, BLOCK), empty, add))
+        return F.aggregate(blocks, none, place, lambda state: F.flatten(F.transform(state["blocks"], shifted)))
+
+    return F.get(F.transform(F.array(pairs), located), F.lit(0))  # as a lambda's argument the matches are found once
 
 
 def exact_spans(text: Column) -> Column:
