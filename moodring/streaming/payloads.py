@@ -30,7 +30,7 @@ def decode_and_land(batch: DataFrame, batch_id: int, entries_dir: str, rejects_d
 
 
 def score_series(entries: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
-    """Per key and date the winning entry: daily responses first, then the earliest request and landing."""
+    """Per key and date the winning entry: those whose request contains the daily limit first, then the earliest request and landing."""
     ranked = entries.withColumn("history", ~F.col("request").contains(DAILY_REQUEST))
     return keep_first(ranked, [*keys, "date"], ["history", "run_date", "landed_at", "payload_id", "pos"],
                       keep=["social_score"])
