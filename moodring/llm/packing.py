@@ -12,7 +12,7 @@ import re
 import zlib
 from base64 import b64decode
 from collections.abc import Callable, Iterator
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pandas as pd
@@ -28,6 +28,8 @@ SALTS = 64  # parts in which documents of one length are ranked
 #: How byte-level BPE vocabularies of this family split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+SPECIAL = "<|endoftext|>"  # a text that holds it gets its single id
+
 #: White space so long that the search for its end would overflow the splitter's stack.
 LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{500000,}")
 
@@ -36,11 +38,12 @@ LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{500000,}")
 def load_tokenizer(path: str) -> Callable[[str], list[int]]:
     """The encoder of a byte-level BPE, from its rank file: a base64 token and its id per line.
 
-    Strings that look like special tokens are ordinary text.
+    The vocabulary's special token is not in that file; its id follows the ranks.
     """
     with open(path, "rb") as lines:
         ranks = {b64decode(token): int(number) for token, number in map(bytes.split, lines)}
-    split, whole = (tiktoken.Encoding(path, pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary for pattern in (SPLIT, "(?s:.+)"))
+    split, whole = (partial(tiktoken.Encoding(path, pat_str=pattern, mergeable_ranks=ranks, special_tokens={SPECIAL: len(ranks)}).encode, allowed_special="all")
+                    for pattern in (SPLIT, "(?s:.+)"))
 
     def encode(text: str) -> list[int]:
         ids, at = [], 0

@@ -50,7 +50,7 @@ def test_packed_ids_equal_the_tokenizer_and_leave_no_gaps(spark):
 
     folder = os.environ["TOKENIZER_DIR"]
     reference = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
-    texts = [None, "", "a  b \n c", "it's über", "word " * 300, "x" * 500] + ["same"] * 40
+    texts = [None, "", "a  b \n c", "it's über", "word " * 300, "x" * 500, "a <|endoftext|> b<|endoftext|>"] + ["same"] * 40
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
     rows = packing.pack(docs, f"{folder}/byte_bpe_50k.tiktoken", capacity=64, with_ids=True).toPandas()
     for doc_id, text in enumerate(texts):
