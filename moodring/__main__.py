@@ -1,7 +1,7 @@
 """Command line: ``python -m moodring JOB ROOT [--out PATH] [--format parquet|csv] [--master URL]``.
 
 Runs one job over the tables under ROOT.  With ``--out`` the result is
-written there (overwriting it); without, the first rows are printed.
+written there, which must be a new folder; without, the first rows are printed.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m moodring", description=__doc__)
     parser.add_argument("job", help="job name, such as sentiment_index or daily_refresh")
     parser.add_argument("root", help="folder holding <table>.parquet inputs")
-    parser.add_argument("--out", help="write the result here instead of printing it")
+    parser.add_argument("--out", help="write the result to this new folder instead of printing it")
     parser.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     parser.add_argument("--store", help="folder that keeps stored batches between runs of a storing job")
     parser.add_argument("--day", help="day to refresh, YYYY-MM-DD")
@@ -36,11 +36,10 @@ def main(argv: list[str] | None = None) -> None:
     options = {name: value for name in ("store", "day") if (value := getattr(args, name))}
     result = find_job(args.job)(spark, args.root, **options)
     if args.out:
-        writer = result.write.mode("overwrite")
         if args.format == "csv":
-            writer.option("header", True).csv(args.out)
+            result.write.option("header", True).csv(args.out)
         else:
-            writer.parquet(args.out)
+            result.write.parquet(args.out)
     else:
         result.show(20, truncate=False)
 

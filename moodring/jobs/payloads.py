@@ -33,10 +33,10 @@ def _store(spark: SparkSession, rows: DataFrame, source: str, values: list[str],
 
 
 def quarantine(payloads: DataFrame, feeds: tuple[str, ...], path: str) -> None:
-    """Store the rejected responses of ``feeds`` with their reason, replacing each run date's list."""
+    """Store the rejected responses of ``feeds`` with their reason in a new folder, one batch per run date."""
     rejects = decoders.payload_rejects(payloads.where(F.col("source").isin(*feeds)))
     (rejects.withColumn("batch", F.date_format("run_date", "yyyy-MM-dd"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
+     .write.partitionBy("batch").parquet(path))
 
 
 def listing_decode(spark: SparkSession, root: str) -> DataFrame:

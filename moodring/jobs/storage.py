@@ -1,7 +1,7 @@
 """Jobs that store snapshots, publish the index and run the entry points end to end.
 
-Each run writes under a fresh folder of the session's shared root
-(``spark.checkpoint.dir``) and returns what it reads back from there.
+Each run writes under ``store``, or without one under a fresh folder of the session's
+shared root (``spark.checkpoint.dir``), and returns what it reads back from there.
 """
 
 from __future__ import annotations
@@ -24,20 +24,20 @@ def _landed(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {source: read_table(spark, root, name) for source, name in SNAPSHOT_TABLES.items()}
 
 
-def snapshot_write(spark: SparkSession, root: str) -> DataFrame:
+def snapshot_write(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Store social snapshot rows with one replaceable batch per landed file and read them back."""
     rows = read_table(spark, root, "social_files").where(F.col("obs_date").isNotNull())
-    store = fresh_dir(spark, "social-snapshots")
+    store = store or fresh_dir(spark, "social-snapshots")
     write_snapshot(rows.withColumn("batch", batch_of("file_name", "social")), store)
     stored = read_snapshot(spark, store, snapshot_schema(["social_score"], KEYS))
     return stored.select("panel", "batch", "line_no", F.col("obs_date").alias("date"),
                          nan_to_null("social_score").alias("social_score"))
 
 
-def history_write(spark: SparkSession, root: str) -> DataFrame:
+def history_write(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Store the on-chain daily batches, then replace the history batch with the backfill file's rows."""
     files = read_table(spark, root, "onchain_files").where(F.col("obs_date").isNotNull())
-    store = fresh_dir(spark, "onchain-snapshots")
+    store = store or fresh_dir(spark, "onchain-snapshots")
     daily = files.where(F.col("file_name") != "onchain_backfill.csv")
     write_snapshot(daily.withColumn("batch", batch_of("file_name", "onchain")), store)
     write_history(files.where(F.col("file_name") == "onchain_backfill.csv"), store)
@@ -57,9 +57,9 @@ def index_write(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/parquet")
 
 
-def index_build(spark: SparkSession, root: str) -> DataFrame:
+def index_build(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Read every stored snapshot and history batch, publish the index and its diagnostics."""
-    return refresh.build_and_publish(spark, _landed(spark, root), fresh_dir(spark, "warehouse"), KEYS)
+    return refresh.build_and_publish(spark, _landed(spark, root), store or fresh_dir(spark, "warehouse"), KEYS)
 
 
 def daily_refresh(spark: SparkSession, root: str, day: str = LAST_DAY, store: str | None = None) -> DataFrame:

@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +32,7 @@ from moodring.sources.sinks import (
 )
 from moodring.operators.precedence import keep_first
 from moodring.sources.tables import SNAPSHOT_VALUES, batch_of, snapshot_rows
+from moodring.sources.versions import VERSION, new_version
 
 SOURCES = ("market", "onchain", "interest", "social")
 
@@ -48,13 +48,7 @@ def interest_keys(source: str, keys: Sequence[str]) -> list[str]:
 
 def read_store(spark: SparkSession, warehouse: str, source: str, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
     """A source's rows in the warehouse; none if nothing was written yet."""
-    schema = snapshot_schema(SNAPSHOT_VALUES[source], interest_keys(source, keys))
-    try:
-        return read_snapshot(spark, snapshot_dir(warehouse, source), schema)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
+    return read_snapshot(spark, snapshot_dir(warehouse, source), snapshot_schema(SNAPSHOT_VALUES[source], interest_keys(source, keys)))
 
 
 def replace_batches(spark: SparkSession, rows: DataFrame, warehouse: str, source: str,
@@ -85,19 +79,21 @@ def stored_snapshots(spark: SparkSession, landed: Mapping[str, DataFrame], wareh
     return out
 
 
-def publish(outputs: Mapping[str, DataFrame], warehouse: str, keys: Sequence[str] = DEFAULT_KEYS) -> None:
-    """Overwrite the published index (ordered by key and date) and its diagnostics tables."""
-    write_index(outputs["index"], f"{warehouse}/published/index", keys=keys)
+def publish(outputs: Mapping[str, DataFrame], warehouse: str, keys: Sequence[str] = DEFAULT_KEYS) -> str:
+    """Publish the index (ordered by key and date) and its diagnostics as a new version; returns the index's folder."""
+    folder = lambda name: f"{warehouse}/published/{name}/{VERSION}={version}"
+    version = new_version()
     for name in ("selection", "loadings", "explained_variance"):
-        outputs[name].write.mode("overwrite").parquet(f"{warehouse}/published/{name}")
+        outputs[name].write.parquet(folder(name))
+    write_index(outputs["index"], folder("index"), keys=keys)
+    return folder("index")
 
 
 def build_and_publish(spark: SparkSession, sources: Mapping[str, DataFrame], warehouse: str,
                       keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
     """Compute the index from the given snapshot rows, publish it and read the published index back."""
     outputs = index_outputs(sources["market"], sources["onchain"], sources["interest"], sources["social"], keys)
-    publish(outputs, warehouse, keys)
-    return spark.read.parquet(f"{warehouse}/published/index")
+    return spark.read.parquet(publish(outputs, warehouse, keys))
 
 
 def daily_batches(listings: DataFrame, payloads: DataFrame, chunks: DataFrame, day: str,
@@ -145,7 +141,7 @@ def daily_refresh(spark: SparkSession, landed: Mapping[str, DataFrame], listings
     replaces the same rows.
     """
     todays = payloads.where(F.to_date("landed_at") == F.to_date(F.lit(day)))
-    (payload_rejects(todays).write.mode("overwrite").parquet(f"{warehouse}/rejects/landed={day}"))
+    payload_rejects(todays).write.parquet(f"{warehouse}/rejects/landed={day}/{VERSION}={new_version()}")
     stored = []
     for source, rows in daily_batches(listings, payloads, chunks, day, keys).items():
         rows = materialized(rows)

@@ -3,10 +3,10 @@
 A snapshot table is one folder per source, partitioned by ``batch`` (the run
 date text, or ``backfill`` for history).  A batch holds every panel's rows of
 that day, as a daily job writes them, so a year of batches is a few hundred
-folders however many panels there are.  Writes use dynamic partition
-overwrite: writing a batch again replaces exactly that batch and leaves every
-other batch untouched, and an empty write changes nothing.  Readers apply
-precedence on read, so batches can arrive in any order.
+folders however many panels there are.  Writing a batch again adds a version
+that readers take instead of the earlier one; other batches are untouched, and
+an empty write changes nothing.  Readers apply precedence on read, so batches
+can arrive in any order.
 """
 
 from __future__ import annotations
@@ -15,8 +15,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from moodring import DEFAULT_KEYS
+from moodring.sources.versions import read_newest, write_version
 
 HISTORY_BATCH = "backfill"
 
@@ -27,13 +29,7 @@ def write_snapshot(df: DataFrame, table_dir: str, batch_col: str = "batch") -> N
     Rows are rebalanced by batch: small batches get one file each, and a large one is split
     over as many tasks as its size asks for.
     """
-    (
-        df.hint("rebalance", batch_col)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(batch_col)
-        .parquet(table_dir)
-    )
+    write_version(df.hint("rebalance", batch_col), table_dir, [batch_col])
 
 
 def write_history(df: DataFrame, table_dir: str) -> None:
@@ -42,18 +38,17 @@ def write_history(df: DataFrame, table_dir: str) -> None:
 
 
 def read_snapshot(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
-    """Read a stored snapshot table with a declared schema (partition columns stay strings)."""
-    return spark.read.schema(schema).option("basePath", table_dir).parquet(table_dir)
+    """The newest version of every batch, with a declared schema; no rows if nothing was stored yet."""
+    return read_newest(spark, table_dir, StructType.fromDDL(schema), ["batch"])
 
 
 def write_index(df: DataFrame, path: str, fmt: str = "parquet", keys: Sequence[str] = DEFAULT_KEYS) -> None:
-    """Overwrite the published index, ordered by key and date; CSV gets a header."""
+    """Write the index to a new folder, ordered by key and date; CSV gets a header."""
     ordered = df.orderBy(*keys, "date")
-    writer = ordered.write.mode("overwrite")
     if fmt == "csv":
-        writer.option("header", True).csv(path)
+        ordered.write.option("header", True).csv(path)
     else:
-        writer.parquet(path)
+        ordered.write.parquet(path)
 
 
 def snapshot_schema(values: Sequence[str], keys: Sequence[str] = DEFAULT_KEYS) -> str:

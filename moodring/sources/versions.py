@@ -1,0 +1,49 @@
+"""Replaceable partitions that are never overwritten: a write adds a version, readers take the newest.
+
+Earlier versions stay on disk, so a failed or mistaken write loses nothing.
+"""
+
+from __future__ import annotations
+
+import time
+import uuid
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+VERSION = "version"
+
+
+def new_version() -> str:
+    """A label that sorts after those made earlier."""
+    return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def write_version(df: DataFrame, path: str, parts: Sequence[str]) -> None:
+    """Add ``df`` as the newest version of each partition it holds; an empty write changes nothing."""
+    df.withColumn(VERSION, F.lit(new_version())).write.mode("append").partitionBy(*parts, VERSION).parquet(path)
+
+
+def read_newest(spark: SparkSession, path: str, schema: StructType, parts: Sequence[str], where: Column | None = None) -> DataFrame:
+    """The newest version of every partition, as ``schema``; no rows if nothing was written yet.
+
+    ``parts`` are the columns whose versions replace each other.  ``where`` limits what is
+    read, and should only use partition columns.
+    """
+    added = [StructField(name, StringType()) for name in (*parts, VERSION) if name not in schema.fieldNames()]
+    try:
+        rows = spark.read.schema(StructType([*schema.fields, *added])).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+    if where is not None:
+        rows = rows.where(where)
+    newest = rows.groupBy(*(F.col(p).alias(f"_{p}") for p in parts)).agg(F.max(VERSION).alias("_newest"))
+    same = F.col(VERSION) == F.col("_newest")
+    for p in parts:
+        same &= F.col(p).eqNullSafe(F.col(f"_{p}"))
+    return rows.join(newest, same, "left_semi").select(*schema.fieldNames())

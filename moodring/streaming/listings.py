@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from moodring import DEFAULT_KEYS
 from moodring.plans.snapshots import listing_totals
+from moodring.sources.versions import read_newest, write_version
 from moodring.streaming.ingest import land, read_landed, run_available, stream_label, stream_table
 
 RESULT_COLUMNS = ["run_date", "price_index", "total_market_cap", "total_volume"]
@@ -20,8 +21,8 @@ def refresh_touched_days(spark: SparkSession, batch: DataFrame, batch_id: int, l
                          stream: str = "") -> None:
     """Land one micro-batch, then recompute and replace the days it touched.
 
-    Only the touched run dates are re-read and only their result partitions
-    are overwritten, so a late fetch updates its day while every other day
+    Only the touched run dates are re-read and only their results get a new
+    version, so a late fetch updates its day while every other day
     stays as it was.  The touched dates (at most one per calendar day) are
     brought to the driver so the read prunes the landed table's run-date
     partitions; each micro-batch then costs its own days, not the stream's
@@ -33,13 +34,9 @@ def refresh_touched_days(spark: SparkSession, batch: DataFrame, batch_id: int, l
         touched = [r.run_date for r in batch.select("run_date").distinct().collect()]
         if not touched:
             return
-        rows = read_landed(spark, landed_dir, schema).where(F.col("run_date").isin(touched))
+        rows = read_landed(spark, landed_dir, schema, F.col("run_date").isin(touched))
         totals = listing_totals(rows, keys=keys).select(*keys, *RESULT_COLUMNS)
-        writers = spark.sparkContext.defaultParallelism
-        (
-            totals.repartition(writers, "run_date").write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(result_dir)
-        )
+        write_version(totals.hint("rebalance", "run_date"), result_dir, ["run_date"])
     finally:
         batch.unpersist()
 
@@ -55,4 +52,5 @@ def listing_stream_snapshot(spark: SparkSession, landing: str, schema: StructTyp
         lambda df, batch_id: refresh_touched_days(spark, df, batch_id, landed_dir, result_dir, schema, keys, label),
         checkpoint,
     )
-    return spark.read.parquet(result_dir).select(*keys, *RESULT_COLUMNS)
+    result = listing_totals(spark.createDataFrame([], schema), keys=keys).select(*keys, *RESULT_COLUMNS)
+    return read_newest(spark, result_dir, result.schema, ["run_date"])

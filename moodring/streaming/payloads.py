@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from moodring import DEFAULT_KEYS
 from moodring.operators.precedence import keep_first
 from moodring.sources.payloads import decode_score_feed, reject_reason
-from moodring.streaming.ingest import land, run_available, stream_label, stream_table
+from moodring.streaming.ingest import land, read_landed, run_available, stream_label, stream_table
 
 DAILY_REQUEST = "limit=7"
 ENTRY_COLUMNS = ["payload_id", "panel", "run_date", "request", "landed_at", "pos", "date", "social_score"]
@@ -47,4 +47,5 @@ def payload_stream_decode(spark: SparkSession, landing: str, schema: StructType,
         lambda df, batch_id: decode_and_land(df, batch_id, entries_dir, rejects_dir, label),
         checkpoint,
     )
-    return score_series(spark.read.parquet(entries_dir), keys).select(*keys, "date", "social_score")
+    entries = decode_score_feed(spark.createDataFrame([], schema)).select(*ENTRY_COLUMNS)
+    return score_series(read_landed(spark, entries_dir, entries.schema), keys).select(*keys, "date", "social_score")
