@@ -31,6 +31,10 @@ CANDIDATE = (r"(?<![A-Za-z0-9@._%+-])(?=(?:[A-Za-z@._%+-]*+[0-9]){5}|[A-Za-z0-9.
 
 BLOCK = 256  # matches whose places are summed up together
 
+#: The start of a text read backwards: two words, each after at most one space that is kept.
+_LAST_WORDS = (r"^([\x20\x09-\x0D]?)[\x20\x09-\x0D]*+([^\x20\x09-\x0D]{0,60}+)[^\x20\x09-\x0D]*+"
+               r"([\x20\x09-\x0D]?)[\x20\x09-\x0D]*+([^\x20\x09-\x0D]{0,60}+)(?s:.*+)$")
+
 SPAN = "array<struct<start:int,kind:int,end:int,value:string,context:string>>"
 
 
@@ -45,44 +49,44 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def _context(before: Column) -> Column:
-    """The last two words of ``before``, lower-cased, with digits alike; empty if there are fewer."""
-    words = F.regexp_extract(F.right(before, F.lit(60)), r"([^\x20\x09-\x0D]++[\x20\x09-\x0D]++[^\x20\x09-\x0D]++)[\x20\x09-\x0D]*+$", 1)
-    return F.regexp_replace(F.lower(words), "[0-9]", "0")
+def _read_on(back: Column, piece: Column) -> Column:
+    """The last two words read, backwards, after ``piece`` follows; of long words the last 60 characters."""
+    return F.regexp_replace(F.concat(F.reverse(piece), back), _LAST_WORDS, "$1$2$3$4")
+
+
+def _context(back: Column) -> Column:
+    """The two words of ``back`` forwards, lower-cased, with digits alike; empty if there are fewer."""
+    words = F.regexp_replace(F.regexp_extract(back, r"([^\x20\x09-\x0D]++[\x20\x09-\x0D][^\x20\x09-\x0D]++)", 1), r"[\x09-\x0D]", " ")
+    return F.regexp_replace(F.lower(F.reverse(words)), "[0-9]", "0")
 
 
 def _matches(text: Column, pattern: str, kind: int) -> Column:
     """All matches with their places in code points: text pieces between them give the offsets.
 
-    Places are summed up within blocks of matches and then over the blocks, since appending
-    to one long array match by match would copy it each time.
+    The words read last are carried along, so a context may reach over earlier matches.
+    Matches are gathered in blocks, since appending to one long array match by match would
+    copy it each time.
     """
     pairs = F.arrays_zip(F.split(text, pattern, -1).alias("before"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
     pairs = F.filter(pairs, lambda p: p["value"].isNotNull())
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("found"))
 
     def add(state: Column, p: Column) -> Column:
         start = state["at"] + F.length(p["before"])
         end = start + F.length(p["value"])
         span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"),
-                        p["value"].alias("value"), _context(p["before"]).alias("context"))
-        return F.struct(end.alias("at"), F.concat(state["found"], F.array(span)).alias("found"))
-
-    def shifted(block: Column) -> Column:
-        return F.transform(block["found"], lambda s: F.struct(
-            (s["start"] + block["base"]).alias("start"), s["kind"].alias("kind"), (s["end"] + block["base"]).alias("end"),
-            s["value"].alias("value"), s["context"].alias("context")))
-
-    def place(state: Column, block: Column) -> Column:
-        based = F.struct(state["at"].alias("base"), block["found"].alias("found"))
-        return F.struct((state["at"] + block["at"]).alias("at"), F.concat(state["blocks"], F.array(based)).alias("blocks"))
-
-    none = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<struct<base:int,found:{SPAN}>>").alias("blocks"))
+                        p["value"].alias("value"), _context(_read_on(state["back"], p["before"])).alias("context"))
+        return F.struct(end.alias("at"), _read_on(state["back"], F.concat(p["before"], p["value"])).alias("back"),
+                        F.concat(state["found"], F.array(span)).alias("found"))
 
     def located(all_pairs: Column) -> Column:
+        def add_block(state: Column, first: Column) -> Column:
+            fresh = F.struct(state["at"].alias("at"), state["back"].alias("back"), F.array().cast(SPAN).alias("found"))
+            return F.aggregate(F.slice(all_pairs, first, BLOCK), fresh, add, lambda block: F.struct(
+                block["at"].alias("at"), block["back"].alias("back"), F.concat(state["blocks"], F.array(block["found"])).alias("blocks")))
+
+        none = F.struct(F.lit(0).alias("at"), F.lit("").alias("back"), F.array().cast(f"array<{SPAN}>").alias("blocks"))
         firsts = F.sequence(F.lit(1), F.greatest(F.size(all_pairs), F.lit(1)), F.lit(BLOCK))
-        blocks = F.transform(firsts, lambda first: F.aggregate(F.slice(all_pairs, first, BLOCK), empty, add))
-        return F.aggregate(blocks, none, place, lambda state: F.flatten(F.transform(state["blocks"], shifted)))
+        return F.aggregate(firsts, none, add_block, lambda state: F.flatten(state["blocks"]))
 
     return F.get(F.transform(F.array(pairs), located), F.lit(0))  # as a lambda's argument the matches are found once
 

@@ -74,6 +74,19 @@ def test_context_reveals_numbers_that_miss_the_exact_form(spark):
     assert found[13].clean == texts[13]
 
 
+def redact(spark, texts):
+    rows = personal_data.find_personal_data(table(spark, texts)).withColumn("clean", personal_data.redacted(F.col("text"), F.col("spans"))).collect()
+    return [r.clean for r in sorted(rows, key=lambda r: r.doc_id)]
+
+
+def test_contexts_reach_over_earlier_matches(spark):
+    """Made-up contact lists."""
+    seeds = [f"Phone: 5550{i + 100} Fax: +1 (555) {i + 100}-4567 end" for i in range(12)]
+    assert redact(spark, [*seeds, "Phone: 5550100 Fax: 5550101"])[-1] == "Phone: 5550100 Fax: [phone]"
+    many = "x 5550100 " * 300  # more matches than are gathered together
+    assert redact(spark, [*seeds, many + "Phone: 5550100 Fax: 5550101"])[-1] == many + "Phone: 5550100 Fax: [phone]"
+
+
 def test_archives_round_trip(spark):
     pages = [(3, "http://a/ b%", "<p>é</p>"), (1, None, "<p>é</p>"), (2, "u", None), (4, "u", ""), (None, "u", "<p>é</p>"), (5, "http://long", "0123456789é" * 20000), (6, "x", "WARC/1.1\r\n\r\n\r\n")]
     pages_table = spark.createDataFrame(pages, "page_id long, url string, html string")
