@@ -25,9 +25,18 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 
-#: Identifier-like strings: at least five digits or an at sign.
-CANDIDATE = (r"(?<![A-Za-z0-9@._%+-])(?=(?:[A-Za-z@._%+-]*+[0-9]){5}|[A-Za-z0-9._%+-]*+@)"
-             r"[A-Za-z0-9+](?:[@._%+-]*+[A-Za-z0-9])*+")
+_CARD, _IP = r"[0-9](?:[\x20-]?[0-9]){11,}+", r"[0-9]++(?:\.[0-9]++){3}"
+_START = r"(?<![A-Za-z0-9@._%+-])"
+#: A string of digits, dots and hyphens alone that is no IP address.
+_NUMBER = rf"(?!{_IP})[0-9]++(?:[.-]++[0-9]++)*+(?![@._%+-]*+[A-Za-z0-9]|@)"
+#: Brackets around a few digits of a longer number.  A card number beside them stays apart.
+_OPEN = rf"\((?=\+?[0-9]{{1,5}}\)[\x20.-]?(?!{_CARD}){_NUMBER})"
+_CLOSE = rf"(?<=\([+0-9]{{1,6}})\)[\x20.-]?(?!{_CARD})(?={_NUMBER})"
+
+#: Identifier-like strings: at least five digits, also in groups, or an at sign.
+CANDIDATE = (rf"{_START}{_CARD}(?=\x20?\()"
+             rf"|(?:{_OPEN}\+?|{_START}\+?(?={_NUMBER}))[0-9](?:(?:[.-]*+|\x20(?={_NUMBER})|\x20?{_OPEN}|{_CLOSE})[0-9]){{4,}}+"
+             rf"|{_START}(?=(?:[A-Za-z@._%+-]*+[0-9]){{5}}|[A-Za-z0-9._%+-]*+@)[A-Za-z0-9+](?:[@._%+-]*+[A-Za-z0-9])*+")
 
 BLOCK = 256  # matches whose places are summed up together
 

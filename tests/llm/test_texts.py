@@ -87,6 +87,15 @@ def test_contexts_reach_over_earlier_matches(spark):
     assert redact(spark, [*seeds, many + "Phone: 5550100 Fax: 5550101"])[-1] == many + "Phone: 5550100 Fax: [phone]"
 
 
+def test_numbers_in_groups_are_found_whole(spark):
+    """Made-up numbers in the forms that people write."""
+    seeds = [f"please phone me +1 (555) {i + 100}-4567 soon" for i in range(60)]
+    numbers = ["0151 234 567", "4111 1111 1111 1112", "(555) 010-0199", "(555)010.0199", "0(151) 234-567", "555-0100", "5550100"]
+    assert redact(spark, seeds + [f"so phone me {n} soon" for n in numbers])[60:] == ["so phone me [phone] soon"] * len(numbers)
+    beside = ["phone me 0151 234 567 10.0.0.1", "phone me 0151 234 567 (4111 1111 1111 1111)", "phone me 0151 234 567 1a@b.cc", "phone me 12 345abc"]
+    assert redact(spark, seeds + beside)[60:] == ["phone me [phone] [ip]", "phone me [phone] ([card])", "phone me [phone] [email]", "phone me 12 345abc"]
+
+
 def test_archives_round_trip(spark):
     pages = [(3, "http://a/ b%", "<p>é</p>"), (1, None, "<p>é</p>"), (2, "u", None), (4, "u", ""), (None, "u", "<p>é</p>"), (5, "http://long", "0123456789é" * 20000), (6, "x", "WARC/1.1\r\n\r\n\r\n")]
     pages_table = spark.createDataFrame(pages, "page_id long, url string, html string")
