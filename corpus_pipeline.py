@@ -34,8 +34,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place all documents in training sequences."""
-    return packing.pack(docs, tokenizer_path())
+    """Place all documents, as token ids, in training sequences."""
+    return packing.pack(docs, tokenizer_path(), with_ids=True)
 
 
 STAGES = [

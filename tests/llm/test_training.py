@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 import random
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from moodring.llm import language_model, mixing, packing, quality_model
 
 
@@ -95,3 +97,10 @@ def test_languages_on_held_out_documents_and_switched_text(spark, data_dir):
     labels = [field.names[i] for i in words.argmax(1)]
     assert labels[:25].count("en") > 20 and labels[35:].count("fr") > 20
     assert language_model.fit_languages(docs.limit(0), F.lit(True)) is None
+
+
+def test_pipeline_returns_the_token_ids(spark):
+    docs = spark.createDataFrame([(1, "a b c"), (2, "word " * 5000), (3, None)], "doc_id long, text string")
+    rows = corpus_pipeline.STAGES[-1][1](spark, docs, "").collect()
+    assert {r.doc_id for r in rows} == {1, 2, 3}
+    assert all(len(r.ids) == 4 * r.length and zlib.crc32(r.ids) == r.ids_crc32 for r in rows)
