@@ -13,6 +13,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -24,7 +25,8 @@ from moodring.llm.storage import stored
 SAMPLE = 4_000  # documents learned from, about, dealt evenly over the languages
 FRAGMENTS, FRAGMENT = 6, 12  # pieces taken of each, and their words
 CHAIN = 64  # words of one chain; longer texts are several
-HASHED, SLOTS = 1 << 15, 16  # feature weights, and features of one word
+HASHED = 1 << 15  # feature weights
+GATHERED = 1 << 18  # characters, about, whose weights are summed up at once
 
 _EDGES = re.compile(r"^[\W\d_]+|[\W\d_]+$")
 
@@ -42,7 +44,7 @@ class Hashes(dict):
     LIMIT = 500_000
 
     def __missing__(self, name: str) -> int:
-        row = zlib.crc32(name.encode("utf-8", "replace")) % (HASHED - 1) + 1
+        row = zlib.crc32(name.encode("utf-8", "replace")) % HASHED
         if len(self) < self.LIMIT:
             self[name] = row
         return row
@@ -52,12 +54,16 @@ _hashes = Hashes()
 
 
 def features(word: str, lexicon: dict[str, int]) -> list[int]:
-    """Hashed lexicon language, affixes and n-grams of a word; 0 fills the rest."""
-    marked = f"^{word[:24]}$"
-    names = [f"l{lexicon.get(word)}", f"p{word[:2]}", f"p{word[:3]}", f"s{word[-2:]}", f"s{word[-3:]}"]
-    names += map("".join, zip(marked, marked[1:], marked[2:]))
-    found = [*map(_hashes.__getitem__, names[:SLOTS])]
-    return found + [0] * (SLOTS - len(found))
+    """Hashed lexicon language, affixes and all 2- and 3-grams of a word, however long it is."""
+    marked = f"^{word}$"
+    names = (f"l{lexicon.get(word)}", f"p{word[:2]}", f"p{word[:3]}", f"s{word[-2:]}", f"s{word[-3:]}")
+    return [*map(_hashes.__getitem__, chain(names, map("".join, zip(marked, marked[1:])), map("".join, zip(marked, marked[1:], marked[2:]))))]
+
+
+def joined(rows: list[list[int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The features of several words in one array, where each word's start, and how many it has."""
+    sizes = np.fromiter(map(len, rows), np.int64, len(rows))
+    return np.fromiter(chain.from_iterable(rows), np.int32, sizes.sum()), sizes.cumsum() - sizes, sizes
 
 
 def forward_backward(evidence: np.ndarray, moves: np.ndarray, with_pairs: bool = False) -> tuple[np.ndarray, np.ndarray | None]:
@@ -93,7 +99,16 @@ class LanguageField:
     moves: np.ndarray
 
     def evidence(self, words: list[str]) -> np.ndarray:
-        return self.weights[np.array([features(w, self.lexicon) for w in words], np.int32).reshape(-1, SLOTS)].sum(1)
+        """Summed feature weights of each word."""
+        found, rows, held = [], [], 0
+        for i, word in enumerate(words, 1):
+            rows.append(features(word, self.lexicon))
+            held += len(word)
+            if held > GATHERED or i == len(words):
+                used, starts, _ = joined(rows)
+                found.append(np.add.reduceat(self.weights[used], starts))
+                rows, held = [], 0
+        return np.concatenate(found)
 
 
 def fit_field(fragments: list[tuple[str, list[str]]], epochs: int = 4) -> LanguageField:
@@ -115,16 +130,16 @@ def fit_field(fragments: list[tuple[str, list[str]]], epochs: int = 4) -> Langua
     spent, spent_moves = np.full_like(field.weights, 1e-2), np.full_like(field.moves, 1.0)
     for _ in range(epochs):
         order = rng.permutation(len(fragments))
-        words = np.array([known[w] for i in order for w in fragments[i][1]], np.int32)
+        words = [known[w] for i in order for w in fragments[i][1]]
         truth = np.array([names.index(fragments[i][0]) for i in order for _ in fragments[i][1]])
         chains = len(words) // CHAIN
-        words, truth = words[: chains * CHAIN].reshape(chains, CHAIN, SLOTS), truth[: chains * CHAIN].reshape(chains, CHAIN)
+        truth = truth[: chains * CHAIN].reshape(chains, CHAIN)
         for at in range(0, chains, 16):
-            used, right = words[at:at + 16], np.eye(size, dtype=np.float32)[truth[at:at + 16]]
-            got, pairs = forward_backward(field.weights[used].sum(2), field.moves, with_pairs=True)
+            right = np.eye(size, dtype=np.float32)[truth[at:at + 16]]
+            used, starts, sizes = joined(words[at * CHAIN:(at + len(right)) * CHAIN])
+            got, pairs = forward_backward(np.add.reduceat(field.weights[used], starts).reshape(right.shape), field.moves, with_pairs=True)
             slope = np.zeros_like(field.weights)
-            np.add.at(slope, used.reshape(-1, SLOTS), (right - got).reshape(-1, 1, size))
-            slope[0] = 0
+            np.add.at(slope, used, np.repeat((right - got).reshape(-1, size), sizes, axis=0))
             spent += slope**2
             field.weights += 0.2 * slope / np.sqrt(spent)
             slope_moves = np.einsum("cti,ctj->ij", right[:, :-1], right[:, 1:]) - pairs.sum((0, 1))

@@ -99,6 +99,15 @@ def test_languages_on_held_out_documents_and_switched_text(spark, data_dir):
     assert language_model.fit_languages(docs.limit(0), F.lit(True)) is None
 
 
+def test_long_words_are_judged_by_all_their_letters():
+    rng = random.Random(7)
+    word = lambda letters: "".join(rng.choices(letters, k=rng.randint(2, 9)))
+    field = language_model.fit_field([(lang, [word(letters) for _ in range(12)]) for lang, letters in [("first", "abcdefgh"), ("second", "stuvwxyz")] * 300])
+    mostly_second = "abcdefghabcdefgh" + "".join(word("stuvwxyz") for _ in range(100)) + "abc"
+    assert language_model.Labeller(field).languages([mostly_second, "abcdefgh" * 50_000])[0][0] == "second"
+    assert len(language_model.features("abcd", {})) == 5 + 5 + 4
+
+
 def test_pipeline_returns_the_token_ids(spark):
     docs = spark.createDataFrame([(1, "a b c"), (2, "word " * 5000), (3, None)], "doc_id long, text string")
     rows = corpus_pipeline.STAGES[-1][1](spark, docs, "").collect()
