@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodring.llm import chat, embedding_dedup, language_model, mixing, packing, personal_data, quality_model, quality_rules, simhash, warc
+from moodring.llm import chat, collocations, embedding_dedup, language_model, line_dedup, manifest, mixing, packing, personal_data, quality_model, quality_rules, simhash, warc
 from moodring.llm.storage import read_corpus, stored
 
 TOKENIZER = "byte_bpe_50k.tiktoken"
@@ -81,3 +81,20 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     held_out = quality_model.held_out("doc_id", 3, 1)
     field = language_model.fit_languages(docs, ~held_out)
     return language_model.identify_languages(docs.select("doc_id", "text"), field).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def manifest_proofs(documents: DataFrame) -> DataFrame:
+    """Digests and proof of every document in a Merkle manifest, checked against the ``received`` texts."""
+    found = manifest.audit(documents, "received")
+    return found.select("doc_id", "leaf", "subroot", "root", F.sha2("proof", 256).alias("proof_sha256"), "folded_root", "verified")
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words keep closest together."""
+    return collocations.collocations(read_corpus(spark, root, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Documents without lines that many others hold: numbers of lines and a digest of what is left."""
+    kept = line_dedup.drop_repeated_lines(read_corpus(spark, root, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
