@@ -12,18 +12,20 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodring.llm.storage import stored
 
 LONGEST = 5
 FILTER_BITS = 26  # of the map that tells which phrases may be frequent: 8 MB at any corpus size
-TOKENS = 1 << 20  # words, about, that are counted at once
+TOKENS = 1 << 18  # words, about, that are counted at once
+TEXTS, COUNTED = 500, 16  # rows that a worker is sent at once: texts, and then rows of so many words each
 
 #: Ends of pieces all become full stops, tabs become spaces.
 _PLAIN = bytes.maketrans(b".,;:!?\n\x0b\x0c\r\t", b"." * 10 + b" ")
@@ -36,7 +38,7 @@ def _hash(word: bytes) -> int:
 
 
 class Hashes(dict):
-    LIMIT = 1_000_000
+    LIMIT = 100_000
 
     def __missing__(self, word: bytes) -> int:
         value = _hash(word)
@@ -83,6 +85,20 @@ def _slots(hashes: np.ndarray) -> np.ndarray:
     return (hashes * _MIX >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
 
 
+@contextmanager
+def _small_batches(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Read a few large rows at a time and send workers no more, whatever the session's settings."""
+    names = ("spark.sql.execution.arrow.maxRecordsPerBatch", "spark.sql.parquet.columnarReaderBatchSize")
+    before = {name: spark.conf.get(name) for name in names}
+    try:
+        for name in names:
+            spark.conf.set(name, str(rows))
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def frequency_map(phrases: DataFrame) -> np.ndarray:
     """A bit for every hash that occurs in ``phrase``; other hashes may share it, none is missed."""
 
@@ -129,7 +145,8 @@ def collocations(docs: DataFrame, text: str = "text", min_count: int = 100, subs
     Returns ``lang``, ``rank``, ``phrase``, ``a``, ``l``, ``r``, ``n`` and ``score``.
     """
     rows = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce(text, F.lit("")).alias("text"))
-    tokens = stored(rows.mapInPandas(_tokens, "lang string, ids binary, words array<string>, hashes array<long>, counts array<long>"), "phrase-tokens")
+    with _small_batches(docs.sparkSession, TEXTS):
+        tokens = stored(rows.mapInPandas(_tokens, "lang string, ids binary, words array<string>, hashes array<long>, counts array<long>"), "phrase-tokens")
     words = tokens.select("lang", F.inline(F.arrays_zip("words", "hashes", "counts"))).groupBy("lang", F.col("words").alias("word")).agg(
         F.first("hashes").alias("phrase"), F.sum("counts").alias("a"))
     words = stored(words, "phrase-words")
@@ -144,9 +161,10 @@ def collocations(docs: DataFrame, text: str = "text", min_count: int = 100, subs
         )
         prefix = shorter.select("lang", F.col("phrase").alias("prefix"), F.col("words").alias("first_words"), "heads")
         suffix = shorter.select("lang", F.col("phrase").alias("suffix"), F.col("words").alias("last_words"), "tails")
-        levels.append(stored(merged.join(prefix, ["lang", "prefix"]).join(suffix, ["lang", "suffix"]).select(
-            "lang", "prefix", "suffix", "phrase", F.concat("first_words", F.slice("last_words", -1, 1)).alias("words"), "a",
-            F.concat("heads", counts).alias("heads"), F.concat("tails", counts).alias("tails")), f"phrases-{length}"))
+        with _small_batches(docs.sparkSession, COUNTED):
+            levels.append(stored(merged.join(prefix, ["lang", "prefix"]).join(suffix, ["lang", "suffix"]).select(
+                "lang", "prefix", "suffix", "phrase", F.concat("first_words", F.slice("last_words", -1, 1)).alias("words"), "a",
+                F.concat("heads", counts).alias("heads"), F.concat("tails", counts).alias("tails")), f"phrases-{length}"))
 
     kept = None
     for level, longer in zip(levels[1:], [*levels[2:], None], strict=True):
