@@ -8,30 +8,22 @@ from moodring.functions.columns import (
     descending_key,
     epoch_millis_to_date,
     epoch_seconds_to_date,
-    format_iso_date,
     is_integer_text,
-    is_json,
     is_number_text,
-    json_is_array,
-    json_is_object,
+    let,
     millis_to_timestamp,
     nan_to_null,
     parse_slash_date,
-    safe_ratio,
 )
 
 __all__ = [
     "descending_key",
     "epoch_millis_to_date",
     "epoch_seconds_to_date",
-    "format_iso_date",
     "is_integer_text",
-    "is_json",
     "is_number_text",
-    "json_is_array",
-    "json_is_object",
+    "let",
     "millis_to_timestamp",
     "nan_to_null",
     "parse_slash_date",
-    "safe_ratio",
 ]

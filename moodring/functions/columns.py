@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, NumericType, TimestampNTZType, TimestampType
@@ -51,11 +53,6 @@ def parse_slash_date(c: Column | str) -> Column:
     return F.try_to_date(_col(c), "yyyy/MM/dd")
 
 
-def format_iso_date(c: Column | str) -> Column:
-    """Render a date as ``YYYY-MM-DD``."""
-    return F.date_format(_col(c), "yyyy-MM-dd")
-
-
 def is_number_text(c: Column | str) -> Column:
     """True when text reads as a decimal number (optionally signed, with exponent)."""
     return F.coalesce(_col(c).rlike(NUMBER_TEXT), F.lit(False))
@@ -66,31 +63,9 @@ def is_integer_text(c: Column | str) -> Column:
     return F.coalesce(_col(c).rlike(INTEGER_TEXT), F.lit(False))
 
 
-def is_json(c: Column | str) -> Column:
-    """True when text is exactly one JSON value, of any size.
-
-    Parsers stop after the first value.  Inside an array and inside an object, trailing text
-    breaks at least one of the two.
-    """
-    c = _col(c)
-    alone = F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1
-    inside = F.size(F.json_object_keys(F.concat(F.lit('{"a":'), c, F.lit("}")))) == 1
-    return F.coalesce(alone & inside, F.lit(False))
-
-
-def json_is_object(c: Column | str) -> Column:
-    """True when text is one JSON object and nothing else."""
-    return is_json(c) & F.json_object_keys(_col(c)).isNotNull()
-
-
-def json_is_array(c: Column | str) -> Column:
-    """True when text is one JSON array and nothing else."""
-    return is_json(c) & F.json_array_length(_col(c)).isNotNull()
-
-
-def safe_ratio(num: Column, den: Column) -> Column:
-    """num / den, null when den is 0 or null (ANSI mode would raise)."""
-    return F.try_divide(num, den)
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it occurs."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def descending_key(c: Column | str, data_type: DataType) -> Column:

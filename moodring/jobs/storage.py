@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodring.functions import nan_to_null
+from moodring.operators.sets import union_batches
 from moodring.plans import refresh
 from moodring.plans.index import sentiment_index
 from moodring.session import fresh_dir
+from moodring.sources.replace import replace_tables
 from moodring.sources.sinks import read_snapshot, snapshot_schema, write_history, write_index, write_snapshot
-from moodring.sources.tables import SNAPSHOT_TABLES, batch_of, read_table
+from moodring.sources.tables import SNAPSHOT_TABLES, batch_of, landed_lines, read_table, scan_snapshot_csv
 
 KEYS = ["panel"]
 LAST_DAY = "2025-12-31"
@@ -24,6 +26,18 @@ def _landed(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {source: read_table(spark, root, name) for source, name in SNAPSHOT_TABLES.items()}
 
 
+def csv_snapshot_scan(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """All dated rows of the CSV snapshot and history files in folder ``root``, each with its place in its file.
+
+    Rows without a readable date are written to ``rejects`` in the store.
+    """
+    store = store or fresh_dir(spark, "csv-scan")
+    lines = landed_lines(spark, root, f"{store}/lines")
+    rows = union_batches(*(scan_snapshot_csv(lines, source, KEYS) for source in SNAPSHOT_TABLES))
+    replace_tables({f"{store}/rejects": rows.where(F.col("date").isNull())})
+    return rows.where(F.col("date").isNotNull())
+
+
 def snapshot_write(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Store social snapshot rows with one replaceable batch per landed file and read them back."""
     rows = read_table(spark, root, "social_files").where(F.col("obs_date").isNotNull())

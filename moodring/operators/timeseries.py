@@ -60,6 +60,7 @@ def scale_to_max(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = DEFAU
 
 
 def drop_missing(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Drop rows in which any of the columns is null or NaN."""
     return df.na.drop(subset=list(cols))
 
 

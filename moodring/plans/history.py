@@ -10,39 +10,27 @@ from pyspark.sql import functions as F
 from moodring import DEFAULT_KEYS
 from moodring.operators.joins import pair_on_date
 from moodring.operators.precedence import keep_first
-from moodring.sources.payloads import (
-    chart_valid,
-    decode_chart_points,
-    decode_market_chart,
-    decode_score_feed,
-    market_chart_valid,
-    of_source,
-    score_valid,
-)
+from moodring.sources.payloads import chart_pairs, chart_points, market_charts, point_charts, score_feeds, score_rows
 
 # Newest request day first, then the first landing of that day.
 NEWEST_REQUEST = ["run_date", "landed_at", "payload_id"]
 
 
-def newest_valid(payloads: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Per group, the ``payload_id`` of the valid response with the latest run date, then earliest landing."""
-    return keep_first(payloads, group, NEWEST_REQUEST, descending=["run_date"], keep=["payload_id"])
+def newest_valid(responses: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Per group, the valid response with the latest run date, then earliest landing, with its content."""
+    return keep_first(responses, group, NEWEST_REQUEST, descending=["run_date"], keep=["payload_id", "content"])
 
 
 def market_history(payloads: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
     """Daily price and volume from each key's newest valid market chart; the earliest pair of a day wins."""
-    charts = of_source(payloads, "market_chart").where(market_chart_valid(F.col("body")))
-    chosen = newest_valid(charts, keys).select("payload_id")
-    pairs = decode_market_chart(charts.join(chosen, "payload_id", "left_semi"))
+    pairs = chart_pairs(newest_valid(market_charts(payloads), keys), keys)
     return keep_first(pairs, [*keys, "date"], ["pos"], keep=["price_index", "dollar_volume"])
 
 
 def chart_series(payloads: DataFrame, source: str, name: str, request_contains: str,
                  keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
     """One named daily series from each key's newest valid chart of ``source``; the first point of a day wins."""
-    charts = of_source(payloads, source, request_contains).where(chart_valid(F.col("body")))
-    chosen = newest_valid(charts, keys).select("payload_id")
-    points = decode_chart_points(charts.join(chosen, "payload_id", "left_semi"), sources=(source,))
+    points = chart_points(newest_valid(point_charts(payloads, [source], request_contains), keys))
     first = keep_first(points, [*keys, "date"], ["pos"], keep=["value"])
     return first.withColumnRenamed("value", name)
 
@@ -58,7 +46,5 @@ def onchain_history(payloads: DataFrame, request_contains: str = "timespan=2year
 def social_history(payloads: DataFrame, request_contains: str = "limit=730",
                    keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
     """Daily scores from each key's newest valid long score-feed response; the first entry of a day wins."""
-    feeds = of_source(payloads, "score_feed", request_contains).where(score_valid(F.col("body")))
-    chosen = newest_valid(feeds, keys).select("payload_id")
-    entries = decode_score_feed(feeds.join(chosen, "payload_id", "left_semi"))
+    entries = score_rows(newest_valid(score_feeds(payloads, request_contains), keys))
     return keep_first(entries, [*keys, "date"], ["pos"], keep=["social_score"])

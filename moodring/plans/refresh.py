@@ -26,13 +26,12 @@ from moodring.sources.sinks import (
     as_snapshot_rows,
     read_snapshot,
     snapshot_schema,
-    write_history,
-    write_index,
     write_snapshot,
 )
 from moodring.operators.precedence import keep_first
+from moodring.operators.timeseries import stamp_run_date
 from moodring.sources.tables import SNAPSHOT_VALUES, batch_of, snapshot_rows
-from moodring.sources.versions import VERSION, new_version
+from moodring.sources.replace import replace_tables
 
 SOURCES = ("market", "onchain", "interest", "social")
 
@@ -80,13 +79,14 @@ def stored_snapshots(spark: SparkSession, landed: Mapping[str, DataFrame], wareh
 
 
 def publish(outputs: Mapping[str, DataFrame], warehouse: str, keys: Sequence[str] = DEFAULT_KEYS) -> str:
-    """Publish the index (ordered by key and date) and its diagnostics as a new version; returns the index's folder."""
-    folder = lambda name: f"{warehouse}/published/{name}/{VERSION}={version}"
-    version = new_version()
-    for name in ("selection", "loadings", "explained_variance"):
-        outputs[name].write.parquet(folder(name))
-    write_index(outputs["index"], folder("index"), keys=keys)
-    return folder("index")
+    """Replace the published index (ordered by key and date) and its diagnostics; returns the index's folder.
+
+    Everything is computed and written before the first table is replaced, so a build that
+    fails leaves the published tables as they were.
+    """
+    ordered = {**outputs, "index": outputs["index"].orderBy(*keys, "date")}
+    replace_tables({f"{warehouse}/published/{name}": table for name, table in ordered.items()})
+    return f"{warehouse}/published/index"
 
 
 def build_and_publish(spark: SparkSession, sources: Mapping[str, DataFrame], warehouse: str,
@@ -125,7 +125,7 @@ def daily_batches(listings: DataFrame, payloads: DataFrame, chunks: DataFrame, d
         .withColumns({"date": F.col("run_date"), "total_market_cap": F.coalesce("total_market_cap", F.lit(0.0))})
     )
     onchain = onchain_snapshot(known["onchain"], keys=keys).withColumn("run_date", F.col("date"))
-    interest = interest_snapshot(chunks, day, keys=keys).withColumn("run_date", today)
+    interest = stamp_run_date(interest_snapshot(chunks, day, keys=keys), day, "run_date")
     rows = {"market": market, "onchain": onchain, "interest": interest, "social": score_snapshot(known["social"], keys=keys)}
     newest_first = {"social": [F.col("date").desc()]}
     return {name: as_snapshot_rows(df, name, SNAPSHOT_VALUES[name], line_order=newest_first.get(name), keys=interest_keys(name, keys))
@@ -141,7 +141,7 @@ def daily_refresh(spark: SparkSession, landed: Mapping[str, DataFrame], listings
     replaces the same rows.
     """
     todays = payloads.where(F.to_date("landed_at") == F.to_date(F.lit(day)))
-    payload_rejects(todays).write.parquet(f"{warehouse}/rejects/landed={day}/{VERSION}={new_version()}")
+    replace_tables({f"{warehouse}/rejects/landed={day}": payload_rejects(todays)})
     stored = []
     for source, rows in daily_batches(listings, payloads, chunks, day, keys).items():
         rows = materialized(rows)
@@ -157,7 +157,10 @@ def daily_refresh(spark: SparkSession, landed: Mapping[str, DataFrame], listings
 
 def history_backfill(spark: SparkSession, payloads: DataFrame, chunks: DataFrame, as_of: str, warehouse: str,
                      keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
-    """Decode the history responses and replace each source's history batch; return the stored history."""
+    """Decode the history responses and replace their keys' history batches; return the stored history.
+
+    Keys without a history response this time keep what is stored for them.
+    """
     histories = {
         "market": market_history(payloads, keys).withColumn("total_market_cap", F.lit(None).cast("double")),
         "onchain": onchain_history(payloads, keys=keys),
@@ -167,8 +170,8 @@ def history_backfill(spark: SparkSession, payloads: DataFrame, chunks: DataFrame
     parts = []
     for source, series in histories.items():
         values, own_keys = SNAPSHOT_VALUES[source], interest_keys(source, keys)
-        rows = as_snapshot_rows(series, source, values, batch=HISTORY_BATCH, keys=own_keys).drop("batch")
-        write_history(rows, snapshot_dir(warehouse, source))
+        rows = as_snapshot_rows(series, source, values, batch=HISTORY_BATCH, keys=own_keys)
+        replace_batches(spark, rows, warehouse, source, keys)
         stored = read_store(spark, warehouse, source, keys).where(F.col("batch") == HISTORY_BATCH)
         keyword = F.col("keyword") if source == "interest" else F.lit("")
         parts.append(stored.select(*keys, F.lit(source).alias("source"), keyword.alias("keyword"), "line_no", F.col("obs_date").alias("date"),

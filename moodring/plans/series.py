@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from moodring import DEFAULT_KEYS
 from moodring.operators.precedence import keep_first
 from moodring.operators.timeseries import (
+    drop_missing,
     fill_zero,
     forward_fill,
     rolling_std,
@@ -83,7 +84,7 @@ def panel_from_series(market: DataFrame, onchain: DataFrame, interest: DataFrame
     """:func:`build_panel` from series already deduplicated to one row per key and date."""
     aligned = align_sources(market, [onchain, interest, social], keys)
     panel = rolling_std(aligned, "price_index", window, "volatility", keys)
-    panel = panel.where(F.col("volatility").isNotNull())
+    panel = drop_missing(panel, ["volatility"])
     panel = scale_to_max(panel, PROXIES, keys)
     panel = forward_fill(panel, ["search_interest"], keys)
     panel = fill_zero(panel, PROXIES)

@@ -8,20 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodring import DEFAULT_KEYS
-from moodring.operators.joins import override_metric
+from moodring.operators.joins import override_metric, project_rename
 from moodring.operators.listings import cap_weighted_totals, latest_listing_rows, top_n_by_weight
 from moodring.operators.precedence import keep_first
 from moodring.operators.timeseries import last_n
 from moodring.sources.payloads import (
     decode_global_volume,
-    decode_score_feed,
     decode_stats_value,
     extract_embedded_series,
     latest_chart_point,
-    listing_elements,
-    listing_valid,
+    listing_pages,
     of_source,
-    score_valid,
+    score_feeds,
+    score_rows,
 )
 
 TOP_N = 100
@@ -65,10 +64,9 @@ def listing_payload_snapshot(payloads: DataFrame, n: int = TOP_N, keys: Sequence
     The top-``n`` cut and the sums run inside the row on the decoded array, so
     a page never has to be exploded and shuffled.
     """
-    pages = of_source(payloads, "markets").where(listing_valid(F.col("body")))
-    first = first_landed(pages, ["body"], keys)
-    capped = F.slice(F.filter(listing_elements(F.col("body")), lambda e: e["market_cap"].isNotNull()), 1, n)
-    coins = first.select(*keys, "run_date", capped.alias("coins")).where(F.size("coins") > 0)
+    capped = F.slice(F.filter("content", lambda e: e["market_cap"].isNotNull()), 1, n)
+    first = first_landed(listing_pages(payloads).withColumn("coins", capped), ["coins"], keys)
+    coins = first.select(*keys, "run_date", "coins").where(F.size("coins") > 0)
     cap_sum = F.aggregate("coins", F.lit(0.0), lambda acc, e: acc + e["market_cap"])
     weighted = F.aggregate("coins", F.lit(0.0),
                            lambda acc, e: acc + F.coalesce(e["current_price"] * e["market_cap"], F.lit(0.0)))
@@ -81,10 +79,9 @@ def listing_payload_snapshot(payloads: DataFrame, n: int = TOP_N, keys: Sequence
 
 def onchain_snapshot(payloads: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
     """Daily on-chain row per key, stamped with the run date; needs both the address chart and the stats."""
-    addresses = first_landed(latest_chart_point(payloads), ["value"], keys).select(
-        *keys, "run_date", F.col("value").alias("active_addresses"))
-    value = first_landed(decode_stats_value(payloads), ["value"], keys).select(
-        *keys, "run_date", F.col("value").alias("chain_usd"))
+    day = {c: c for c in (*keys, "run_date")}
+    addresses = project_rename(first_landed(latest_chart_point(payloads), ["value"], keys), {**day, "value": "active_addresses"})
+    value = project_rename(first_landed(decode_stats_value(payloads), ["value"], keys), {**day, "value": "chain_usd"})
     paired = addresses.join(value, [*keys, "run_date"])
     # Observations carry the run date, not the chart point's own day.
     return paired.select(*keys, F.col("run_date").alias("date"), "active_addresses", "chain_usd")
@@ -93,10 +90,8 @@ def onchain_snapshot(payloads: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) ->
 def score_snapshot(payloads: DataFrame, days: int = SCORE_DAYS, request_contains: str = "limit=7",
                    keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
     """The ``days`` latest dated scores of the first landed valid score-feed response per key and day."""
-    valid = of_source(payloads, "score_feed", request_contains).where(score_valid(F.col("body")))
-    first = first_landed(valid, [], keys).select(*keys, "run_date", "payload_id")
-    entries = decode_score_feed(payloads, request_contains).join(first.select("payload_id"), "payload_id", "left_semi")
-    per_date = keep_first(entries, [*keys, "run_date", "date"], ["pos"], keep=["social_score"])
+    first = first_landed(score_feeds(payloads, request_contains), ["content"], keys)
+    per_date = keep_first(score_rows(first), [*keys, "run_date", "date"], ["pos"], keep=["social_score"])
     return last_n(per_date, days, [*keys, "run_date"], [F.col("date").desc()]).select(
         *keys, "run_date", "date", "social_score")
 

@@ -9,25 +9,25 @@ expressions; the same rules feed the decoders and the quarantine list.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodring import DEFAULT_KEYS
 from moodring.functions import (
     epoch_millis_to_date,
     epoch_seconds_to_date,
     is_integer_text,
-    is_json,
     is_number_text,
-    json_is_array,
-    json_is_object,
+    let,
     millis_to_timestamp,
     parse_slash_date,
 )
 from moodring.operators.joins import pair_on_timestamp
 
 # Shapes of the response bodies that the decoders read.
-LISTING_SCHEMA = ("array<struct<id: string, symbol: string, market_cap: double, "
-                  "current_price: double, total_volume: double>>")
+LISTED_COIN = "struct<id: string, symbol: string, market_cap: double, current_price: double, total_volume: double>"
 GLOBAL_SCHEMA = "struct<data: struct<total_volume: struct<usd: double>>>"
 MARKET_CHART_SCHEMA = "struct<prices: array<array<double>>, total_volumes: array<array<double>>>"
 CHART_SCHEMA = "struct<values: array<struct<x: double, y: double>>>"
@@ -35,6 +35,10 @@ STATS_FIELD = "estimated_transaction_volume_usd"
 STATS_SCHEMA = f"struct<{STATS_FIELD}: double>"
 SCORE_SCHEMA = "struct<data: array<struct<timestamp: string, value: string>>>"
 
+#: No single quotes, and the texts NaN and Infinity are not numbers.
+STRICT = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+END_FIELD = "moodring_end_of_body"
+
 # Markers of the chart embedded in a chatter page, and the form of one point.
 CHART_CALL = "new Dygraph("
 CHART_OPEN = "[["
@@ -51,94 +55,98 @@ def of_source(payloads: DataFrame, source: str, request_contains: str | None = N
     return df
 
 
-# ---- validity and field expressions -------------------------------------------------
+# ---- contents and their validity ----------------------------------------------------
 
 def is_blank(body: Column) -> Column:
     """Null, empty or whitespace only."""
     return body.isNull() | body.rlike(r"^\s*$")
 
 
-def parsed(body: Column, schema: str) -> Column:
-    """The body as ``schema``; the texts NaN and Infinity are not numbers."""
-    return F.from_json(body, schema, {"allowNonNumericNumbers": "false"})
-
-
-def listing_elements(body: Column) -> Column:
-    return parsed(body, LISTING_SCHEMA)
-
+def object_of(body: Column, schema: str) -> Column:
+    """The body as a struct; null unless it is exactly one JSON object, strictly written."""
+    return _whole(body, f"{schema[:-1]}, {END_FIELD}: int>", f'{{"{END_FIELD}":1}}', lambda last: last[END_FIELD] == 1)
 
-def listing_valid(body: Column) -> Column:
-    """A JSON array whose every element is an object."""
-    elems = listing_elements(body)
-    return json_is_array(body) & elems.isNotNull() & F.forall(elems, lambda e: e.isNotNull())
 
+def list_of(body: Column, element: str) -> Column:
+    """The body as an array of structs; null unless it is exactly one JSON array of objects."""
+    found = _whole(body, f"array<{element[:-1]}, {END_FIELD}: int>>", f'[{{"{END_FIELD}":1}}]', lambda last: F.get(last, F.lit(0))[END_FIELD] == 1)
+    return let(found, lambda rows: F.when(F.forall(rows, lambda r: r.isNotNull()), rows))
 
-def global_usd(body: Column) -> Column:
-    return parsed(body, GLOBAL_SCHEMA)["data"]["total_volume"]["usd"]
-
-
-def global_valid(body: Column) -> Column:
-    return json_is_object(body) & global_usd(body).isNotNull()
 
+def is_json(body: Column) -> Column:
+    """True when text is exactly one JSON value, strictly written, of any kind and size."""
+    return F.coalesce(_whole(body, "string", f'"{END_FIELD}"', lambda last: last == END_FIELD, or_null=True), F.lit(False))
 
-def chart_values(body: Column) -> Column:
-    return parsed(body, CHART_SCHEMA)["values"]
 
+def _whole(body: Column, schema: str, end: str, is_end, or_null: bool = False) -> Column:
+    """The only value in ``body``, found in one parse.
 
-def chart_valid(body: Column) -> Column:
-    return json_is_object(body) & chart_values(body).isNotNull()
-
+    Parsers stop after the first value and miss what follows it.  Therefore the body is read as
+    the first element of an array that ends in a known second one: any text behind the value
+    breaks the array or adds elements.
+    """
+    pair = F.from_json(F.concat(F.lit("["), body, F.lit(f",{end}]")), f"array<{schema}>", STRICT)
+    complete = lambda p: (F.size(p) == 2) & is_end(F.get(p, F.lit(1)))
+    return let(pair, lambda p: complete(p) if or_null else F.when(complete(p), F.get(p, F.lit(0))))
 
-def last_chart_y(body: Column) -> Column:
-    return F.try_element_at(chart_values(body), F.lit(-1))["y"]
 
+def contents(payloads: DataFrame, content: Column) -> DataFrame:
+    """Add ``content`` to the responses that have one and drop the others and all bodies.
 
-def latest_point_valid(body: Column) -> Column:
-    return json_is_object(body) & last_chart_y(body).isNotNull()
+    As the output of a generator it is computed once, however often and wherever it is used.
+    """
+    return payloads.select(*(c for c in payloads.columns if c != "body"), F.explode(F.filter(F.array(content), lambda c: c.isNotNull())).alias("content"))
 
 
-def stats_present(body: Column) -> Column:
-    return F.coalesce(F.array_contains(F.json_object_keys(body), STATS_FIELD), F.lit(False))
+def listing_pages(payloads: DataFrame) -> DataFrame:
+    """Listing responses that are arrays of objects."""
+    return contents(of_source(payloads, "markets"), list_of(F.col("body"), LISTED_COIN))
 
 
-def stats_number(body: Column) -> Column:
-    return parsed(body, STATS_SCHEMA)[STATS_FIELD]
+def global_usd(body: Column) -> Column:
+    return object_of(body, GLOBAL_SCHEMA)["data"]["total_volume"]["usd"]
 
 
-def stats_valid(body: Column) -> Column:
-    """An object whose field is a number or absent; an explicit null or text is invalid."""
-    return json_is_object(body) & (~stats_present(body) | stats_number(body).isNotNull())
+def last_y(body: Column) -> Column:
+    """``y`` of the last point by position; null for an empty chart."""
+    return let(object_of(body, CHART_SCHEMA)["values"], lambda points: F.try_element_at(points, F.lit(-1))["y"])
 
 
 def stats_value(body: Column) -> Column:
-    return F.when(stats_present(body), stats_number(body)).otherwise(F.lit(0.0))
-
-
-def score_entries(body: Column) -> Column:
-    return parsed(body, SCORE_SCHEMA)["data"]
+    """The field's number, or 0 if it is absent; null for an explicit null, a text or a bad body."""
+    absent = ~F.coalesce(F.array_contains(F.json_object_keys(body), STATS_FIELD), F.lit(True))
+    return let(object_of(body, STATS_SCHEMA), lambda c: F.when(c.isNotNull(), F.coalesce(c[STATS_FIELD], F.when(absent, F.lit(0.0)))))
 
 
 def score_date(entry: Column) -> Column:
     return epoch_seconds_to_date(F.trim(entry["timestamp"]).try_cast("double"))
 
 
-def score_valid(body: Column) -> Column:
-    """Every entry carries an integer-text timestamp within range and a numeric value text."""
-    entries = score_entries(body)
-    return json_is_object(body) & entries.isNotNull() & F.forall(
-        entries, lambda e: e.isNotNull() & is_integer_text(e["timestamp"]) & score_date(e).isNotNull() & is_number_text(e["value"])
-        & (F.abs(F.trim(e["value"]).try_cast("double")) < float("inf")))
+def score_entries(body: Column) -> Column:
+    """The entries; null unless all have an integer-text timestamp within range and a numeric value text."""
+    valid = lambda e: (e.isNotNull() & is_integer_text(e["timestamp"]) & score_date(e).isNotNull() & is_number_text(e["value"])
+                       & (F.abs(F.trim(e["value"]).try_cast("double")) < float("inf")))
+    return let(object_of(body, SCORE_SCHEMA)["data"], lambda entries: F.when(F.forall(entries, valid), entries))
 
 
-def market_chart(body: Column) -> Column:
-    return parsed(body, MARKET_CHART_SCHEMA)
+def score_feeds(payloads: DataFrame, request_contains: str | None = None) -> DataFrame:
+    """Score-feed responses of which every entry is valid."""
+    return contents(of_source(payloads, "score_feed", request_contains), score_entries(F.col("body")))
 
 
-def market_chart_valid(body: Column) -> Column:
-    """Prices and volumes are arrays of pairs."""
-    chart = market_chart(body)
+def market_charts(payloads: DataFrame) -> DataFrame:
+    """Market charts whose prices and volumes are arrays of pairs."""
     pairs = lambda points: F.coalesce(F.forall(points, lambda p: F.coalesce(F.size(p) == 2, F.lit(False))), F.lit(False))
-    return json_is_object(body) & pairs(chart["prices"]) & pairs(chart["total_volumes"])
+    chart = let(object_of(F.col("body"), MARKET_CHART_SCHEMA), lambda c: F.when(pairs(c["prices"]) & pairs(c["total_volumes"]), c))
+    return contents(of_source(payloads, "market_chart"), chart)
+
+
+def point_charts(payloads: DataFrame, sources: Sequence[str], request_contains: str | None = None) -> DataFrame:
+    """On-chain charts with an array of points."""
+    df = payloads.where(F.col("source").isin(*sources))
+    if request_contains is not None:
+        df = df.where(F.col("request").contains(request_contains))
+    return contents(df, object_of(F.col("body"), CHART_SCHEMA)["values"])
 
 
 def embedded_chart(body: Column) -> Column:
@@ -156,10 +164,8 @@ def embedded_chart(body: Column) -> Column:
 
 def decode_market_listing(payloads: DataFrame) -> DataFrame:
     """One row per listed coin of each valid listing page, with its 1-based position."""
-    df = of_source(payloads, "markets").where(listing_valid(F.col("body")))
-    return df.select(
-        "payload_id", "panel", "run_date", "page",
-        F.posexplode(listing_elements(F.col("body"))).alias("pos0", "e"),
+    return listing_pages(payloads).select(
+        "payload_id", "panel", "run_date", "page", F.posexplode("content").alias("pos0", "e"),
     ).select(
         "payload_id", "panel", "run_date", "page", (F.col("pos0") + 1).cast("int").alias("pos"),
         F.col("e.id").alias("coin_id"), F.col("e.symbol").alias("symbol"),
@@ -170,75 +176,68 @@ def decode_market_listing(payloads: DataFrame) -> DataFrame:
 
 def decode_global_volume(payloads: DataFrame) -> DataFrame:
     """Global 24h USD volume of every response that is a JSON object; null when absent or not a number."""
-    body = F.col("body")
-    return of_source(payloads, "global").where(json_is_object(body)).select(
-        "payload_id", "panel", "run_date", "landed_at", global_usd(body).alias("volume_usd"))
+    return contents(of_source(payloads, "global"), object_of(F.col("body"), GLOBAL_SCHEMA)).select(
+        "payload_id", "panel", "run_date", "landed_at", F.col("content.data.total_volume.usd").alias("volume_usd"))
 
 
 def decode_market_chart(payloads: DataFrame) -> DataFrame:
+    """Price and volume points of every valid market chart; see :func:`chart_pairs`."""
+    return chart_pairs(market_charts(payloads))
+
+
+def chart_pairs(charts: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
     """Price points paired with the first volume point of exactly the same millisecond.
 
     Both arrays are exploded in one pass and paired by instant, so long charts
     never pair points in a nested loop.
     """
-    chart = of_source(payloads, "market_chart").where(market_chart_valid(F.col("body"))).select(
-        "payload_id", "panel", market_chart(F.col("body")).alias("c"))
-    points = chart.select("payload_id", "panel", F.posexplode(F.array("c.total_volumes", "c.prices")).alias("series", "points")).select(
-        "payload_id", "panel", "series", F.posexplode("points").alias("pos", "p")).select(
-        "payload_id", "panel", "series", "pos", F.get("p", F.lit(0)).alias("ms"), F.get("p", F.lit(1)).alias("price_index"))
+    points = charts.select("payload_id", *keys, F.posexplode(F.array("content.total_volumes", "content.prices")).alias("series", "points")).select(
+        "payload_id", *keys, "series", F.posexplode("points").alias("pos", "p")).select(
+        "payload_id", *keys, "series", "pos", F.get("p", F.lit(0)).alias("ms"), F.get("p", F.lit(1)).alias("price_index"))
     paired = pair_on_timestamp(points.where(F.col("ms").isNotNull()), "ms", ["payload_id"], value="price_index", out="dollar_volume")
     return paired.select(
-        "payload_id", "panel", (F.col("pos") + 1).cast("int").alias("pos"), millis_to_timestamp("ms").alias("ts"),
+        "payload_id", *keys, (F.col("pos") + 1).cast("int").alias("pos"), millis_to_timestamp("ms").alias("ts"),
         epoch_millis_to_date("ms").alias("date"), "price_index", "dollar_volume",
     )
 
 
-def decode_chart_points(payloads: DataFrame, sources=("address_chart", "tx_value_chart"),
+def decode_chart_points(payloads: DataFrame, sources: Sequence[str] = ("address_chart", "tx_value_chart"),
                         request_contains: str | None = None) -> DataFrame:
+    """Points of every valid on-chain chart; see :func:`chart_points`."""
+    return chart_points(point_charts(payloads, sources, request_contains))
+
+
+def chart_points(charts: DataFrame) -> DataFrame:
     """One row per chart point that has an ``x``; ``pos`` is its 1-based array position."""
-    body = F.col("body")
-    df = payloads.where(F.col("source").isin(*sources))
-    if request_contains is not None:
-        df = df.where(F.col("request").contains(request_contains))
-    df = df.where(chart_valid(body))
-    return df.select(
-        "payload_id", "panel", "source", "run_date", "landed_at",
-        F.posexplode(chart_values(body)).alias("pos0", "e"),
-    ).where(F.col("e.x").isNotNull()).select(
-        "payload_id", "panel", "source", "run_date", "landed_at",
-        (F.col("pos0") + 1).cast("int").alias("pos"),
-        epoch_seconds_to_date(F.col("e.x")).alias("date"), F.col("e.y").alias("value"),
-    )
+    own = [c for c in charts.columns if c != "content"]
+    return charts.select(*own, F.posexplode("content").alias("pos0", "e")).where(F.col("e.x").isNotNull()).select(
+        *own, (F.col("pos0") + 1).cast("int").alias("pos"), epoch_seconds_to_date(F.col("e.x")).alias("date"), F.col("e.y").alias("value"))
 
 
 def latest_chart_point(payloads: DataFrame, source: str = "address_chart",
                        request_contains: str = "timespan=3days") -> DataFrame:
     """``y`` of the last point by position of each short chart; empty charts and null ``y`` are rejected."""
-    body = F.col("body")
-    return of_source(payloads, source, request_contains).where(latest_point_valid(body)).select(
-        "payload_id", "panel", "run_date", "landed_at", last_chart_y(body).alias("value"))
+    return contents(of_source(payloads, source, request_contains), last_y(F.col("body"))).select(
+        "payload_id", "panel", "run_date", "landed_at", F.col("content").alias("value"))
 
 
 def decode_stats_value(payloads: DataFrame) -> DataFrame:
     """Estimated transaction value of each valid stats object; an absent field counts as 0."""
-    body = F.col("body")
-    return of_source(payloads, "stats").where(stats_valid(body)).select(
-        "payload_id", "panel", "run_date", "landed_at", stats_value(body).alias("value"))
+    return contents(of_source(payloads, "stats"), stats_value(F.col("body"))).select(
+        "payload_id", "panel", "run_date", "landed_at", F.col("content").alias("value"))
 
 
 def decode_score_feed(payloads: DataFrame, request_contains: str | None = None) -> DataFrame:
     """Dated scores of every valid score-feed response; one malformed entry rejects the response."""
-    body = F.col("body")
-    df = of_source(payloads, "score_feed", request_contains).where(score_valid(body))
-    return df.select(
-        "payload_id", "panel", "run_date", "request", "landed_at",
-        F.posexplode(score_entries(body)).alias("pos0", "e"),
-    ).select(
-        "payload_id", "panel", "run_date", "request", "landed_at",
-        (F.col("pos0") + 1).cast("int").alias("pos"),
-        score_date(F.col("e")).alias("date"),
-        F.trim(F.col("e.value")).try_cast("double").alias("social_score"),
-    )
+    return score_rows(score_feeds(payloads, request_contains))
+
+
+def score_rows(feeds: DataFrame) -> DataFrame:
+    """One row per entry; ``pos`` is its 1-based position."""
+    own = [c for c in feeds.columns if c != "content"]
+    return feeds.select(*own, F.posexplode("content").alias("pos0", "e")).select(
+        *own, (F.col("pos0") + 1).cast("int").alias("pos"), score_date(F.col("e")).alias("date"),
+        F.trim(F.col("e.value")).try_cast("double").alias("social_score"))
 
 
 def extract_embedded_series(payloads: DataFrame) -> DataFrame:
@@ -260,23 +259,27 @@ def extract_embedded_series(payloads: DataFrame) -> DataFrame:
 
 
 def reject_reason(source: Column, request: Column, body: Column) -> Column:
-    """Why a landed response cannot be decoded, or null when it can."""
+    """Why a landed response cannot be decoded, or null when it can.
+
+    A body is parsed once, as what its source should send; only one that fails is looked at
+    again, to tell text that is no JSON from JSON that lacks what it should hold.
+    """
     short_chart = (source == "address_chart") & F.coalesce(request.contains("timespan=3days"), F.lit(False))
-    invalid = (
-        ((source == "global") & ~global_valid(body))
-        | (short_chart & ~latest_point_valid(body))
-        | ((source == "stats") & ~stats_valid(body))
-        | ((source == "score_feed") & ~score_valid(body))
-        | ((source == "chatter_page") & embedded_chart(body).isNull())
-    )
+    malformed = F.when(~is_json(body), F.lit("malformed"))
+    failed = lambda value: F.when(value.isNull(), F.coalesce(malformed, F.lit("invalid")))
     return (
         F.when(is_blank(body), F.lit("empty"))
-        .when((source != "chatter_page") & ~is_json(body), F.lit("malformed"))
-        .when(invalid, F.lit("invalid"))
+        .when(source == "global", failed(global_usd(body)))
+        .when(short_chart, failed(last_y(body)))
+        .when(source == "stats", failed(stats_value(body)))
+        .when(source == "score_feed", failed(score_entries(body)))
+        .when(source == "chatter_page", F.when(embedded_chart(body).isNull(), F.lit("invalid")))
+        .otherwise(malformed)
     )
 
 
 def payload_rejects(payloads: DataFrame) -> DataFrame:
     """Quarantine list: every landed response that cannot be decoded, with the reason."""
     reason = reject_reason(F.col("source"), F.col("request"), F.col("body"))
-    return payloads.select(*PAYLOAD_KEYS, reason.alias("reason")).where(F.col("reason").isNotNull())
+    found = contents(payloads, reason)
+    return found.select(*PAYLOAD_KEYS, F.col("content").alias("reason"))

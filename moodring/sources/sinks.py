@@ -3,9 +3,8 @@
 A snapshot table is one folder per source, partitioned by ``batch`` (the run
 date text, or ``backfill`` for history).  A batch holds every panel's rows of
 that day, as a daily job writes them, so a year of batches is a few hundred
-folders however many panels there are.  Writing a batch again adds a version
-that readers take instead of the earlier one; other batches are untouched, and
-an empty write changes nothing.  Readers apply precedence on read, so batches
+folders however many panels there are.  Writing a batch again replaces it;
+other batches are untouched, and an empty write changes nothing.  Readers apply precedence on read, so batches
 can arrive in any order.
 """
 
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from moodring import DEFAULT_KEYS
-from moodring.sources.versions import read_newest, write_version
+from moodring.sources.replace import read_stored, replace_partitions, replace_tables
 
 HISTORY_BATCH = "backfill"
 
@@ -29,7 +28,7 @@ def write_snapshot(df: DataFrame, table_dir: str, batch_col: str = "batch") -> N
     Rows are rebalanced by batch: small batches get one file each, and a large one is split
     over as many tasks as its size asks for.
     """
-    write_version(df.hint("rebalance", batch_col), table_dir, [batch_col])
+    replace_partitions(df.hint("rebalance", batch_col), table_dir, [batch_col])
 
 
 def write_history(df: DataFrame, table_dir: str) -> None:
@@ -38,17 +37,13 @@ def write_history(df: DataFrame, table_dir: str) -> None:
 
 
 def read_snapshot(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
-    """The newest version of every batch, with a declared schema; no rows if nothing was stored yet."""
-    return read_newest(spark, table_dir, StructType.fromDDL(schema), ["batch"])
+    """All stored batches, with a declared schema; no rows if nothing was stored yet."""
+    return read_stored(spark, table_dir, StructType.fromDDL(schema), ["batch"])
 
 
 def write_index(df: DataFrame, path: str, fmt: str = "parquet", keys: Sequence[str] = DEFAULT_KEYS) -> None:
-    """Write the index to a new folder, ordered by key and date; CSV gets a header."""
-    ordered = df.orderBy(*keys, "date")
-    if fmt == "csv":
-        ordered.write.option("header", True).csv(path)
-    else:
-        ordered.write.parquet(path)
+    """Write the index in place of an earlier one, ordered by key and date; CSV gets a header."""
+    replace_tables({path: df.orderBy(*keys, "date")}, fmt)
 
 
 def snapshot_schema(values: Sequence[str], keys: Sequence[str] = DEFAULT_KEYS) -> str:

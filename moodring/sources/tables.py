@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -64,27 +64,44 @@ def snapshot_rows(files: DataFrame, source: str, values: Sequence[str] | None =
     )
 
 
-def scan_snapshot_csv(spark: SparkSession, directory: str, prefix: str, schema: str) -> DataFrame:
-    """Read every ``<prefix>_*.csv`` in a folder with one declared schema.
+def scan_snapshot_csv(lines: DataFrame, source: str, keys: Sequence[str] = ("panel",), names: Mapping[str, str] | None = None) -> DataFrame:
+    """Rows of one source's CSV files, from :func:`landed_lines`, with their place in the file.
 
-    Binding is by position in PERMISSIVE mode, so a history file with fewer
-    columns leaves the missing ones null.  Each row carries ``file_name``, its
-    ``batch`` (run date text or ``backfill``) and its 1-based ``line_no``
-    within the file (files are read whole, one task per file, so the order
-    inside a file is the file's own).
+    Cells belong to columns by the file's own header, so files may order their columns
+    differently, lack some or have others.  ``names`` gives the header's name of a column where
+    it is not ours, such as ``{"price_index": "crypto_index"}``.  Returns ``source, file_name, line_no`` (from 1,
+    the header not counted), ``keys``, ``date`` and the source's measures; an unreadable date
+    or number, NaN and an empty cell are null.
     """
-    df = (
-        spark.read.option("header", True).option("mode", "PERMISSIVE")
-        .option("multiLine", False).schema(schema)
-        .csv(f"{directory.rstrip('/')}/{prefix}_*.csv")
-        .withColumn("file_name", F.col("_metadata.file_name"))
-    )
-    df = df.withColumn("batch", batch_of("file_name", prefix))
-    # Snapshot files are far below one split, so each file is read by one task
-    # in file order and monotonically_increasing_id preserves that order.
-    w = Window.partitionBy("file_name").orderBy("_seq")
-    return (
-        df.withColumn("_seq", F.monotonically_increasing_id())
-        .withColumn("line_no", F.row_number().over(w).cast("int"))
-        .drop("_seq")
-    )
+    values = SNAPSHOT_VALUES[source]
+    lines = lines.where(F.col("file_name").startswith(f"{source}_"))
+    commas = F.length("value") - F.length(F.replace("value", F.lit(","), F.lit("")))
+    width = (lines.where("place = 0").agg(F.max(commas)).first()[0] or 0) + 1  # at least as many as any file has columns
+    cells = F.array(*(F.col(f"cells.c{i}") for i in range(width)))
+    parsed = F.from_csv("value", ", ".join(f"c{i} string" for i in range(width)), {"mode": "PERMISSIVE", "escape": '"'})
+    rows = lines.withColumn("cells", parsed).select("file_name", "place", cells.alias("cells"))
+    headers = rows.where("place = 0").select("file_name", F.col("cells").alias("header"))
+    cell = lambda name: F.get("cells", F.array_position("header", F.lit((names or {}).get(name, name))).cast("int") - 1)
+    return rows.where("place > 0").join(headers, "file_name").select(
+        F.lit(source).alias("source"), "file_name", F.col("place").alias("line_no"), *(cell(k).alias(k) for k in keys),
+        F.try_to_date(cell("date"), "yyyy-MM-dd").alias("date"), *(nan_to_null(cell(v).try_cast("double")).alias(v) for v in values))
+
+
+def landed_lines(spark: SparkSession, directory: str, store: str) -> DataFrame:
+    """Every line of a folder's CSV files with its ``place`` in the file, the header being 0.
+
+    Large files are read in splits by many tasks.  A line's place is its place within the split
+    plus the lines of the splits before it, so it does not depend on how files are divided.
+    Empty lines do not count, and a quoted cell must not hold a line end.
+
+    The lines are written once to the new folder ``store``: counting and numbering then see the
+    same splits, and the files are read once for all sources.
+    """
+    (spark.read.text(f"{directory.rstrip('/')}/*.csv")
+     .select("value", F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_block_start").alias("split"))
+     .where("length(value) > 0").withColumn("id", F.monotonically_increasing_id()).write.parquet(store))
+    lines = spark.read.parquet(store)
+    splits = lines.groupBy("file_name", "split").agg(F.count("*").alias("n"), F.min("id").alias("first"))
+    earlier = F.sum("n").over(Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1))
+    splits = splits.select("file_name", "split", (F.coalesce(earlier, F.lit(0)) - F.col("first")).alias("shift"))
+    return lines.join(splits, ["file_name", "split"]).select("file_name", (F.col("id") + F.col("shift")).alias("place"), "value")

@@ -1,7 +1,7 @@
 """Structured Streaming ingest: landed rows and payloads stored batch by batch.
 
-Streams keep no operator state.  Each micro-batch is written under its own
-batch id, and readers take its newest version, so a micro-batch replayed after a
+Streams keep no operator state.  Each micro-batch is written as a partition
+named by its batch id, so a micro-batch replayed after a
 failure replaces itself instead of doubling rows, and the checkpoint lets a
 stopped stream resume where it left off.  Results that depend on precedence
 or on a whole day are computed from the stored rows, so arrival order and

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from moodring.sources.versions import read_newest, write_version
+from moodring.sources.replace import read_stored, replace_partitions
 
 LANDING_BATCH = "landing_batch"
 
@@ -29,12 +29,12 @@ def land(df: DataFrame, batch_id: int, table_dir: str, partition_by: Sequence[st
     labelled = df.withColumn(LANDING_BATCH, F.lit(f"{stream}-{int(batch_id):012d}"))
     if partition_by:
         labelled = labelled.hint("rebalance", *partition_by)
-    write_version(labelled, table_dir, [*partition_by, LANDING_BATCH])
+    replace_partitions(labelled, table_dir, [*partition_by, LANDING_BATCH])
 
 
 def read_landed(spark: SparkSession, table_dir: str, schema: StructType, where: Column | None = None) -> DataFrame:
     """All landed rows, or those ``where`` partition columns fit, without the landing batch column."""
-    return read_newest(spark, table_dir, schema, [LANDING_BATCH], where)
+    return read_stored(spark, table_dir, schema, [LANDING_BATCH], where)
 
 
 def stream_table(spark: SparkSession, directory: str, schema: StructType, glob: str | None = None,

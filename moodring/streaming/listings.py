@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from moodring import DEFAULT_KEYS
 from moodring.plans.snapshots import listing_totals
-from moodring.sources.versions import read_newest, write_version
+from moodring.sources.replace import read_stored, replace_partitions
 from moodring.streaming.ingest import land, read_landed, run_available, stream_label, stream_table
 
 RESULT_COLUMNS = ["run_date", "price_index", "total_market_cap", "total_volume"]
@@ -21,8 +21,8 @@ def refresh_touched_days(spark: SparkSession, batch: DataFrame, batch_id: int, l
                          stream: str = "") -> None:
     """Land one micro-batch, then recompute and replace the days it touched.
 
-    Only the touched run dates are re-read and only their results get a new
-    version, so a late fetch updates its day while every other day
+    Only the touched run dates are re-read and only their results are
+    replaced, so a late fetch updates its day while every other day
     stays as it was.  The touched dates (at most one per calendar day) are
     brought to the driver so the read prunes the landed table's run-date
     partitions; each micro-batch then costs its own days, not the stream's
@@ -36,7 +36,7 @@ def refresh_touched_days(spark: SparkSession, batch: DataFrame, batch_id: int, l
             return
         rows = read_landed(spark, landed_dir, schema, F.col("run_date").isin(touched))
         totals = listing_totals(rows, keys=keys).select(*keys, *RESULT_COLUMNS)
-        write_version(totals.hint("rebalance", "run_date"), result_dir, ["run_date"])
+        replace_partitions(totals.hint("rebalance", "run_date"), result_dir, ["run_date"])
     finally:
         batch.unpersist()
 
@@ -53,4 +53,4 @@ def listing_stream_snapshot(spark: SparkSession, landing: str, schema: StructTyp
         checkpoint,
     )
     result = listing_totals(spark.createDataFrame([], schema), keys=keys).select(*keys, *RESULT_COLUMNS)
-    return read_newest(spark, result_dir, result.schema, ["run_date"])
+    return read_stored(spark, result_dir, result.schema, ["run_date"])

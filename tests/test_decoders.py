@@ -102,3 +102,16 @@ def test_points_that_no_date_fits_do_not_stop_a_chart(spark):
         ("market_chart", "days=365", '{"prices": [[1704067200000, 3]], "total_volumes": [[1704067200000, 4]]}')])
     assert [(r.date, r.value) for r in decode_chart_points(rows).orderBy("pos").collect()] == [(None, 1.0), (dt.date(2024, 1, 1), 2.0)]
     assert [(r.payload_id, r.price_index, r.dollar_volume) for r in decode_market_chart(rows).collect()] == [(3, 3.0, 4.0)]
+
+
+def test_bodies_are_strict_json_and_hold_one_value(spark):
+    """Made-up bodies: what looks like JSON to a lenient parser is malformed, JSON of another shape is invalid."""
+    good = '{"data": [{"timestamp": "86400", "value": "5"}]}'
+    bodies = {good: None, good.replace('"', "'"): "malformed", good + " x": "malformed", good + "," + good: "malformed", good + "]": "malformed", good[:-1]: "malformed",
+              '{"data": [], "note": "a\tb"}': "malformed", '{"data": NaN}': "malformed", "[1]": "invalid", "7": "invalid", '{"data": 5}': "invalid", "null": "invalid", " ": "empty",
+              '{"data": [{"timestamp": "86400", "value": "x"}]}': "invalid", '{"data": []}': None, None: "empty"}
+    rows = [(i, "p", "score_feed", "limit=7", body) for i, body in enumerate(bodies)]
+    table = spark.createDataFrame(rows, "payload_id long, panel string, source string, request string, body string").withColumns(
+        {"run_date": F.lit("2024-01-01").cast("date"), "landed_at": F.lit("2024-01-01").cast("timestamp")})
+    assert {r.payload_id: r.reason for r in payload_rejects(table).collect()} == {i: reason for i, reason in enumerate(bodies.values()) if reason}
+    assert [(r.payload_id, r.social_score) for r in decode_score_feed(table).collect()] == [(0, 5.0)]

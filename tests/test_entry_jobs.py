@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from moodring.jobs import index as index_jobs
@@ -37,6 +38,33 @@ def test_index_build_publishes_index_and_diagnostics(spark, data_dir, scratch):
         assert spark.read.parquet(f"{scratch}/published/{name}").count() > 0
 
 
+def test_a_second_build_replaces_the_published_index_and_a_failed_one_leaves_it(spark, data_dir, scratch):
+    root = str(data_dir / "sf0.001")
+    rows = refresh.build_and_publish(spark, landed(spark, root), scratch).count()
+    last = spark.read.parquet(f"{scratch}/published/index").agg(F.max("date")).first()[0]
+    earlier = {source: files.where(F.col("obs_date") < F.lit(last)) for source, files in landed(spark, root).items()}
+    fewer = refresh.build_and_publish(spark, earlier, scratch).count()
+    assert 0 < fewer < rows and spark.read.parquet(f"{scratch}/published/index").count() == fewer
+    with pytest.raises(Exception, match="made-up failure"):
+        index = spark.read.parquet(f"{scratch}/published/index")
+        broken = index.withColumn("sentiment", F.raise_error(F.lit("made-up failure")).cast("double"))
+        refresh.publish({"selection": index.limit(1), "index": broken}, scratch)
+    assert spark.read.parquet(f"{scratch}/published/index").count() == fewer
+    assert spark.read.parquet(f"{scratch}/published/selection").columns == ["panel", "proxy", "corr_current", "corr_lag", "use_lag"]
+
+
+def test_a_backfill_keeps_the_history_of_panels_without_a_response(spark, data_dir, scratch):
+    root = str(data_dir / "sf0.001")
+    payloads, chunks = (read_table(spark, root, name) for name in ("feed_payloads", "interest_chunks"))
+    other = payloads.withColumns({"panel": F.lit("other"), "payload_id": -F.col("payload_id") - 1})
+    refresh.history_backfill(spark, payloads.unionByName(other), chunks, "2025-12-31", scratch)
+    before = refresh.read_store(spark, scratch, "market").toPandas()
+    panel = before.panel.min()
+    refresh.history_backfill(spark, payloads.where(F.col("panel") == panel), chunks.limit(0), "2025-12-31", scratch)
+    assert before.panel.nunique() > 1
+    assert_same_rows(before, refresh.read_store(spark, scratch, "market").toPandas())
+
+
 def refreshed(spark, root, payloads, day, store):
     return refresh.daily_refresh(spark, landed(spark, root), read_table(spark, root, "coin_listings"), payloads,
                                  read_table(spark, root, "interest_chunks"), day, store)
