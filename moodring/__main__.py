@@ -11,7 +11,7 @@ import importlib
 
 from moodring.session import build_session
 
-JOB_MODULES = ["audits", "history", "index", "interest", "listings", "payloads", "series", "storage", "streams"]
+JOB_MODULES = ["audits", "coins", "history", "index", "interest", "listings", "payloads", "series", "storage", "streams"]
 
 
 def find_job(name: str):

@@ -17,6 +17,7 @@ from moodring.plans.index import (
     index_model,
     lagged_panel,
     materialized,
+    pooled_index,
     proxy_correlations,
     score_index,
     timing_selection as selection_table,
@@ -44,6 +45,11 @@ def sentiment_index(spark: SparkSession, root: str) -> DataFrame:
     return score_index(lagged, index_model(lagged, keys=KEYS), keys=KEYS)
 
 
+def market_wide_index(spark: SparkSession, root: str) -> DataFrame:
+    """One sentiment index for the whole market, all panels pooled."""
+    return pooled_index(*_sources(spark, root), KEYS).select("date", "sentiment", "delta_sentiment")
+
+
 def timing_selection(spark: SparkSession, root: str) -> DataFrame:
     """Stage-1 current-or-lag choice per panel and proxy."""
     return selection_table(index_model(_lagged(spark, root), keys=KEYS), keys=KEYS)

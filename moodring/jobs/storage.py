@@ -92,6 +92,12 @@ def history_backfill(spark: SparkSession, root: str, as_of: str = LAST_DAY, stor
                                     as_of, store or fresh_dir(spark, "warehouse"), KEYS)
 
 
+def index_from_feeds(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Reprocess everything that has landed into one store, and build the index from it alone."""
+    return refresh.replay_archive(spark, read_table(spark, root, "coin_listings"), read_table(spark, root, "feed_payloads"),
+                                  read_table(spark, root, "interest_chunks"), store or fresh_dir(spark, "warehouse"), KEYS)
+
+
 def index_vintages(spark: SparkSession, root: str) -> DataFrame:
     """The index as of every run date, from only the batches stored by then."""
     return refresh.index_vintages(spark, _landed(spark, root), KEYS)

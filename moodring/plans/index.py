@@ -39,7 +39,7 @@ from pyspark.sql.types import (
 from moodring import DEFAULT_KEYS
 from moodring.operators.factor import feature_moments, full_matrix, leading_axis, pair_moments, with_model, z_score_sql
 from moodring.operators.timeseries import add_lags, first_difference
-from moodring.plans.series import PROXIES, build_panel
+from moodring.plans.series import PANEL_VALUES, PROXIES, build_panel, panel_from_series, source_series
 from moodring.session import shared_root
 
 LAG_ROWS = 7
@@ -187,6 +187,16 @@ def sentiment_index(market: DataFrame, onchain: DataFrame, interest: DataFrame,
     return score_index(lagged, index_model(lagged, keys=keys), keys=keys)
 
 
+def pooled_index(market: DataFrame, onchain: DataFrame, interest: DataFrame, social: DataFrame,
+                 keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
+    """One index for all keys together: each measure is averaged over the keys per date, missing values left out."""
+    tables = {"market": market, "onchain": onchain, "interest": interest, "social": social}
+    pooled = [source_series(files, name, PANEL_VALUES[name], keys).groupBy("date").agg(*(F.avg(v).alias(v) for v in PANEL_VALUES[name]))
+              for name, files in tables.items()]
+    lagged = materialized(lagged_panel(panel_from_series(*pooled, keys=[]), keys=[]))
+    return score_index(lagged, index_model(lagged, keys=[]), keys=[])
+
+
 def index_outputs(market: DataFrame, onchain: DataFrame, interest: DataFrame, social: DataFrame,
                   keys: Sequence[str] = DEFAULT_KEYS) -> dict[str, DataFrame]:
     """The index with its diagnostics: selection, stage-2 loadings and explained variance."""

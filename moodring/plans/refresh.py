@@ -9,9 +9,10 @@ warehouse holds for a key and batch replacing what landed for them.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodring import DEFAULT_KEYS
@@ -30,7 +31,7 @@ from moodring.sources.sinks import (
 )
 from moodring.operators.precedence import keep_first
 from moodring.operators.timeseries import stamp_run_date
-from moodring.sources.tables import SNAPSHOT_VALUES, batch_of, snapshot_rows
+from moodring.sources.tables import SNAPSHOT_TABLES, SNAPSHOT_VALUES, TABLE_SCHEMAS, batch_of, snapshot_rows
 from moodring.sources.replace import replace_tables
 
 SOURCES = ("market", "onchain", "interest", "social")
@@ -96,6 +97,16 @@ def build_and_publish(spark: SparkSession, sources: Mapping[str, DataFrame], war
     return spark.read.parquet(publish(outputs, warehouse, keys))
 
 
+def daily_feeds() -> dict[str, Column]:
+    """Which responses belong to a source's daily batches."""
+    source, request = F.col("source"), F.coalesce(F.col("request"), F.lit(""))
+    return {
+        "market": source == "global",
+        "onchain": ((source == "address_chart") & request.contains("timespan=3days")) | (source == "stats"),
+        "social": (source == "score_feed") & request.contains("limit=7") & ~request.contains("limit=730"),
+    }
+
+
 def daily_batches(listings: DataFrame, payloads: DataFrame, chunks: DataFrame, day: str,
                   keys: Sequence[str] = DEFAULT_KEYS) -> dict[str, DataFrame]:
     """Snapshot rows of every batch that something landed for on ``day``, per source.
@@ -105,28 +116,29 @@ def daily_batches(listings: DataFrame, payloads: DataFrame, chunks: DataFrame, d
     """
     today = F.to_date(F.lit(day))
     batch = [*keys, "run_date"]
-    source, request = F.col("source"), F.coalesce(F.col("request"), F.lit(""))
-    daily_scores = (source == "score_feed") & request.contains("limit=7") & ~request.contains("limit=730")
-    feeds = {
-        "market": source == "global",
-        "onchain": ((source == "address_chart") & request.contains("timespan=3days")) | (source == "stats"),
-        "social": daily_scores,
-    }
+    feeds = daily_feeds()
     touched = {name: payloads.where(feed & (F.to_date("landed_at") == today)).select(*batch) for name, feed in feeds.items()}
     touched["market"] = touched["market"].unionByName(listings.where(F.to_date("fetched_at") == today).select(*batch))
     known = {name: payloads.where(feed & (F.to_date("landed_at") <= today)).join(touched[name].distinct(), batch, "left_semi")
              for name, feed in feeds.items()}
     listed = listings.where(F.to_date("fetched_at") <= today).join(touched["market"].distinct(), batch, "left_semi")
 
-    totals = listing_totals(listed, keys=keys).select(*batch, "price_index", "total_market_cap")
+    interest = stamp_run_date(interest_snapshot(chunks, day, keys=keys), day, "run_date")
+    return rebuilt_batches(listed, known, interest, keys)
+
+
+def rebuilt_batches(listings: DataFrame, feeds: Mapping[str, DataFrame], interest: DataFrame,
+                    keys: Sequence[str] = DEFAULT_KEYS) -> dict[str, DataFrame]:
+    """Snapshot rows of every source's batches, from all that has landed for them."""
+    batch = [*keys, "run_date"]
+    totals = listing_totals(listings, keys=keys).select(*batch, "price_index", "total_market_cap")
     market = (
-        global_volume_by_day(known["market"], keys).withColumnRenamed("volume_usd", "dollar_volume")
-        .join(listed.select(*batch).distinct(), batch).join(totals, batch, "left")
+        global_volume_by_day(feeds["market"], keys).withColumnRenamed("volume_usd", "dollar_volume")
+        .join(listings.select(*batch).distinct(), batch).join(totals, batch, "left")
         .withColumns({"date": F.col("run_date"), "total_market_cap": F.coalesce("total_market_cap", F.lit(0.0))})
     )
-    onchain = onchain_snapshot(known["onchain"], keys=keys).withColumn("run_date", F.col("date"))
-    interest = stamp_run_date(interest_snapshot(chunks, day, keys=keys), day, "run_date")
-    rows = {"market": market, "onchain": onchain, "interest": interest, "social": score_snapshot(known["social"], keys=keys)}
+    onchain = onchain_snapshot(feeds["onchain"], keys=keys).withColumn("run_date", F.col("date"))
+    rows = {"market": market, "onchain": onchain, "interest": interest, "social": score_snapshot(feeds["social"], keys=keys)}
     newest_first = {"social": [F.col("date").desc()]}
     return {name: as_snapshot_rows(df, name, SNAPSHOT_VALUES[name], line_order=newest_first.get(name), keys=interest_keys(name, keys))
             for name, df in rows.items()}
@@ -179,6 +191,34 @@ def history_backfill(spark: SparkSession, payloads: DataFrame, chunks: DataFrame
     return reduce(DataFrame.unionByName, parts)
 
 
+def interest_of_days(chunks: DataFrame, first: str, last: str, days: int = 30, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
+    """:func:`interest_snapshot` as of every day from ``first`` to ``last``: a value goes to the days whose trailing range holds it."""
+    newest = interest_snapshot(chunks, last, (date.fromisoformat(last) - date.fromisoformat(first)).days + days, keys)
+    start, end = F.greatest(F.col("date"), F.to_date(F.lit(first))), F.least(F.date_add("date", days), F.to_date(F.lit(last)))
+    return newest.withColumn("run_date", F.explode(F.sequence(start, end)))
+
+
+def replay_archive(spark: SparkSession, listings: DataFrame, payloads: DataFrame, chunks: DataFrame, warehouse: str,
+                   keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
+    """Fill a store from everything that has ever landed, and build the index from it alone.
+
+    The store then equals one that got the history first and a refresh on each day since: the
+    last refresh that touches a batch sees all that has landed for it, so every batch is
+    rebuilt once from all its landings instead of day by day.
+    """
+    landed = payloads.select(F.to_date("landed_at").alias("day")).unionByName(listings.select(F.to_date("fetched_at").alias("day")))
+    bounds = landed.agg(F.min("day").alias("first"), F.max("day").alias("last")).first()
+    if bounds.last:
+        first, last = bounds.first.isoformat(), bounds.last.isoformat()
+        history_backfill(spark, payloads, chunks, last, warehouse, keys)
+        feeds = {name: payloads.where(feed) for name, feed in daily_feeds().items()}
+        for source, rows in rebuilt_batches(listings, feeds, interest_of_days(chunks, first, last, keys=keys), keys).items():
+            replace_batches(spark, rows, warehouse, source, keys)
+        replace_tables({f"{warehouse}/rejects": payload_rejects(payloads)})
+    nothing = {source: spark.createDataFrame([], TABLE_SCHEMAS[table]) for source, table in SNAPSHOT_TABLES.items()}
+    return build_and_publish(spark, stored_snapshots(spark, nothing, warehouse, keys), warehouse, keys)
+
+
 def vintage_series(files: DataFrame, source: str, values: Sequence[str], first_run: str, last_run: str,
                    run_dates: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
     """One row per key, run date and date: the value precedence picks from the batches stored by then.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -87,6 +89,28 @@ def test_daily_refresh_keeps_days_apart_and_a_bad_source_does_not_block(spark, d
     assert_same_rows(before, refresh.read_store(spark, scratch, "social").toPandas())
 
 
+def test_replaying_the_archive_equals_history_and_a_refresh_a_day(spark, data_dir, scratch):
+    root = str(data_dir / "sf0.001")
+    recent = F.lit("2025-12-29").cast("date")
+    payloads = read_table(spark, root, "feed_payloads").where(F.to_date("landed_at") >= recent)
+    listings = read_table(spark, root, "coin_listings").where(F.to_date("fetched_at") >= recent)
+    history = read_table(spark, root, "feed_payloads").where(F.col("request").rlike("days=365|2years|limit=730")).withColumn(
+        "landed_at", F.col("landed_at") + F.expr("make_interval(0, 0, 0, datediff(DATE'2025-12-29', to_date(landed_at)))"))
+    payloads, chunks = payloads.unionByName(history), read_table(spark, root, "interest_chunks")
+    last = payloads.select(F.to_date("landed_at").alias("d")).unionByName(listings.select(F.to_date("fetched_at").alias("d"))).agg(F.max("d")).first()[0]
+    refresh.replay_archive(spark, listings, payloads, chunks, f"{scratch}/once")
+    refresh.history_backfill(spark, payloads, chunks, last.isoformat(), f"{scratch}/daily")
+    day = dt.date(2025, 12, 29)
+    while day <= last:
+        for source, rows in refresh.daily_batches(listings, payloads, chunks, day.isoformat()).items():
+            refresh.replace_batches(spark, rows, f"{scratch}/daily", source)
+        day += dt.timedelta(1)
+    for source in refresh.SOURCES:
+        stored = [refresh.read_store(spark, f"{scratch}/{way}", source).toPandas() for way in ("daily", "once")]
+        assert len(stored[0]) > 0
+        assert_same_rows(*stored)
+
+
 def test_a_late_response_rebuilds_its_own_run_date(spark, data_dir, scratch):
     root = str(data_dir / "sf0.001")
     payloads = read_table(spark, root, "feed_payloads")

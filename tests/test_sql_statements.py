@@ -11,7 +11,7 @@ import pytest
 from tests.compare import assert_same_rows
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "moodring" / "jobs" / "sql"
-JOB_MODULES = ["audits", "history", "index", "interest", "listings", "payloads", "series", "storage", "streams"]
+JOB_MODULES = ["audits", "coins", "history", "index", "interest", "listings", "payloads", "series", "storage", "streams"]
 CASES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 
