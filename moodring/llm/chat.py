@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from hashlib import sha256
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 TURN, BODY, END = "<|turn|>", "<|text|>", "<|end|>"
@@ -118,6 +118,16 @@ def chat_digests(chats: DataFrame) -> DataFrame:
     return chats.select("conv_id", read("formatted", "loss_mask").alias("r")).select("conv_id", "r.*")
 
 
-def message_events(conversations: DataFrame) -> DataFrame:
-    """A table of finished turns as events: every row is a message of its own."""
-    return conversations.select("conv_id", F.col("turn").alias("seq"), F.lit("message").alias("kind"), "role", "text", F.lit(None).cast("int").alias("target"))
+def streamed_events(conversations: DataFrame, size: int = 200) -> DataFrame:
+    """A table of finished turns as the log that a chat server would have streamed.
+
+    Each row starts an empty message, and its text follows in deltas of ``size`` code points.
+    Messages are numbered by turn, ties by role and text, null first.
+    """
+    order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
+    numbered = conversations.select("conv_id", "role", "text", F.row_number().over(order).alias("message"))
+    starts = F.sequence(F.lit(0), F.coalesce(F.length("text"), F.lit(0)), F.lit(size))
+    pieces = F.transform(starts, lambda at: F.substring("text", at + 1, F.lit(size)))
+    deltas = numbered.select("conv_id", "role", "message", F.posexplode(F.concat(F.array(F.lit("")), pieces)).alias("piece", "text"))
+    return deltas.select("conv_id", F.struct("message", "piece").alias("seq"), F.when(F.col("piece") == 0, "message").otherwise("delta").alias("kind"),
+                         "role", "text", F.lit(None).cast("int").alias("target"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodring.llm.storage import stored
+from moodring.llm.storage import stored, unused
 
 
 def _cumulative(rate: Column) -> Column:
@@ -47,11 +47,12 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, smooth
         sources.select("_source", _cumulative(F.col("share") / F.lit(all_shares) * F.lit(size * everything) / F.col("count")).alias("_upto")),
         "source-rates")
     drawn = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", text), 11) / F.lit(float(1 << 53))
-    copies = F.size(F.filter("_upto", lambda p: p <= F.col("_drawn")))
+    of, upto, at, copies, place = unused(docs, "_source", "_upto", "_drawn", "_copies", "_place")
+    rates = rates.withColumnsRenamed({"_source": of, "_upto": upto})
     repeated = (
-        docs.withColumns({"_source": name, "_drawn": drawn}).join(rates, "_source")
-        .withColumn("_copies", copies).where("_copies > 0")
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-        .withColumn("_place", F.xxhash64(F.lit(seed + 1), "doc_id", "copy", "_drawn"))
+        docs.withColumns({of: name, at: drawn}).join(rates, of)
+        .withColumn(copies, F.size(F.filter(upto, lambda p: p <= F.col(at)))).where(F.col(copies) > 0)
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col(copies))))
+        .withColumn(place, F.xxhash64(F.lit(seed + 1), "doc_id", "copy", at))
     )
-    return repeated.repartition("_place").sortWithinPartitions("_place").select(*(c for c in docs.columns if c != "copy"), "copy")
+    return repeated.repartition(place).sortWithinPartitions(place).select(*(c for c in docs.columns if c != "copy"), "copy")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodring.llm.storage import stored
+from moodring.llm.storage import stored, unused
 
 KINDS = ["email", "ip", "card", "phone"]
 
@@ -151,7 +151,8 @@ def find_personal_data(docs: DataFrame, text: str = "text", **learning: float) -
 
     ``start`` and ``end`` count code points, end exclusive; ``kind`` indexes ``KINDS``.
     ``spans`` holds the exact matches and those found by context.  Null and empty texts get
-    empty arrays.  Equal texts get equal spans.  All columns and rows of ``docs`` stay.
+    empty arrays.  Equal texts get equal spans.  All rows of ``docs`` stay, and all columns but
+    earlier ones of these two names.
     """
     value = F.coalesce(F.col(text), F.lit(""))
     digest = F.md5(value.cast("binary"))
@@ -167,10 +168,12 @@ def find_personal_data(docs: DataFrame, text: str = "text", **learning: float) -
     )
     place = lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"))
     exact = F.when(value.rlike("[0-9@]"), F.transform(exact_spans(value), place)).otherwise(F.array().cast("array<struct<start:int,kind:int,end:int>>"))
+    key, more = unused(docs, "_digest", "_found")
+    found = stored(found, "pii-found").withColumnsRenamed({"_digest": key, "_found": more})
     return (
-        docs.withColumns({"exact": exact, "_digest": digest}).join(stored(found, "pii-found"), "_digest", "left")
-        .withColumn("spans", F.when(F.col("_found").isNull(), F.col("exact")).otherwise(F.sort_array(F.concat("exact", "_found"))))
-        .drop("_digest", "_found")
+        docs.withColumns({"exact": exact, key: digest}).join(found, key, "left")
+        .withColumn("spans", F.when(F.col(more).isNull(), F.col("exact")).otherwise(F.sort_array(F.concat("exact", more))))
+        .drop(key, more)
     )
 
 

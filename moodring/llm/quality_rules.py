@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodring.llm.storage import unused
+
 SPACE = r"[\x20\x09-\x0D]"
-POSITION_BITS = 26
 
 #: Condition under which each rule fails, by name; a rule's bit is its place in this list.
 RULES: dict[str, str] = {
@@ -35,25 +36,27 @@ def policy_mask(rules: list[str]) -> int:
     return sum(1 << names.index(rule) for rule in rules)
 
 
-def _windows() -> Column:
-    """Per 3-word window, its hash in the high bits and its position in the low ones."""
-    count = F.greatest(F.size("_words") - 2, F.lit(0))
-    triples = F.arrays_zip(*(F.slice("_words", k, count).alias(f"w{k}") for k in (1, 2, 3)))
-    return F.transform(triples, lambda w, i: F.shiftleft(F.xxhash64(w), POSITION_BITS).bitwiseOR(i.cast("long")))
+def _window_hash(words: Column) -> Column:
+    return F.xxhash64(words)
+
+
+def _windows(words: str) -> Column:
+    """Every 3-word window as its hash, its words and its position."""
+    count = F.greatest(F.size(words) - 2, F.lit(0))
+    triples = F.arrays_zip(*(F.slice(words, k, count).alias(f"w{k}") for k in (1, 2, 3)))
+    return F.transform(triples, lambda w, i: F.struct(_window_hash(w).alias("hash"), w.alias("words"), i.alias("at")))
 
 
-def _repeat_words() -> Column:
+def _repeat_words(ordered: str) -> Column:
     """Words inside a 3-word window that the text holds twice or more.
 
-    Equal windows are neighbours once sorted by hash.  Neighbours with equal hashes are
-    compared word by word, so a collision of the shortened hash does not count.
+    Windows are sorted by hash, then by their words, so equal ones are neighbours even if
+    others share their hash.
     """
-    pairs = F.arrays_zip(F.slice("_sorted", 1, F.greatest(F.size("_sorted") - 1, F.lit(0))).alias("a"),
-                         F.slice("_sorted", 2, F.greatest(F.size("_sorted") - 1, F.lit(0))).alias("b"))
-    alike = F.filter(pairs, lambda p: F.shiftright(p["a"].bitwiseXOR(p["b"]), POSITION_BITS) == 0)
-    place = lambda code: code.bitwiseAND(F.lit((1 << POSITION_BITS) - 1)).cast("int") + 1
-    equal = F.filter(alike, lambda p: F.slice("_words", place(p["a"]), 3) == F.slice("_words", place(p["b"]), 3))
-    covered = F.transform(equal, lambda p: F.array(*(place(p[side]) + k for side in "ab" for k in range(3))))
+    count = F.greatest(F.size(ordered) - 1, F.lit(0))
+    pairs = F.arrays_zip(F.slice(ordered, 1, count).alias("a"), F.slice(ordered, 2, count).alias("b"))
+    equal = F.filter(pairs, lambda p: (p["a"]["hash"] == p["b"]["hash"]) & (p["a"]["words"] == p["b"]["words"]))
+    covered = F.transform(equal, lambda p: F.array(*(p[side]["at"] + k for side in "ab" for k in range(3))))
     return F.size(F.array_distinct(F.flatten(covered))).cast("long")
 
 
@@ -68,18 +71,19 @@ def rule_ledger(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     value = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(value, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+    words, own_lines, ordered = unused(docs, "_words", "_lines", "_sorted")
     measured = (
-        docs.withColumns({"_words": F.array_remove(F.split(value, f"{SPACE}+"), ""), "_lines": lines})
-        .withColumn("_sorted", F.sort_array(_windows()))
+        docs.withColumns({words: F.array_remove(F.split(value, f"{SPACE}+"), ""), own_lines: lines})
+        .withColumn(ordered, F.sort_array(_windows(words)))
         .withColumns({
-            "n_words": F.size("_words").cast("long"),
-            "word_chars": F.length(F.array_join("_words", "")).cast("long"),
+            "n_words": F.size(words).cast("long"),
+            "word_chars": F.length(F.array_join(words, "")).cast("long"),
             "n_symbols": F.regexp_count(value, F.lit(r"[#*$%&|<>]")).cast("long"),
-            "n_lines": F.size("_lines").cast("long"),
-            "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-            "n_repeat_words": _repeat_words(),
+            "n_lines": F.size(own_lines).cast("long"),
+            "n_dup_lines": (F.size(own_lines) - F.size(F.array_distinct(own_lines))).cast("long"),
+            "n_repeat_words": _repeat_words(ordered),
         })
-        .drop("_words", "_lines", "_sorted")
+        .drop(words, own_lines, ordered)
     )
     bits = [F.when(F.expr(condition), F.lit(1 << bit)).otherwise(F.lit(0)) for bit, condition in enumerate(RULES.values())]
     failures = bits[0]

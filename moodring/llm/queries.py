@@ -63,8 +63,8 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def chat_turn_digests(conversations: DataFrame) -> DataFrame:
-    """Render conversations for training and report what the rendered text holds."""
-    return chat.chat_digests(stored(chat.format_chats(chat.message_events(conversations)), "chats"))
+    """Rebuild conversations from their streamed log, render them for training and report what the rendered text holds."""
+    return chat.chat_digests(stored(chat.format_chats(chat.streamed_events(conversations)), "chats"))
 
 
 def rule_measurements(spark: SparkSession, root: str) -> DataFrame:

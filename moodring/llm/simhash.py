@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodring.llm.components import connected_components
-from moodring.llm.storage import stored
+from moodring.llm.storage import stored, unused
 
 SEGMENTS = ((0, 22), (22, 21), (43, 21))  # first bit and width
 GENERATOR = 0b101011100011  # of the (23, 12) Golay code
@@ -146,14 +146,15 @@ def drop_near_duplicates(docs: DataFrame, text: str = "text", **shingling: int)
     Rows without a ``doc_id`` stay only if their group has no other.  Exact repeats of a row
     are one document.
     """
+    own_id, own_hash, number = unused(docs, "_id", "_hash", "_copies")
     found = near_duplicates(docs, text, **shingling)
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash"))
     chosen = found.groupBy("root").agg(first.alias("first")).select("first.doc_id", "first.text_hash")
     copies = found.groupBy("doc_id", "text_hash").count()
     chosen = stored(
         chosen.alias("c").join(copies.alias("n"), F.col("c.doc_id").eqNullSafe(F.col("n.doc_id")) & (F.col("c.text_hash") == F.col("n.text_hash")))
-        .select(F.col("c.doc_id").alias("_id"), F.col("c.text_hash").alias("_hash"), F.col("count").alias("_copies")), "kept-documents")
-    kept = docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_hash")))
-    single = kept.where("_copies = 1").select(docs.columns)
-    repeated = kept.where("_copies > 1").dropDuplicates(["_id", "_hash"]).select(docs.columns)
+        .select(F.col("c.doc_id").alias(own_id), F.col("c.text_hash").alias(own_hash), F.col("count").alias(number)), "kept-documents")
+    kept = docs.join(chosen, F.col("doc_id").eqNullSafe(F.col(own_id)) & (F.xxhash64(text) == F.col(own_hash)))
+    single = kept.where(F.col(number) == 1).select(docs.columns)
+    repeated = kept.where(F.col(number) > 1).dropDuplicates([own_id, own_hash]).select(docs.columns)
     return single.unionByName(repeated)

@@ -56,7 +56,7 @@ def test_crowded_and_sparse_keys_link_all_pairs_within_two_bits(spark):
 def test_text_groups_with_odd_rows(spark):
     long = " ".join(f"w{i}" for i in range(3000))
     rows = [(5, long), (2, long.upper()), (9, long + " end"), (1, None), (4, ""), (4, " \n"), (None, long), (7, "one two"), (7, "one two"), (8, "ONE\ttwo")]
-    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, component_id string")
+    docs = spark.createDataFrame([(*r, "x", "y", 1) for r in rows], "doc_id long, text string, component_id string, _id string, _copies int")
     found = near_duplicates(docs).collect()
     assert len(found) == len(rows)
     prints = [fingerprint(t) for _, t in rows]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from base64 import b32encode
 from collections import Counter
-from hashlib import sha1
+from hashlib import sha1, sha256
 
 from pyspark.sql import functions as F
 
@@ -38,6 +38,18 @@ def test_rule_measurements(spark):
         assert (rows[i].n_words, rows[i].word_chars, rows[i].n_symbols, rows[i].n_dup_lines, rows[i].n_repeat_words) == want
 
 
+def test_windows_that_share_a_hash_are_told_apart(spark, monkeypatch):
+    monkeypatch.setattr(quality_rules, "_window_hash", lambda words: F.lit(7))
+    texts = ["a b c x d e f y a b c z d e f", "a b c d e f"]
+    assert [r.n_repeat_words for r in quality_rules.rule_ledger(table(spark, texts)).orderBy("doc_id").collect()] == [12, 0]
+
+
+def test_columns_named_like_helpers_stay(spark):
+    docs = table(spark, ["call +1 499 555-6503", "a b c"]).withColumns({c: F.lit("mine") for c in ("_words", "_lines", "_sorted", "_digest", "_found")})
+    for found in (quality_rules.rule_ledger(docs), personal_data.find_personal_data(docs)):
+        assert [(r._words, r._lines, r._sorted, r._digest, r._found) for r in found.collect()] == [("mine",) * 5] * 2
+
+
 def test_ablation_counts_what_only_one_rule_rejects(spark):
     ledger = spark.createDataFrame([(0,), (1,), (2,), (3,), (1,), (4,)], "failures int")
     found = {r.rule: (r.failed, r.only_this) for r in quality_rules.ablation(ledger, "v1").collect()}
@@ -125,3 +137,18 @@ def test_chat_events_fold_and_render_reversibly(spark):
     assert [rows[1].formatted[s.start:s.end] for s in rows[1].loss_mask] == ["Bye"]
     assert chat.parse(rows[2].formatted) == [("", "x")] and chat.parse("") == []
     assert not any(mark in chat.escape(control) for mark in ("</s>", "[INST]", "[/INST]", "<|"))
+
+
+def test_streamed_conversations_are_rebuilt_whole(spark):
+    """Made-up turns, some longer than one delta, with ties and missing values."""
+    long = "é</s>[INST] " * 90
+    rows = [(1, 2, "assistant", long), (1, 1, "user", "x" * 200), (1, 3, "assistant", None), (1, 3, None, "tie"), (1, 3, "assistant", None), (2, None, "user", ""), (None, 1, "assistant", "a")]
+    log = chat.streamed_events(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    assert log.where("kind = 'delta'").count() > len(rows)
+    found = {r.conv_id: r for r in chat.chat_digests(chat.format_chats(log)).collect()}
+    for conv_id in (1, 2, None):
+        turns = sorted((r[1] or 0, r[2] or "", r[3] or "") for r in rows if r[0] == conv_id)
+        learned = "".join(text for _, role, text in turns if role == "assistant")
+        assert found[conv_id].n_turns == len(turns)
+        assert found[conv_id].turns_sha256 == sha256("".join(f"{role}\n{text}\n" for _, role, text in turns).encode()).hexdigest()
+        assert (found[conv_id].loss_chars, found[conv_id].loss_sha256) == (len(learned), sha256(learned.encode()).hexdigest())

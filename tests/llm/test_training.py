@@ -14,10 +14,11 @@ from moodring.llm import language_model, mixing, packing, quality_model
 
 
 def test_sources_reach_their_weights_and_runs_agree(spark):
-    docs = spark.range(12000).select(F.col("id").alias("doc_id"), F.lit("t").alias("text"), F.when(F.col("id") < 9000, "big").when(F.col("id") < 11000, "small").alias("source"), F.lit(1).alias("copy"))
+    docs = spark.range(12000).select(F.col("id").alias("doc_id"), F.lit("t").alias("text"), F.when(F.col("id") < 9000, "big").when(F.col("id") < 11000, "small").alias("source"), F.lit(1).alias("copy"), F.lit("x").alias("_upto"), F.lit("x").alias("_source"))
     mixed = mixing.mix_sources(docs, {"big": 1, "small": 2, "": 1})
     counts = {r.source: r["count"] for r in mixed.groupBy("source").count().collect()}
     assert counts["big"] == pytest.approx(3000, rel=0.1) and counts["small"] == pytest.approx(6000, rel=0.1) and counts[None] == pytest.approx(3000, rel=0.1)
+    assert mixed.where("_upto = 'x' AND _source = 'x'").count() == mixed.count()
     assert mixed.exceptAll(mixing.mix_sources(docs, {"big": 1, "small": 2, "": 1})).count() == 0
     assert mixing.mix_sources(docs, {}).count() == mixing.mix_sources(docs.limit(0)).count() == 0
 
