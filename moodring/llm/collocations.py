@@ -5,7 +5,8 @@ level: those of the empty prefix count the words themselves, those of a word cou
 so on.  Tasks count their own texts first, then stripes are merged element by element; an
 element is a row, so the stripe of a very common prefix spreads over many tasks.  One merged
 level holds a phrase's extensions, the totals of its prefix, and the most frequent longer
-phrase on either side.  A phrase is only counted where both of its shorter parts are frequent.
+phrase on either side.  A phrase is only counted where both of its shorter parts are frequent,
+and where a first count by 32-bit hashes does not rule it out.
 """
 
 from __future__ import annotations
@@ -57,10 +58,11 @@ def _tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out = []
         for lang, (ids, words) in held.items():
             words.pop(b".", None)
-            out.append((lang, np.concatenate(ids).tobytes(), [w.decode("utf-8", "replace") for w in words],
+            known, codes = np.unique(np.concatenate(ids), return_inverse=True)
+            out.append((lang, known.tobytes(), codes.astype(np.uint32).tobytes(), [w.decode("utf-8", "replace") for w in words],
                         np.fromiter(map(_hash, words), np.uint64, len(words)).view(np.int64), [*words.values()]))
         held.clear()
-        return pd.DataFrame(out, columns=["lang", "ids", "words", "hashes", "counts"])
+        return pd.DataFrame(out, columns=["lang", "known", "codes", "words", "hashes", "counts"])
 
     for batch in batches:
         for lang, text in zip(batch.lang, batch.text, strict=True):
@@ -81,8 +83,15 @@ def _longer(phrases: np.ndarray, words: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(32))
 
 
-def _slots(hashes: np.ndarray) -> np.ndarray:
-    return (hashes * _MIX >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+def _buckets(hashes: np.ndarray) -> np.ndarray:
+    """32 bits of each hash."""
+    return (hashes * _MIX >> np.uint64(32)).astype(np.uint32)
+
+
+def _marked(hashes: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Which hashes have their bit in a frequency map."""
+    slots = _buckets(hashes) >> np.uint32(32 - FILTER_BITS)
+    return table[slots >> 5] >> (slots & np.uint32(31)) & 1 == 1
 
 
 @contextmanager
@@ -99,40 +108,57 @@ def _small_batches(spark: SparkSession, rows: int) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
-def frequency_map(phrases: DataFrame) -> np.ndarray:
-    """A bit for every hash that occurs in ``phrase``; other hashes may share it, none is missed."""
+def frequency_map(buckets: DataFrame) -> np.ndarray:
+    """A bit for every value of ``bucket``; others may share it, none is missed."""
 
     def bits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            slots = np.unique(_slots(batch.phrase.to_numpy(np.int64).view(np.uint64)))
+            slots = np.unique(batch.bucket.to_numpy(np.int32).view(np.uint32) >> np.uint32(32 - FILTER_BITS)).astype(np.int64)
             at, first = np.unique(slots >> 5, return_index=True)
             yield pd.DataFrame({"at": at, "bits": np.add.reduceat(1 << (slots & 31), first) if len(at) else []}, dtype=np.int64)
 
-    found = phrases.select("phrase").mapInPandas(bits, "at long, bits long").groupBy("at").agg(F.bit_or("bits").alias("bits")).toPandas()
+    found = buckets.select("bucket").mapInPandas(bits, "at long, bits long").groupBy("at").agg(F.bit_or("bits").alias("bits")).toPandas()
     table = np.zeros(1 << (FILTER_BITS - 5), np.uint32)
     table[found["at"]] = found.bits
     return table
 
 
-def _stripes(length: int, frequent: np.ndarray):
+def _stripes(length: int, shorter: np.ndarray, likely: np.ndarray | None = None):
+    """Count phrases of ``length`` words whose shorter parts are marked.
+
+    Without ``likely`` only buckets are counted, which are small to shuffle.  With it, the
+    phrases in marked buckets are counted for good: each is an element of its prefix's stripe.
+    """
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Elements of the stripes of all prefixes with one word less than ``length``."""
         for batch in batches:
-            for lang, octets in zip(batch.lang, batch.ids, strict=True):
-                words = np.frombuffer(octets, np.uint64)
-                parts, known = words, words != 0
+            for lang, known, codes in zip(batch.lang, batch.known, batch.codes, strict=True):
+                words = np.frombuffer(known, np.uint64)[np.frombuffer(codes, np.uint32)]
+                parts, whole = words, words != 0
                 for size in range(2, length):
-                    parts, known = _longer(parts[:-1], words[size - 1:]), known[:-1] & (words[size - 1:] != 0)
-                slots = _slots(parts)
-                known = known & (frequent[slots >> 5] >> (slots & 31).astype(np.uint32) & 1 == 1)
-                at = np.flatnonzero(known[:-1] & known[1:])
-                found, first, times = np.unique(_longer(parts[at], words[at + length - 1]), return_index=True, return_counts=True)
+                    parts, whole = _longer(parts[:-1], words[size - 1:]), whole[:-1] & (words[size - 1:] != 0)
+                whole = whole & _marked(parts, shorter)
+                at = np.flatnonzero(whole[:-1] & whole[1:])
+                phrases = _longer(parts[at], words[at + length - 1])
+                if likely is None:
+                    buckets, times = np.unique(_buckets(phrases), return_counts=True)
+                    yield pd.DataFrame({"bucket": buckets.view(np.int32), "a": times})
+                    continue
+                often = _marked(phrases, likely)
+                at, (found, first, times) = at[often], np.unique(phrases[often], return_index=True, return_counts=True)
                 yield pd.DataFrame({"lang": lang, "prefix": parts[at[first]].view(np.int64), "suffix": parts[at[first] + 1].view(np.int64),
                                     "phrase": found.view(np.int64), "a": times})
 
     return count
 
 
+def _hash_buckets(phrases: DataFrame) -> DataFrame:
+    def of(hashes: pd.Series) -> pd.Series:
+        return pd.Series(_buckets(hashes.to_numpy(np.int64).view(np.uint64)).view(np.int32))
+
+    return phrases.select(F.pandas_udf(of, "int")("phrase").alias("bucket"))
+
+
 def collocations(docs: DataFrame, text: str = "text", min_count: int = 100, subsumed: int = 100, best: int = 2000) -> DataFrame:
     """Each language's ``best`` phrases of two to five words, by how much closer they are than chance.
 
@@ -146,7 +172,7 @@ def collocations(docs: DataFrame, text: str = "text", min_count: int = 100, subs
     """
     rows = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce(text, F.lit("")).alias("text"))
     with _small_batches(docs.sparkSession, TEXTS):
-        tokens = stored(rows.mapInPandas(_tokens, "lang string, ids binary, words array<string>, hashes array<long>, counts array<long>"), "phrase-tokens")
+        tokens = stored(rows.mapInPandas(_tokens, "lang string, known binary, codes binary, words array<string>, hashes array<long>, counts array<long>"), "phrase-tokens")
     words = tokens.select("lang", F.inline(F.arrays_zip("words", "hashes", "counts"))).groupBy("lang", F.col("words").alias("word")).agg(
         F.first("hashes").alias("phrase"), F.sum("counts").alias("a"))
     words = stored(words, "phrase-words")
@@ -155,8 +181,12 @@ def collocations(docs: DataFrame, text: str = "text", min_count: int = 100, subs
     levels = [stored(words.where(F.col("a") >= min_count).select("lang", "phrase", F.array("word").alias("words"), "a", counts.alias("heads"), counts.alias("tails")), "phrases-1")]
     for length in range(2, LONGEST + 1):
         shorter = levels[-1]
+        texts, marks = tokens.select("lang", "known", "codes"), frequency_map(_hash_buckets(shorter))
+        with _small_batches(docs.sparkSession, COUNTED):
+            buckets = texts.mapInPandas(_stripes(length, marks), "bucket int, a long").groupBy("bucket").agg(F.sum("a").alias("a"))
+            likely = frequency_map(stored(buckets.where(F.col("a") >= min_count), "frequent-buckets"))
         merged = (
-            tokens.select("lang", "ids").mapInPandas(_stripes(length, frequency_map(shorter)), "lang string, prefix long, suffix long, phrase long, a long")
+            texts.mapInPandas(_stripes(length, marks, likely), "lang string, prefix long, suffix long, phrase long, a long")
             .groupBy("lang", "prefix", "suffix", "phrase").agg(F.sum("a").alias("a")).where(F.col("a") >= min_count)
         )
         prefix = shorter.select("lang", F.col("phrase").alias("prefix"), F.col("words").alias("first_words"), "heads")
