@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 
 from moodring.llm.storage import stored
 
-SAMPLE = 4_000  # documents learned from, about, dealt evenly over the languages
-FRAGMENTS, FRAGMENT = 6, 12  # pieces taken of each, and their words
-CHAIN = 64  # words of one chain; longer texts are several
+SAMPLE = 1_200  # documents learned from, about, dealt evenly over the languages; each is read whole
+FRAGMENT = 12  # words of the pieces that learning deals anew into chains
+CHAIN = 64  # words worked on together; what a longer text tells is carried from one chain to the next
+NEVER = -1e4  # log weight of what cannot be
 HASHED = 1 << 15  # feature weights
 GATHERED = 1 << 18  # characters, about, whose weights are summed up at once
 
@@ -66,15 +67,19 @@ def joined(rows: list[list[int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.fromiter(chain.from_iterable(rows), np.int32, sizes.sum()), sizes.cumsum() - sizes, sizes
 
 
-def forward_backward(evidence: np.ndarray, moves: np.ndarray, with_pairs: bool = False) -> tuple[np.ndarray, np.ndarray | None]:
+def forward_backward(evidence: np.ndarray, moves: np.ndarray, with_pairs: bool = False,
+                     before: np.ndarray | float = 1.0, after: np.ndarray | float = 1.0) -> tuple[np.ndarray, np.ndarray | None]:
     """Word probabilities, and on demand those of neighbouring pairs, of chains with the given log evidence.
 
     ``evidence`` is chains x words x languages; ``moves`` are log weights of transitions.
+    ``before`` and ``after`` weigh the languages of each chain's first and last word by the
+    text around the chain.
     """
     heat = np.exp(evidence - evidence.max(2, keepdims=True))
     step, length = np.exp(moves - moves.max()), evidence.shape[1]
-    ahead, behind = np.empty_like(heat), np.ones_like(heat)
-    ahead[:, 0] = heat[:, 0] / heat[:, 0].sum(1, keepdims=True)
+    ahead, behind = np.empty_like(heat), np.empty_like(heat)
+    ahead[:, 0], behind[:, -1] = heat[:, 0] * before, after
+    ahead[:, 0] /= ahead[:, 0].sum(1, keepdims=True)
     for t in range(1, length):
         ahead[:, t] = ahead[:, t - 1] @ step * heat[:, t]
         ahead[:, t] /= ahead[:, t].sum(1, keepdims=True)
@@ -89,6 +94,32 @@ def forward_backward(evidence: np.ndarray, moves: np.ndarray, with_pairs: bool =
     return words, pairs / pairs.sum((2, 3), keepdims=True)
 
 
+def chain_products(evidence: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """For every language of a chain's first word and of its last, the weight of all paths between, up to a factor a chain."""
+    heat = np.exp(evidence - evidence.max(2, keepdims=True))
+    step, size = np.exp(moves - moves.max()), heat.shape[2]
+    paths = heat[:, 0, :, None] * np.eye(size, dtype=heat.dtype)
+    for t in range(1, heat.shape[1]):
+        paths = (paths.reshape(-1, size) @ step).reshape(paths.shape) * heat[:, t, None]
+        if t % 4 == 0:
+            paths /= paths.sum((1, 2), keepdims=True)
+    return paths / paths.sum((1, 2), keepdims=True)
+
+
+def carry(products: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What the rest of a text tells about the first and the last word of each of its chains."""
+    step = np.exp(moves - moves.max())
+    before, after = np.ones(products.shape[:2], products.dtype), np.ones(products.shape[:2], products.dtype)
+    onward, back = products @ step, step @ products
+    for c in range(1, len(products)):
+        before[c] = before[c - 1] @ onward[c - 1]
+        before[c] /= before[c].sum()
+    for c in range(len(products) - 2, -1, -1):
+        after[c] = back[c + 1] @ after[c + 1]
+        after[c] /= after[c].sum()
+    return before, after
+
+
 @dataclass
 class LanguageField:
     """Languages, lexicon, feature weights and transition weights."""
@@ -154,24 +185,29 @@ class Labeller:
     LIMIT = 400_000
 
     def __init__(self, field: LanguageField) -> None:
+        """Behind the last word of a text comes its end, a state of its own that fills the last chain."""
         self.field = field
+        self.moves = np.pad(field.moves, (0, 1), constant_values=NEVER)
+        self.moves[:, -1] = field.moves.max()
         self._forget()
 
     def _forget(self) -> None:
         self.seen: dict[str, int] = {}  # words as written, by their core's row
-        self.rows: dict[str, int] = {"": 0}
-        self.table = np.zeros((1 << 16, len(self.field.names)), np.float32)
+        self.rows: dict[str, int] = {"": 1}  # a word without letters; row 0 is the end
+        self.table = np.zeros((1 << 16, len(self.field.names) + 1), np.float32)
+        self.table[0, :-1] = self.table[1, -1] = NEVER
 
     def _learn(self, words: list[str]) -> None:
         cores = [core(w) for w in words]
         fresh = [*{*cores} - self.rows.keys()]
-        start = len(self.rows)
+        start = len(self.rows) + 1
         if start + len(fresh) > len(self.table):
             grown = np.zeros((2 * (start + len(fresh)), self.table.shape[1]), np.float32)
             grown[:start] = self.table[:start]
             self.table = grown
         for at in range(0, len(fresh), 4096):
-            self.table[start + at:start + at + 4096][: len(fresh) - at] = self.field.evidence(fresh[at:at + 4096])
+            part = fresh[at:at + 4096]
+            self.table[start + at:start + at + len(part)] = np.pad(self.field.evidence(part), ((0, 0), (0, 1)), constant_values=NEVER)
         self.rows.update(zip(fresh, range(start, start + len(fresh)), strict=True))
         self.seen.update((word, self.rows[own]) for word, own in zip(words, cores, strict=True))
 
@@ -186,11 +222,23 @@ class Labeller:
         starts = np.cumsum([0, *lengths])
         for start, words in zip(starts, split, strict=False):
             ids[start:start + len(words)] = np.fromiter(map(self.seen.__getitem__, words), np.int32, len(words))
-        found = np.empty((len(ids), len(self.field.names)), np.float32)
-        for at in range(0, len(ids), CHAIN * 1024):
-            part = self.table[ids[at:at + CHAIN * 1024]].reshape(-1, CHAIN, found.shape[1])
-            found[at:at + CHAIN * 1024] = forward_backward(part, self.field.moves)[0].reshape(-1, found.shape[1])
-        return [(found[s:s + len(w)], ids[s:s + len(w)] > 0) for s, w in zip(starts, split, strict=False)]
+        chains = ids.reshape(-1, CHAIN)
+        before, after = np.ones((2, len(chains), len(self.moves)), np.float32)
+        long = [(a // CHAIN, b // CHAIN) for a, b in zip(starts, starts[1:], strict=False) if b - a > CHAIN]
+        linked = np.concatenate([np.arange(a, b) for a, b in long]) if long else np.zeros(0, int)
+        products = np.empty((len(linked), *self.moves.shape), np.float32)
+        for at in range(0, len(linked), 1024):
+            products[at:at + 1024] = chain_products(self.table[chains[linked[at:at + 1024]]], self.moves)
+        at = 0
+        for a, b in long:
+            before[a:b], after[a:b] = carry(products[at:at + b - a], self.moves)
+            at += b - a
+        found = np.empty((*chains.shape, len(self.field.names)), np.float32)
+        for at in range(0, len(chains), 1024):
+            part = slice(at, at + 1024)
+            found[part] = forward_backward(self.table[chains[part]], self.moves, before=before[part], after=after[part])[0][..., :-1]
+        found = found.reshape(-1, found.shape[2])
+        return [(found[s:s + len(w)], ids[s:s + len(w)] > 1) for s, w in zip(starts, split, strict=False)]
 
     def languages(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """Each text's main language and its share of the words; ``und`` and 0 without letters."""
@@ -205,11 +253,9 @@ class Labeller:
 def _fragments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
-        for doc_id, lang, text in zip(batch.doc_id, batch.lang, batch._text, strict=True):
+        for lang, text in zip(batch.lang, batch._text, strict=True):
             words = [w for w in map(core, text.split()) if w]
-            rng = np.random.default_rng(int(doc_id) % (1 << 32))
-            for start in rng.integers(0, max(1, len(words) - FRAGMENT), FRAGMENTS if words else 0):
-                rows.append((lang, words[start:start + FRAGMENT]))
+            rows += [(lang, words[start:start + FRAGMENT]) for start in range(0, len(words), FRAGMENT)]
         yield pd.DataFrame(rows, columns=["lang", "words"])
 
 
@@ -219,7 +265,7 @@ def fit_languages(docs: DataFrame, usable: Column, text: str = "text") -> Langua
     counts = stored(rows.groupBy("lang").count(), "language-counts")
     shares = counts.select("lang", (F.lit(SAMPLE / max(counts.count(), 1)) / F.col("count")).alias("share"))
     picked = F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1_000_000)) < F.col("share") * 1_000_000
-    sample = rows.join(shares, "lang").where(picked).select("doc_id", "lang", F.col(text).alias("_text"))
+    sample = rows.join(shares, "lang").where(picked).select("lang", F.col(text).alias("_text"))
     found = sample.mapInPandas(_fragments, "lang string, words array<string>").toPandas()
     found = found[found.words.map(len) > 0].sort_values(["lang", "words"], key=lambda c: c.map(lambda v: v if isinstance(v, str) else " ".join(v)))
     return fit_field([(lang, list(words)) for lang, words in zip(found.lang, found.words, strict=True)]) if len(found) else None

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 import zlib
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -100,6 +103,43 @@ def test_languages_on_held_out_documents_and_switched_text(spark, data_dir):
     assert language_model.fit_languages(docs.limit(0), F.lit(True)) is None
 
 
+def small_field(size=3):
+    """A field over one-letter words with made-up weights."""
+    rng = np.random.default_rng(4)
+    return language_model.LanguageField([*"abc"][:size], {}, rng.normal(0, 0.5, (language_model.HASHED, size)).astype("f4"), rng.normal(0, 1, (size, size)).astype("f4"))
+
+
+def test_word_probabilities_equal_the_sum_over_all_paths(monkeypatch):
+    """Also where a text is worked on in several chains."""
+    field, words = small_field(), [*"pqrstuv"]
+    evidence = field.evidence(words)
+    want = np.zeros_like(evidence)
+    for path in itertools.product(range(3), repeat=len(words)):
+        weight = np.exp(sum(evidence[i, k] for i, k in enumerate(path)) + sum(field.moves[a, b] for a, b in itertools.pairwise(path)))
+        want[range(len(words)), path] += weight
+    want /= want.sum(1, keepdims=True)
+    for chain in (64, 3, 2):
+        monkeypatch.setattr(language_model, "CHAIN", chain)
+        found = language_model.Labeller(field).word_probabilities(["p", " ".join(words), "", "q r"])
+        assert np.allclose(found[1][0], want, atol=1e-4) and [len(f) for f, _ in found] == [1, 7, 0, 2]
+
+
+def test_evidence_crosses_the_ends_of_chains():
+    """A made-up text that turns to another language right after its 64th word, which no word beside it tells."""
+    field = small_field(2)
+    field.weights[:], field.moves[:] = 0, np.log([[0.999, 0.001], [0.001, 0.999]])
+    field.weights[language_model.features("one", {})[-1], 0] = field.weights[language_model.features("two", {})[-1], 1] = 5
+    words = ["one"] * 60 + ["12"] * 3 + ["one"] + ["12"] * 100
+    found = language_model.Labeller(field).word_probabilities([" ".join(words), " ".join(["12"] * 100 + ["two"])])
+    assert found[0][0][64, 0] > 0.99 and found[1][0][60, 1] > 0.9
+
+
+def test_learning_reads_whole_texts():
+    text = " ".join(f"w{i}x" for i in range(1000))
+    rows = pd.concat(language_model._fragments(iter([pd.DataFrame({"lang": ["en"], "_text": [text]})])))
+    assert " ".join(w for words in rows.words for w in words) == text
+
+
 def test_long_words_are_judged_by_all_their_letters():
     rng = random.Random(7)
     word = lambda letters: "".join(rng.choices(letters, k=rng.randint(2, 9)))
