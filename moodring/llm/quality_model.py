@@ -1,9 +1,9 @@
 """A quality classifier on random-indexing word vectors.
 
-Every word bucket has a fixed sparse random index vector.  A bucket's word vector is the sum
-of the index vectors seen around it, so words used alike get alike vectors.  A document is
-the mean of its word vectors, scored by a two-layer network whose probabilities are
-calibrated with a temperature.
+Every word has a fixed sparse random index vector.  Its word vector is the sum of the index
+vectors seen around it in the whole corpus, so words used alike get alike vectors.  A document
+is the mean of its word vectors and the shares of its words' styles, scored by a two-layer
+network whose probabilities are calibrated with a temperature.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -19,64 +20,94 @@ from pyspark.sql import functions as F
 
 from moodring.llm.storage import stored
 
-SAMPLE = 12_000  # labelled documents that the vectors and the network are fitted on, about
+SAMPLE = 12_000  # labelled documents that the network is fitted on, about
 ACCEPTED = 0.3  # score from which a document counts as good
-STEMS, SHAPES, TAILS, WIDTH = 1024, 6, 4, 32
+STEMS, SHAPES, TAILS, WIDTH = 1 << 16, 6, 4, 32  # stem 0 is the gap between documents
+WORDS = 1 << 17  # words, about, whose contexts are summed up at once
 PUNCTUATION = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum())
 
 
 class Buckets(dict):
-    """Word to bucket, by a hash of its lower-cased core, its shape and what follows it."""
+    """Word to stem, a hash of its lower-cased core, and style: its shape and what follows it."""
 
     LIMIT = 400_000
 
-    def __missing__(self, word: str) -> int:
+    def __missing__(self, word: str) -> tuple[int, int]:
         core = word.strip(PUNCTUATION)
         shape = (0 if not core else 1 if core.islower() else 2 if core.istitle() else 3 if core.isupper() and len(core) > 1
                  else 4 if core.isdigit() else 5)
         tail = word[len(word.rstrip(PUNCTUATION)):] if core else word
         mark = 0 if not tail else 1 if tail in {",", ".", ";", ":", "?", "!"} else 2 if len(tail) == 1 else 3
-        bucket = (zlib.crc32(core.lower().encode("utf-8", "replace")) % STEMS * SHAPES + shape) * TAILS + mark
-        self[word] = bucket
-        return bucket
+        self[word] = found = zlib.crc32(core.lower().encode("utf-8", "replace")) % (STEMS - 1) + 1, shape * TAILS + mark
+        return found
 
     def of(self, text: str | None) -> np.ndarray:
+        """Stems and styles of a text's words, as two rows."""
         if len(self) > self.LIMIT:
             self.clear()
-        return np.fromiter(map(self.__getitem__, (text or "").split()), np.int32)
+        words = (text or "").split()
+        return np.fromiter(chain.from_iterable(map(self.__getitem__, words)), np.int32, 2 * len(words)).reshape(-1, 2).T
 
 
-def index_vectors() -> np.ndarray:
-    """The fixed random vectors: each has two entries of 1 and two of -1, plus one set for its shape and tail."""
+def index_vectors() -> tuple[np.ndarray, np.ndarray]:
+    """The fixed random vectors of stems and of styles: two entries of 1 and two of -1 each."""
     rng = np.random.default_rng(11)
-    place = lambda rows: rng.random((rows, WIDTH)).argsort(1)
-    stems, shapes = np.zeros((STEMS, WIDTH), np.float32), np.zeros((SHAPES * TAILS, WIDTH), np.float32)
-    for table in (stems, shapes):
-        at = place(len(table))
+    stems, styles = np.zeros((STEMS, WIDTH), np.float32), np.zeros((SHAPES * TAILS, WIDTH), np.float32)
+    for table in (stems, styles):
+        at = rng.random(table.shape).argsort(1)
         np.put_along_axis(table, at[:, :2], 1, 1)
         np.put_along_axis(table, at[:, 2:4], -1, 1)
-    return (stems[:, None] + 2 * shapes[None]).reshape(-1, WIDTH)
+    stems[0] = 0
+    return stems, styles
+
+
+def _task_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Sum of the index vectors up to two words away, for each stem in a task's texts."""
+    (stems, styles), buckets = index_vectors(), Buckets()
+    sums = np.zeros(stems.shape, np.int64)
+    gap, held, size = np.zeros((2, 2), np.int32), [], 0
+
+    def add() -> None:
+        ids, shapes = np.concatenate([gap, *held], 1)
+        index = stems[ids] + 2 * styles[shapes] * (ids > 0)[:, None]
+        around = np.zeros_like(index)
+        for step in (1, 2):
+            around[step:] += index[:-step]
+            around[:-step] += index[step:]
+        order = ids.astype(np.uint16).argsort(kind="stable")
+        found, first = np.unique(ids[order], return_index=True)
+        sums[found] += np.add.reduceat(around[order], first).astype(np.int64)
+        held.clear()
 
-
-def _context_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    index, buckets = index_vectors(), Buckets()
-    sums = np.zeros_like(index)
     for batch in batches:
         for text in batch._text:
-            ids = buckets.of(text)
-            around = np.zeros((len(ids), WIDTH), np.float32)
-            for step in (1, 2):
-                around[step:] += index[ids[:-step]]
-                around[:-step] += index[ids[step:]]
-            np.add.at(sums, ids, around)
-    yield pd.DataFrame({"sums": [sums.tobytes()]})
+            held += [buckets.of(text), gap]
+            size += held[-2].shape[1]
+            if size > WORDS:
+                add()
+                size = 0
+    add()
+    used = np.flatnonzero(sums.any(1) & (np.arange(STEMS) > 0))
+    yield pd.DataFrame(sums[used], columns=[f"v{i}" for i in range(WIDTH)]).assign(stem=used)
+
+
+def context_sums(docs: DataFrame, text: str) -> np.ndarray:
+    """Each stem's sum of the index vectors around it, over all texts; at most ``STEMS`` rows reach the driver."""
+    names = [f"v{i}" for i in range(WIDTH)]
+    parts = docs.select(F.col(text).alias("_text")).mapInPandas(_task_sums, ", ".join(f"{c} long" for c in names) + ", stem long")
+    found = parts.groupBy("stem").agg(*(F.sum(c).alias(c) for c in names)).toPandas()
+    sums = np.zeros((STEMS, WIDTH), np.float32)
+    sums[found.stem] = found[names]
+    return sums
 
 
 def pool(ids: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """Mean word vector, share of distinct buckets and log length of a document."""
-    if not len(ids):
-        return np.zeros(WIDTH + 2, np.float32)
-    return np.append(vectors[ids].mean(0), [len(np.unique(ids)) / len(ids), np.log1p(len(ids)) / 10]).astype(np.float32)
+    """Mean word vector, shares of styles and of distinct stems, and log length of a document."""
+    size = ids.shape[1]
+    if not size:
+        return np.zeros(WIDTH + SHAPES * TAILS + 2, np.float32)
+    styles = np.bincount(ids[1], minlength=SHAPES * TAILS) / size
+    return np.concatenate([vectors[ids[0]].mean(0), styles, [len(np.unique(ids[0])) / size, np.log1p(size) / 10]]).astype(np.float32)
 
 
 @dataclass
@@ -137,7 +168,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, text: str = "text") -> Calla
     """Learn from labelled documents outside the held-out fold; returns a function that scores.
 
     ``labels`` has ``doc_id`` and ``quality`` (1: good).  About ``SAMPLE`` of them are used,
-    chosen by a hash of their id.  The function adds ``score`` (0 to 1) to any documents from
+    chosen by a hash of their id; the word vectors come from all of ``docs``.  The function adds ``score`` (0 to 1) to any documents from
     their text alone; null and empty texts get the score of a text without words.  Without
     both kinds of labels every score is the share of good ones, or 0.5 with no labels.
     """
@@ -146,10 +177,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, text: str = "text") -> Calla
     chosen = usable.where(F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1_000_000)) < share * 1_000_000)
     sample = stored(docs.select("doc_id", F.col(text).alias("_text")).join(stored(chosen, "quality-labels"), "doc_id").select("_text", "_quality").repartition(8), "quality-sample")
 
-    sums = np.zeros_like(index_vectors())
-    for row in sample.select("_text").mapInPandas(_context_sums, "sums binary").toLocalIterator():
-        sums += np.frombuffer(row["sums"], np.float32).reshape(sums.shape)
-    vectors = sums / (np.linalg.norm(sums, axis=1, keepdims=True) + 1) + 0.5 * index_vectors()
+    sums = context_sums(docs, text)
+    vectors = sums / (np.linalg.norm(sums, axis=1, keepdims=True) + 1) + 0.5 * index_vectors()[0]
 
     def pooled(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         buckets = Buckets()

@@ -88,6 +88,22 @@ def test_quality_on_held_out_documents(spark, data_dir):
     assert quality_model.fit_quality(docs, labels.limit(0))(odd).where("score = 0.5").count() == 3
 
 
+def test_word_vectors_are_sums_over_all_documents(spark):
+    """Against plain Python, with a word that no labelled document holds."""
+    texts = ["good words, here", None, "", "Unseen good words unseen", "x"]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
+    stems, styles = quality_model.index_vectors()
+    buckets = quality_model.Buckets()
+    want = np.zeros_like(stems)
+    for text in texts:
+        found = [buckets[w] for w in (text or "").split()]
+        for i, (stem, _) in enumerate(found):
+            for near, style in found[max(0, i - 2):i] + found[i + 1:i + 3]:
+                want[stem] += stems[near] + 2 * styles[style]
+    assert (quality_model.context_sums(docs, "text") == want).all() and want[buckets["unseen"][0]].any()
+    assert not quality_model.context_sums(docs.limit(0), "text").any()
+
+
 def test_languages_on_held_out_documents_and_switched_text(spark, data_dir):
     docs = spark.read.parquet(str(data_dir / "sf0.01" / "documents.parquet"))
     held_out = quality_model.held_out("doc_id", 3, 1)
@@ -125,7 +141,7 @@ def test_word_probabilities_equal_the_sum_over_all_paths(monkeypatch):
 
 
 def test_evidence_crosses_the_ends_of_chains():
-    """A made-up text that turns to another language right after its 64th word, which no word beside it tells."""
+    """Made-up texts in which a single chain holds the only words that tell the language."""
     field = small_field(2)
     field.weights[:], field.moves[:] = 0, np.log([[0.999, 0.001], [0.001, 0.999]])
     field.weights[language_model.features("one", {})[-1], 0] = field.weights[language_model.features("two", {})[-1], 1] = 5
