@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from moodring.llm.storage import stored
 
 CAPACITY = 2048
-SALTS = 64  # parts in which documents of one length are ranked
+SALTS, RANKED = 64, 1_000_000  # parts in which pieces of one length are ranked: at least so many, and one for so many pieces
 
 #: How byte-level BPE vocabularies of this family split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -132,27 +132,32 @@ def pack(docs: DataFrame, tokenizer: str, text: str = "text", capacity: int = CA
 
     A document is its token ids followed by ``end_id``; null and empty texts are just that.
     Longer ones are cut into pieces of ``capacity`` tokens of which the first may be shorter.
+    A piece that fills a sequence needs no plan and gets one of its own, with a negative id.
     Returns one row per piece: ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32``,
     ``sequence_id`` and ``offset``, and with ``with_ids`` the ids as little-endian 32-bit
     numbers.  ``tokenizer`` is a BPE rank file that executors can read.
     """
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids
     pieces = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(text).alias("_text")).mapInPandas(_pieces(tokenizer, capacity, end_id, with_ids), schema)
-    pieces = stored(pieces.withColumn("_salt", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(SALTS))), "token-pieces")
+    pieces = stored(pieces.withColumn("_row_id", F.monotonically_increasing_id()), "token-pieces")
+    columns = ["doc_id", "piece", "start", "length", "ids_crc32"]
+    full = pieces.where(F.col("length") == capacity).select(*columns, (-1 - F.col("_row_id")).alias("sequence_id"), F.lit(0).cast("long").alias("offset"), *["ids"] * with_ids)
 
-    parts = pieces.groupBy("length", "_salt").count()
+    rest = pieces.where(F.col("length") < capacity)
+    rest = rest.withColumn("_salt", F.pmod(F.xxhash64("_row_id"), F.lit(max(SALTS, rest.count() // RANKED))))
+    parts = rest.groupBy("length", "_salt").count()
     before = F.sum("count").over(Window.partitionBy("length").orderBy("_salt").rowsBetween(Window.unboundedPreceding, -1))
     parts = stored(parts.withColumn("_before", F.coalesce(before, F.lit(0))), "length-histogram")
     counts = {r["length"]: r["n"] for r in parts.groupBy("length").agg(F.sum("count").alias("n")).collect()}  # at most one row per length
-    slots = docs.sparkSession.createDataFrame(
-        plan_slots(counts, capacity), "length long, _from long, _to long, _each long, _first long, _at long")
+    slots = stored(docs.sparkSession.createDataFrame(
+        plan_slots(counts, capacity), "length long, _from long, _to long, _each long, _first long, _at long").coalesce(1), "slots")
 
-    among = F.row_number().over(Window.partitionBy("length", "_salt").orderBy("doc_id", "piece"))
-    ranked = pieces.withColumn("_row", among).join(parts.drop("count"), ["length", "_salt"]).withColumn("_rank", F.col("_before") + F.col("_row") - 1)
+    among = F.row_number().over(Window.partitionBy("length", "_salt").orderBy("_row_id"))
+    ranked = rest.withColumn("_row", among).join(parts.drop("count"), ["length", "_salt"]).withColumn("_rank", F.col("_before") + F.col("_row") - 1)
     nth = F.col("_rank") - F.col("_from")
-    return (
-        ranked.join(F.broadcast(slots), "length").where("_rank >= _from AND _rank < _to")
-        .select("doc_id", "piece", "start", "length", "ids_crc32",
+    return full.unionByName(
+        ranked.join(slots, "length").where("_rank >= _from AND _rank < _to")
+        .select(*columns,
                 (F.col("_first") + F.floor(nth / F.col("_each"))).alias("sequence_id"),
                 (F.col("_at") + F.pmod(nth, F.col("_each")) * F.col("length")).alias("offset"), *["ids"] * with_ids)
     )

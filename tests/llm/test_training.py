@@ -70,6 +70,17 @@ def test_packed_ids_equal_the_tokenizer_and_leave_no_gaps(spark):
     assert packing.pack(docs.limit(0), f"{folder}/byte_bpe_50k.tiktoken").count() == 0
 
 
+def test_full_pieces_and_repeated_rows_get_places_of_their_own(spark, monkeypatch):
+    """One length holds most pieces, all rows are alike, and the parts they are ranked in grow with them."""
+    monkeypatch.setattr(packing, "SALTS", 1)
+    monkeypatch.setattr(packing, "RANKED", 10)
+    docs = spark.createDataFrame([(1, "a " * 400)] * 30 + [(None, "b c")] * 50, "doc_id long, text string")
+    rows = packing.pack(docs, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken", capacity=64).toPandas().sort_values(["sequence_id", "offset"])
+    assert (rows.length == 64).sum() > len(rows) / 2 and rows[rows.length == 64].sequence_id.is_unique
+    assert (rows.groupby("sequence_id").length.cumsum() - rows.length == rows.offset).all() and rows.groupby("sequence_id").length.sum().max() <= 64
+    assert rows.doc_id.isna().sum() == 50
+
+
 def test_very_long_runs_are_encoded_like_short_ones():
     from tokenizers import Tokenizer
 
