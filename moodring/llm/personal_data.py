@@ -9,7 +9,7 @@ they miss the exact form.  Everything runs as native column expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodring.llm.storage import stored, unused
@@ -39,10 +39,12 @@ CANDIDATE = (rf"{_START}{_CARD}(?=\x20?\()"
              rf"|{_START}(?=(?:[A-Za-z@._%+-]*+[0-9]){{5}}|[A-Za-z0-9._%+-]*+@)[A-Za-z0-9+](?:[@._%+-]*+[A-Za-z0-9])*+")
 
 BLOCK = 256  # matches whose places are summed up together
+LONG_WORD = 60  # characters from which a word of a context is kept as its digest
+CARRIED = 256  # characters of words carried from match to match before long ones become digests
 
 #: The start of a text read backwards: two words, each after at most one space that is kept.
-_LAST_WORDS = (r"^([\x20\x09-\x0D]?)[\x20\x09-\x0D]*+([^\x20\x09-\x0D]{0,60}+)[^\x20\x09-\x0D]*+"
-               r"([\x20\x09-\x0D]?)[\x20\x09-\x0D]*+([^\x20\x09-\x0D]{0,60}+)(?s:.*+)$")
+_LAST_WORDS = (r"^([\x20\x09-\x0D]?)[\x20\x09-\x0D]*+([^\x20\x09-\x0D]*+)"
+               r"([\x20\x09-\x0D]?)[\x20\x09-\x0D]*+([^\x20\x09-\x0D]*+)(?s:.*+)$")
 
 SPAN = "array<struct<start:int,kind:int,end:int,value:string,context:string>>"
 
@@ -58,21 +60,28 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def _digested(back: Column, limit: int) -> Column:
+    """``back`` with digests of the whole of its long words, digits taken as alike, if it has more than ``limit`` characters."""
+    short = lambda word: F.when(F.length(word) > LONG_WORD, F.md5(F.regexp_replace(F.lower(word), "[0-9]", "0").cast("binary"))).otherwise(word)
+    return F.when(F.length(back) > limit, F.array_join(F.transform(F.split(back, r"[\x20\x09-\x0D]", -1), short), " ")).otherwise(back)
+
+
 def _read_on(back: Column, piece: Column) -> Column:
-    """The last two words read, backwards, after ``piece`` follows; of long words the last 60 characters."""
-    return F.regexp_replace(F.concat(F.reverse(piece), back), _LAST_WORDS, "$1$2$3$4")
+    """The last two words read, backwards, after ``piece`` follows."""
+    return F.regexp_replace(F.concat(F.reverse(piece), _digested(back, CARRIED)), _LAST_WORDS, "$1$2$3$4")
 
 
 def _context(back: Column) -> Column:
     """The two words of ``back`` forwards, lower-cased, with digits alike; empty if there are fewer."""
-    words = F.regexp_replace(F.regexp_extract(back, r"([^\x20\x09-\x0D]++[\x20\x09-\x0D][^\x20\x09-\x0D]++)", 1), r"[\x09-\x0D]", " ")
-    return F.regexp_replace(F.lower(F.reverse(words)), "[0-9]", "0")
+    words = F.regexp_extract(_digested(back, LONG_WORD), r"([^\x20\x09-\x0D]++[\x20\x09-\x0D][^\x20\x09-\x0D]++)", 1)
+    return F.regexp_replace(F.lower(F.reverse(F.regexp_replace(words, r"[\x09-\x0D]", " "))), "[0-9]", "0")
 
 
 def _matches(text: Column, pattern: str, kind: int) -> Column:
     """All matches with their places in code points: text pieces between them give the offsets.
 
-    The words read last are carried along, so a context may reach over earlier matches.
+    ``context`` holds the two words before a match, backwards and as written.  The words read
+    last are carried along, so it may reach over earlier matches.
     Matches are gathered in blocks, since appending to one long array match by match would
     copy it each time.
     """
@@ -83,7 +92,7 @@ def _matches(text: Column, pattern: str, kind: int) -> Column:
         start = state["at"] + F.length(p["before"])
         end = start + F.length(p["value"])
         span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"),
-                        p["value"].alias("value"), _context(_read_on(state["back"], p["before"])).alias("context"))
+                        p["value"].alias("value"), _read_on(state["back"], p["before"]).alias("context"))
         return F.struct(end.alias("at"), _read_on(state["back"], F.concat(p["before"], p["value"])).alias("back"),
                         F.concat(state["found"], F.array(span)).alias("found"))
 
@@ -115,10 +124,6 @@ def _candidates(text: Column) -> Column:
     return F.when(text.rlike("[0-9@]"), _matches(text, CANDIDATE, -1)).otherwise(F.array().cast(SPAN))
 
 
-def _overlaps(a: Column, b: Column) -> Column:
-    return (a["start"] < b["end"]) & (b["start"] < a["end"])
-
-
 def learn_patterns(seen: DataFrame, rounds: int = 3, min_instances: int = 5, min_score: float = 0.8) -> DataFrame:
     """Contexts that nearly always introduce one kind: ``context``, ``kind``, ``score``.
 
@@ -158,8 +163,17 @@ def find_personal_data(docs: DataFrame, text: str = "text", **learning: float) -
     digest = F.md5(value.cast("binary"))
     scanned = docs.where(value.rlike("[0-9@]")).select(digest.alias("_digest"), exact_spans(value).alias("exact"), _candidates(value).alias("others"))
     scanned = stored(scanned.where("size(exact) + size(others) > 0"), "pii-scan")
-    unknown = F.filter("others", lambda c: ~F.exists("exact", lambda s: _overlaps(s, c)))
-    seen = stored(scanned.select("_digest", F.explode(F.concat("exact", unknown)).alias("s")).select("_digest", "s.*"), "pii-seen")
+    places = Window.partitionBy("_row_id").orderBy("start", F.desc("kind"))
+    known = F.col("kind") >= 0
+    reached = F.max(F.when(known, F.col("end"))).over(places.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ahead = F.lead(F.when(known, F.col("start")), 1).over(places)
+    seen = (
+        scanned.withColumn("_row_id", F.monotonically_increasing_id()).select("_digest", "_row_id", F.explode(F.concat("exact", "others")).alias("s"))
+        .select("_digest", "_row_id", "s.*").withColumns({"_reached": reached, "_ahead": ahead})
+        .where(known | (F.coalesce(F.col("_reached") <= F.col("start"), F.lit(True)) & F.coalesce(F.col("_ahead") >= F.col("end"), F.lit(True))))
+        .select("_digest", "start", "kind", "end", "value", _context(F.col("context")).alias("context"))
+    )
+    seen = stored(seen, "pii-seen")
     patterns = learn_patterns(seen, **learning)
     best = patterns.groupBy("context").agg(F.max_by("kind", "score").alias("kind"))
     found = (

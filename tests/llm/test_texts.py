@@ -99,6 +99,22 @@ def test_contexts_reach_over_earlier_matches(spark):
     assert redact(spark, [*seeds, many + "Phone: 5550100 Fax: 5550101"])[-1] == many + "Phone: 5550100 Fax: [phone]"
 
 
+def test_long_words_of_a_context_count_whole(spark):
+    """Made-up addresses that end alike but introduce different things."""
+    url = lambda host: f"http://{host}.example/" + "path/" * 15
+    seeds = [f"see {url('phones')} +1 (555) {i + 100}-4567 end" for i in range(12)]
+    assert redact(spark, [*seeds, f"see {url('phones')} 5550100", f"see {url('orders')} 5550100", f"a 77777 see {url('phones')} 5550100"])[12:] == [
+        f"see {url('phones')} [phone]", f"see {url('orders')} 5550100", f"a 77777 see {url('phones')} [phone]"]
+    assert redact(spark, ["x" * 300_000 + " 5550100 " + "1.1.1.1a" * 2000])[0].startswith("x" * 300_000 + " 5550100 ")
+
+
+def test_candidates_that_touch_exact_matches_stay_apart(spark):
+    """Made-up numbers before, over and behind exact ones; none is found twice."""
+    seeds = [f"please phone me +1 (555) {i + 100}-4567 soon" for i in range(60)]
+    found = personal_data.find_personal_data(table(spark, [*seeds, "phone me 4111 1111 1111 1111 phone me 5550100 phone me +1 (555) 100-4567"])).where("doc_id = 60").first()
+    assert [(s.start, s.end) for s in found.spans] == [(9, 28), (38, 45), (55, 72)] and len(found.exact) == 2
+
+
 def test_numbers_in_groups_are_found_whole(spark):
     """Made-up numbers in the forms that people write."""
     seeds = [f"please phone me +1 (555) {i + 100}-4567 soon" for i in range(60)]
