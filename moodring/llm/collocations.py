@@ -38,38 +38,38 @@ def _hash(word: bytes) -> int:
     return 0 if word == b"." else xxhash.xxh64_intdigest(word) or 1
 
 
-class Hashes(dict):
-    LIMIT = 100_000
+class Codes(dict):
+    """Numbers words in the order they are met; the end of a piece is 0."""
 
     def __missing__(self, word: bytes) -> int:
-        value = _hash(word)
-        if len(self) < self.LIMIT:
-            self[word] = value
-        return value
+        self[word] = code = len(self)
+        return code
+
+
+def _width(known: int) -> type:
+    """The smallest number type for the codes of so many words."""
+    return np.uint16 if known <= 1 << 16 else np.uint32
 
 
 def _tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Per language, the word hashes of many texts in a row, and their words with counts: the stripe of the empty prefix."""
-    hashes = Hashes()
-    held: dict[str, tuple[list[np.ndarray], Counter]] = {}
+    """Per language, the words of many texts as codes in a row, and each word's hash and count: the stripe of the empty prefix."""
+    held: dict[str, tuple[Codes, list[np.ndarray]]] = {}
     size = 0
 
     def rows() -> pd.DataFrame:
         out = []
-        for lang, (ids, words) in held.items():
-            words.pop(b".", None)
-            known, codes = np.unique(np.concatenate(ids), return_inverse=True)
-            out.append((lang, known.tobytes(), codes.astype(np.uint32).tobytes(), [w.decode("utf-8", "replace") for w in words],
-                        np.fromiter(map(_hash, words), np.uint64, len(words)).view(np.int64), [*words.values()]))
+        for lang, (known, parts) in held.items():
+            codes = np.concatenate(parts)
+            hashes = np.fromiter(map(_hash, known), np.uint64, len(known)).view(np.int64)
+            out.append((lang, codes.astype(_width(len(known))).tobytes(), [w.decode("utf-8", "replace") for w in known], hashes, np.bincount(codes, minlength=len(known))))
         held.clear()
-        return pd.DataFrame(out, columns=["lang", "known", "codes", "words", "hashes", "counts"])
+        return pd.DataFrame(out, columns=["lang", "codes", "words", "hashes", "counts"])
 
     for batch in batches:
         for lang, text in zip(batch.lang, batch.text, strict=True):
             found = text.encode("utf-8", "replace").lower().translate(_PLAIN).replace(b".", b" . ").split()
-            ids, words = held.setdefault(lang, ([], Counter()))
-            ids.append(np.fromiter(map(hashes.__getitem__, [*found, b"."]), np.uint64, len(found) + 1))
-            words.update(found)
+            known, parts = held.setdefault(lang, (Codes({b".": 0}), []))
+            parts.append(np.fromiter(map(known.__getitem__, [*found, b"."]), np.uint32, len(found) + 1))
             size += len(found)
             if size > TOKENS:
                 yield rows()
@@ -132,8 +132,9 @@ def _stripes(length: int, shorter: np.ndarray, likely: np.ndarray | None = None)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for lang, known, codes in zip(batch.lang, batch.known, batch.codes, strict=True):
-                words = np.frombuffer(known, np.uint64)[np.frombuffer(codes, np.uint32)]
+            met = []
+            for lang, hashes, codes in zip(batch.lang, batch.hashes, batch.codes, strict=True):
+                words = np.asarray(hashes, np.int64).view(np.uint64)[np.frombuffer(codes, _width(len(hashes)))]
                 parts, whole = words, words != 0
                 for size in range(2, length):
                     parts, whole = _longer(parts[:-1], words[size - 1:]), whole[:-1] & (words[size - 1:] != 0)
@@ -141,13 +142,15 @@ def _stripes(length: int, shorter: np.ndarray, likely: np.ndarray | None = None)
                 at = np.flatnonzero(whole[:-1] & whole[1:])
                 phrases = _longer(parts[at], words[at + length - 1])
                 if likely is None:
-                    buckets, times = np.unique(_buckets(phrases), return_counts=True)
-                    yield pd.DataFrame({"bucket": buckets.view(np.int32), "a": times})
+                    met.append(_buckets(phrases))
                     continue
                 often = _marked(phrases, likely)
                 at, (found, first, times) = at[often], np.unique(phrases[often], return_index=True, return_counts=True)
                 yield pd.DataFrame({"lang": lang, "prefix": parts[at[first]].view(np.int64), "suffix": parts[at[first] + 1].view(np.int64),
                                     "phrase": found.view(np.int64), "a": times})
+            if met:
+                buckets, times = np.unique(np.concatenate(met), return_counts=True)
+                yield pd.DataFrame({"bucket": buckets.view(np.int32), "a": times})
 
     return count
 
@@ -172,8 +175,8 @@ def collocations(docs: DataFrame, text: str = "text", min_count: int = 100, subs
     """
     rows = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce(text, F.lit("")).alias("text"))
     with _small_batches(docs.sparkSession, TEXTS):
-        tokens = stored(rows.mapInPandas(_tokens, "lang string, known binary, codes binary, words array<string>, hashes array<long>, counts array<long>"), "phrase-tokens")
-    words = tokens.select("lang", F.inline(F.arrays_zip("words", "hashes", "counts"))).groupBy("lang", F.col("words").alias("word")).agg(
+        tokens = stored(rows.mapInPandas(_tokens, "lang string, codes binary, words array<string>, hashes array<long>, counts array<long>"), "phrase-tokens")
+    words = tokens.select("lang", F.inline(F.arrays_zip("words", "hashes", "counts"))).where("hashes != 0").groupBy("lang", F.col("words").alias("word")).agg(
         F.first("hashes").alias("phrase"), F.sum("counts").alias("a"))
     words = stored(words, "phrase-words")
     totals = words.groupBy("lang").agg(F.sum("a").alias("n"))
@@ -181,7 +184,7 @@ def collocations(docs: DataFrame, text: str = "text", min_count: int = 100, subs
     levels = [stored(words.where(F.col("a") >= min_count).select("lang", "phrase", F.array("word").alias("words"), "a", counts.alias("heads"), counts.alias("tails")), "phrases-1")]
     for length in range(2, LONGEST + 1):
         shorter = levels[-1]
-        texts, marks = tokens.select("lang", "known", "codes"), frequency_map(_hash_buckets(shorter))
+        texts, marks = tokens.select("lang", "hashes", "codes"), frequency_map(_hash_buckets(shorter))
         with _small_batches(docs.sparkSession, COUNTED):
             buckets = texts.mapInPandas(_stripes(length, marks), "bucket int, a long").groupBy("bucket").agg(F.sum("a").alias("a"))
             likely = frequency_map(stored(buckets.where(F.col("a") >= min_count), "frequent-buckets"))
