@@ -23,6 +23,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -108,6 +109,19 @@ def _stage_correlations(mat: np.ndarray, constant: np.ndarray) -> list[float | N
     return [None if constant[j] else abs(root * float(vec[j])) for j in range(len(vec))]
 
 
+def _fit_stages(mat: np.ndarray, constant: np.ndarray, k: int) -> tuple[list, list, list[bool], list[int], float, np.ndarray, float]:
+    """Both stages from the correlations of ``k`` proxies and their lags.
+
+    Returns the stage-1 correlations of the proxies and of their lags, which lags are used, the
+    chosen columns, and their leading eigenvalue, axis and total variance.
+    """
+    corr = _stage_correlations(mat, constant)
+    cur, lag = corr[:k], corr[k:]
+    use_lag = [not (c is not None and g is not None and c >= g) for c, g in zip(cur, lag)]
+    chosen = [j + k if use_lag[j] else j for j in range(k)]
+    return cur, lag, use_lag, chosen, *leading_axis(mat[np.ix_(chosen, chosen)])
+
+
 def index_model(lagged: DataFrame, proxies: Sequence[str] = PROXIES,
                 keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
     """Per panel: the stage-1 timing choice and the stage-2 leading axis.
@@ -130,12 +144,7 @@ def index_model(lagged: DataFrame, proxies: Sequence[str] = PROXIES,
                 r = row._asdict()
                 mat = full_matrix(r["upper"], 2 * k)
                 constant = np.asarray(r["constant"], dtype=bool)
-                corr = _stage_correlations(mat, constant)
-                cur, lag = corr[:k], corr[k:]
-                use_lag = [not (c is not None and g is not None and c >= g) for c, g in zip(cur, lag)]
-                chosen = [j + k if use_lag[j] else j for j in range(k)]
-                sub = mat[np.ix_(chosen, chosen)]
-                lam2, vec2, total2 = leading_axis(sub)
+                cur, lag, use_lag, _, lam2, vec2, total2 = _fit_stages(mat, constant, k)
                 out.append({
                     **{kk: r[kk] for kk in keys}, "n": r["n"], "means": list(r["means"]),
                     "sds": list(r["sds"]), "constant": constant.tolist(),
@@ -180,6 +189,30 @@ def score_index(lagged: DataFrame, model: DataFrame, proxies: Sequence[str] = PR
     return scored.select(*keys, *INDEX_COLUMNS)
 
 
+def fit_and_score(lagged: DataFrame, proxies: Sequence[str] = PROXIES, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
+    """:func:`score_index` and its fit in one pass, for very many series that are each as short as their days.
+
+    A series is fitted and scored where its rows lie, so no model is joined back to them.
+    """
+    feats, k = lag_features(proxies), len(proxies)
+    kept = [*keys, *INDEX_COLUMNS[:-2]]
+
+    def score(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("date")
+        x = np.column_stack([rows[c].to_numpy() for c in feats])
+        constant = x.min(axis=0) == x.max(axis=0)
+        z = np.where(constant, 0.0, (x - x.mean(axis=0)) / np.where(constant, 1.0, x.std(axis=0)))
+        mat = z.T @ z / len(z)
+        np.fill_diagonal(mat, ~constant)
+        _, _, _, chosen, _, axis, _ = _fit_stages(mat, constant, k)
+        sentiment = z[:, chosen] @ axis
+        change = np.diff(sentiment, prepend=np.nan)
+        return rows.select(kept).append_column("sentiment", pa.array(sentiment)).append_column("delta_sentiment", pa.array(change, from_pandas=True))
+
+    schema = StructType([*lagged.select(*kept).schema.fields, StructField("sentiment", DoubleType()), StructField("delta_sentiment", DoubleType())])
+    return lagged.groupBy(*keys).applyInArrow(score, schema)
+
+
 def sentiment_index(market: DataFrame, onchain: DataFrame, interest: DataFrame, social: DataFrame,
                     keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
     """Daily composite index per panel from the four snapshot sources."""

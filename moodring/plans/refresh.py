@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from moodring import DEFAULT_KEYS
 from moodring.plans.history import market_history, onchain_history, social_history
-from moodring.plans.index import INDEX_COLUMNS, index_outputs, materialized, outputs_from_panel
+from moodring.plans.index import fit_and_score, index_outputs, lagged_panel, materialized
 from moodring.plans.interest import interest_history, interest_snapshot
-from moodring.plans.series import PANEL_VALUES, panel_from_series
+from moodring.plans.series import PANEL_VALUES, panel_from_aligned
 from moodring.plans.snapshots import global_volume_by_day, listing_totals, onchain_snapshot, score_snapshot
 from moodring.sources.payloads import payload_rejects
 from moodring.sources.sinks import (
@@ -29,12 +29,13 @@ from moodring.sources.sinks import (
     snapshot_schema,
     write_snapshot,
 )
-from moodring.operators.precedence import keep_first
+from moodring.operators.sets import union_batches
 from moodring.operators.timeseries import stamp_run_date
 from moodring.sources.tables import SNAPSHOT_TABLES, SNAPSHOT_VALUES, TABLE_SCHEMAS, batch_of, snapshot_rows
 from moodring.sources.replace import replace_tables
 
 SOURCES = ("market", "onchain", "interest", "social")
+VINTAGE_ROWS = 500_000  # about so many rows of vintages are sorted in a task
 
 
 def snapshot_dir(warehouse: str, source: str) -> str:
@@ -219,55 +220,48 @@ def replay_archive(spark: SparkSession, listings: DataFrame, payloads: DataFrame
     return build_and_publish(spark, stored_snapshots(spark, nothing, warehouse, keys), warehouse, keys)
 
 
-def vintage_series(files: DataFrame, source: str, values: Sequence[str], first_run: str, last_run: str,
-                   run_dates: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
-    """One row per key, run date and date: the value precedence picks from the batches stored by then.
+def dated_candidates(landed: Mapping[str, DataFrame], keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
+    """One row per key and date with all that any run date may see of it.
 
-    Daily files sort by their run date and all before the history file, so
-    for any run date the winner of a date is its earliest daily row once that
-    batch is stored, and its history row before.  Each date therefore needs
-    only two candidates, found once; only the winners fan out over run dates
-    (a generated date range, then a semi-join to real run dates), never the
-    raw rows.
+    Daily files sort by their run date and all before the history file, so for any run date
+    the winner of a date is its earliest daily row once that batch is stored, and its history
+    row before.  Per source these are ``<source>_daily``, with the day it was ``stored_on``, and
+    ``<source>_history``; either may be null.
     """
-    rows = snapshot_rows(files, source, values, keys).withColumn("batch", batch_of("file_name", source))
-    daily = (rows.where(F.col("batch") != HISTORY_BATCH)
-             .withColumn("stored_on", F.try_to_date(F.col("batch"), "yyyy-MM-dd"))
-             .where(F.col("stored_on").isNotNull()))
-    history = rows.where(F.col("batch") == HISTORY_BATCH)
-    first_daily = keep_first(daily, [*keys, "date"], ["file_name", "line_no"], keep=["stored_on", *values])
-    first_history = keep_first(history, [*keys, "date"], ["file_name", "line_no"], keep=list(values))
-    lo, hi = F.to_date(F.lit(first_run)), F.to_date(F.lit(last_run))
-
-    start = F.greatest(F.col("stored_on"), lo)
-    from_daily = first_daily.where(start <= hi).withColumn("run_date", F.explode(F.sequence(start, hi)))
-    until = F.least(F.coalesce(F.date_sub(F.col("stored_on"), 1), hi), hi)
-    from_history = (
-        first_history.join(first_daily.select(*keys, "date", "stored_on"), [*keys, "date"], "left")
-        .where(until >= lo)
-        .withColumn("run_date", F.explode(F.sequence(lo, until)))
-    )
-    columns = [*keys, "run_date", "date", *values]
-    both = from_daily.select(*columns).unionByName(from_history.select(*columns))
-    return both.join(run_dates, "run_date", "left_semi")
+    found, columns = [], []
+    for source in SOURCES:
+        batch = batch_of("file_name", source)
+        place, row = ("file_name", "line_no"), F.struct(*PANEL_VALUES[source]).alias("row")
+        stored_on = F.try_to_date(batch, "yyyy-MM-dd")
+        daily = F.when(stored_on.isNotNull(), F.struct(*place, stored_on.alias("stored_on"), row))
+        history = F.when(batch == HISTORY_BATCH, F.struct(*place, row))
+        found.append(snapshot_rows(landed[source], source, PANEL_VALUES[source], keys).select(
+            *keys, "date", daily.alias(f"{source}_daily"), history.alias(f"{source}_history")))
+        columns += [f"{source}_daily", f"{source}_history"]
+    first = union_batches(*found).groupBy(*keys, "date").agg(*(F.min(c).alias(c) for c in columns))
+    return first.withColumns({c: F.col(c).dropFields("file_name", "line_no") for c in columns})
 
 
 def index_vintages(spark: SparkSession, landed: Mapping[str, DataFrame], keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
-    """For every run date, the index built only from the batches stored by that day."""
-    daily = None
-    for source in SOURCES:
-        dates = landed[source].select(F.try_to_date(batch_of("file_name", source), "yyyy-MM-dd").alias("run_date"))
-        daily = dates if daily is None else daily.unionByName(dates)
-    run_dates = daily.where(F.col("run_date").isNotNull()).distinct()
-    bounds = run_dates.agg(F.min("run_date").alias("lo"), F.max("run_date").alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
-        columns = [f"{k} string" for k in keys] + ["run_date date", "date date"]
-        columns += [f"{c} double" for c in INDEX_COLUMNS if c != "date"]
-        return spark.createDataFrame([], ", ".join(columns))
-    lo, hi = bounds["lo"].isoformat(), bounds["hi"].isoformat()
-    series = [vintage_series(landed[s], s, PANEL_VALUES[s], lo, hi, run_dates, keys) for s in SOURCES]
-    panel = panel_from_series(*series, keys=[*keys, "run_date"])
-    return outputs_from_panel(panel, [*keys, "run_date"])["index"]
+    """For every run date, the index built only from the batches stored by that day.
+
+    A vintage holds every date, so all vintages together are the series times the run dates.
+    Only the series are shuffled, once for each month of run dates; a task then derives the
+    vintages of its keys and months, and aligns, fits and scores them where they are.
+    """
+    days = reduce(DataFrame.unionByName, (
+        landed[source].select(F.try_to_date(batch_of("file_name", source), "yyyy-MM-dd").alias("run_date")) for source in SOURCES))
+    days = days.where(F.col("run_date").isNotNull()).distinct()
+    tasks = landed["market"].count() * days.count() // VINTAGE_ROWS + 1
+    months = days.groupBy(F.trunc("run_date", "month").alias("run_month")).agg(F.sort_array(F.collect_list("run_date")).alias("run_dates"))
+
+    series = dated_candidates(landed, keys).crossJoin(F.broadcast(months)).repartition(tasks, *keys, "run_month")
+    seen = series.withColumn("run_date", F.explode("run_dates")).select(*keys, "run_month", "run_date", "date", *(
+        F.when(F.col(f"{source}_daily.stored_on") <= F.col("run_date"), F.col(f"{source}_daily.row")).otherwise(F.col(f"{source}_history.row")).alias(source)
+        for source in SOURCES))
+    group = [*keys, "run_month", "run_date"]
+    aligned = seen.where(F.col("market").isNotNull()).select(*group, "date", *(f"{source}.{v}" for source in SOURCES for v in PANEL_VALUES[source]))
+    return fit_and_score(lagged_panel(panel_from_aligned(aligned, group), keys=group), keys=group).drop("run_month")
 
 
 def index_revisions(vintages: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:

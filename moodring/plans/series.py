@@ -82,7 +82,11 @@ def build_panel(market: DataFrame, onchain: DataFrame, interest: DataFrame, soci
 def panel_from_series(market: DataFrame, onchain: DataFrame, interest: DataFrame, social: DataFrame,
                       keys: Sequence[str] = DEFAULT_KEYS, window: int = 30) -> DataFrame:
     """:func:`build_panel` from series already deduplicated to one row per key and date."""
-    aligned = align_sources(market, [onchain, interest, social], keys)
+    return panel_from_aligned(align_sources(market, [onchain, interest, social], keys), keys, window)
+
+
+def panel_from_aligned(aligned: DataFrame, keys: Sequence[str] = DEFAULT_KEYS, window: int = 30) -> DataFrame:
+    """:func:`build_panel` from market dates that already carry the values of all sources."""
     panel = rolling_std(aligned, "price_index", window, "volatility", keys)
     panel = drop_missing(panel, ["volatility"])
     panel = scale_to_max(panel, PROXIES, keys)

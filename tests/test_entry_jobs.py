@@ -169,3 +169,10 @@ def test_revisions_match_a_pandas_diff_of_vintages(spark, data_dir):
     expected = pd.DataFrame(rows, columns=["panel", "run_date", "prev_run_date", "shared_dates", "max_abs_revision",
                                            "mean_abs_revision", "sign_agreement"])
     assert_same_rows(expected, got, rtol=1e-7, atol=1e-9)
+
+
+def test_vintages_are_derived_where_they_are_fitted_and_never_shuffled(spark, data_dir):
+    vintages = storage.index_vintages(spark, str(data_dir / "sf0.001"))
+    plan = vintages._jdf.queryExecution().executedPlan().toString()
+    derived = plan.index("Generate explode(run_dates")
+    assert "Exchange" not in plan[:derived] and "Join" not in plan[:derived]
