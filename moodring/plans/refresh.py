@@ -268,23 +268,19 @@ def index_revisions(vintages: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) ->
     """How much each run date's index revises the previous run date's index on their shared dates.
 
     Whole-sample scaling and fitting mean a new day can move every earlier
-    value; this measures it.  Each vintage is matched to the key's previous
-    vintage with an equi-join on ``(keys, previous run date, date)``.  The
-    vintages are read three times, so they are checkpointed once to the
-    shared folder.
+    value; this measures it.  The vintages are read once: a window over each
+    date's values meets every value with the one before it, and those that skip
+    the key's previous vintage are left out afterwards.
     """
-    vintages = materialized(vintages)
-    runs = vintages.select(*keys, "run_date").distinct()
-    runs = runs.withColumn("prev_run_date", F.lag("run_date").over(
-        Window.partitionBy(*keys).orderBy("run_date")))
-    current = vintages.select(*keys, "run_date", "date", "sentiment").join(runs, [*keys, "run_date"])
-    previous = vintages.select(*keys, F.col("run_date").alias("prev_run_date"), "date",
-                               F.col("sentiment").alias("prev_sentiment"))
-    paired = current.join(previous, [*keys, "prev_run_date", "date"])
+    of_date = Window.partitionBy(*keys, "date").orderBy("run_date")
+    paired = vintages.select(*keys, "run_date", "sentiment", F.lag("run_date").over(of_date).alias("prev_run_date"),
+                             F.lag("sentiment").over(of_date).alias("prev_sentiment"))
     change = F.col("sentiment") - F.col("prev_sentiment")
-    return paired.groupBy(*keys, "run_date", "prev_run_date").agg(
+    revisions = paired.groupBy(*keys, "run_date", "prev_run_date").agg(
         F.count(F.lit(1)).alias("shared_dates"),
         F.max(F.abs(change)).alias("max_abs_revision"),
         F.avg(F.abs(change)).alias("mean_abs_revision"),
         F.avg(F.signum(F.col("sentiment")) * F.signum(F.col("prev_sentiment"))).alias("sign_agreement"),
     )
+    earlier = Window.partitionBy(*keys).orderBy(F.unix_date("run_date").cast("long")).rangeBetween(Window.unboundedPreceding, -1)
+    return revisions.withColumn("_previous", F.max("run_date").over(earlier)).where("prev_run_date = _previous").drop("_previous")

@@ -176,3 +176,12 @@ def test_vintages_are_derived_where_they_are_fitted_and_never_shuffled(spark, da
     plan = vintages._jdf.queryExecution().executedPlan().toString()
     derived = plan.index("Generate explode(run_dates")
     assert "Exchange" not in plan[:derived] and "Join" not in plan[:derived]
+
+
+def test_a_vintage_without_dates_of_the_previous_one_revises_nothing(spark):
+    day = dt.date(2025, 1, 1)
+    run = [day + dt.timedelta(i) for i in range(4)]
+    # Made-up vintages: the second shares no date with the first, the third skips it for one date.
+    rows = [("p", run[0], day, 1.0), ("p", run[1], run[1], 2.0), ("p", run[2], day, 5.0), ("p", run[2], run[1], 3.5), ("p", run[3], day, -5.0)]
+    got = refresh.index_revisions(spark.createDataFrame(rows, "panel string, run_date date, date date, sentiment double"))
+    assert sorted(map(tuple, got.collect())) == [("p", run[2], run[1], 1, 1.5, 1.5, 1.0), ("p", run[3], run[2], 1, 10.0, 10.0, -1.0)]
