@@ -5,8 +5,11 @@ level: those of the empty prefix count the words themselves, those of a word cou
 so on.  Tasks count their own texts first, then stripes are merged element by element; an
 element is a row, so the stripe of a very common prefix spreads over many tasks.  One merged
 level holds a phrase's extensions, the totals of its prefix, and the most frequent longer
-phrase on either side.  A phrase is only counted where both of its shorter parts are frequent,
-and where a first count by 32-bit hashes does not rule it out.
+phrase on either side.  A phrase is only counted where both of its shorter parts are frequent.
+
+Elements are counted by a 64-bit hash of language and phrase.  With each count comes one block
+of text that holds the phrase, and that block alone tells its prefix and last word afterwards:
+a frequent phrase occurs in nearly every block, and would otherwise be sent by all of them.
 """
 
 from __future__ import annotations
@@ -17,14 +20,13 @@ from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodring.llm.storage import stored
 
 LONGEST = 5
-FILTER_BITS = 26  # of the map that tells which phrases may be frequent: 8 MB at any corpus size
+FILTER_BITS = 26  # of a map that tells which phrases may be frequent: 8 MB at any corpus size
 TOKENS = 1 << 18  # words, about, that are counted at once
 TEXTS, COUNTED = 500, 16  # rows that a worker is sent at once: texts, and then rows of so many words each
 
@@ -33,11 +35,6 @@ _PLAIN = bytes.maketrans(b".,;:!?\n\x0b\x0c\r\t", b"." * 10 + b" ")
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _hash(word: bytes) -> int:
-    """Hash of a word; 0 is the end of a piece."""
-    return 0 if word == b"." else xxhash.xxh64_intdigest(word) or 1
-
-
 class Codes(dict):
     """Numbers words in the order they are met; the end of a piece is 0."""
 
@@ -52,7 +49,7 @@ def _width(known: int) -> type:
 
 
 def _tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Per language, the words of many texts as codes in a row, and each word's hash and count: the stripe of the empty prefix."""
+    """Per language, the words of many texts as codes in a row, and each word's count: the stripe of the empty prefix."""
     held: dict[str, tuple[Codes, list[np.ndarray]]] = {}
     size = 0
 
@@ -60,10 +57,9 @@ def _tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out = []
         for lang, (known, parts) in held.items():
             codes = np.concatenate(parts)
-            hashes = np.fromiter(map(_hash, known), np.uint64, len(known)).view(np.int64)
-            out.append((lang, codes.astype(_width(len(known))).tobytes(), [w.decode("utf-8", "replace") for w in known], hashes, np.bincount(codes, minlength=len(known))))
+            out.append((lang, codes.astype(_width(len(known))).tobytes(), [w.decode("utf-8", "replace") for w in known], np.bincount(codes, minlength=len(known))))
         held.clear()
-        return pd.DataFrame(out, columns=["lang", "codes", "words", "hashes", "counts"])
+        return pd.DataFrame(out, columns=["lang", "codes", "words", "counts"])
 
     for batch in batches:
         for lang, text in zip(batch.lang, batch.text, strict=True):
@@ -83,15 +79,16 @@ def _longer(phrases: np.ndarray, words: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(32))
 
 
-def _buckets(hashes: np.ndarray) -> np.ndarray:
-    """32 bits of each hash."""
-    return (hashes * _MIX >> np.uint64(32)).astype(np.uint32)
+def _slots(hashes: np.ndarray) -> list[np.ndarray]:
+    """The two places of each hash in a frequency map."""
+    mixed = hashes * _MIX
+    return [(mixed >> np.uint64(64 - FILTER_BITS * i)).astype(np.uint32) & np.uint32((1 << FILTER_BITS) - 1) for i in (1, 2)]
 
 
 def _marked(hashes: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """Which hashes have their bit in a frequency map."""
-    slots = _buckets(hashes) >> np.uint32(32 - FILTER_BITS)
-    return table[slots >> 5] >> (slots & np.uint32(31)) & 1 == 1
+    """Which hashes have both their bits in a frequency map."""
+    first, second = (table[slots >> 5] >> (slots & np.uint32(31)) & 1 == 1 for slots in _slots(hashes))
+    return first & second
 
 
 @contextmanager
@@ -108,60 +105,54 @@ def _small_batches(spark: SparkSession, rows: int) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
-def frequency_map(buckets: DataFrame) -> np.ndarray:
-    """A bit for every value of ``bucket``; others may share it, none is missed."""
+def frequency_map(phrases: DataFrame) -> np.ndarray:
+    """Two bits for every ``phrase``, or for it and its ``block`` if there is one; others may share them, none is missed."""
 
     def bits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            slots = np.unique(batch.bucket.to_numpy(np.int32).view(np.uint32) >> np.uint32(32 - FILTER_BITS)).astype(np.int64)
+            hashes = batch.phrase.to_numpy(np.int64).view(np.uint64)
+            if "block" in batch:
+                hashes = _longer(hashes, batch.block.to_numpy(np.int64).view(np.uint64))
+            slots = np.unique(np.concatenate(_slots(hashes))).astype(np.int64)
             at, first = np.unique(slots >> 5, return_index=True)
             yield pd.DataFrame({"at": at, "bits": np.add.reduceat(1 << (slots & 31), first) if len(at) else []}, dtype=np.int64)
 
-    found = buckets.select("bucket").mapInPandas(bits, "at long, bits long").groupBy("at").agg(F.bit_or("bits").alias("bits")).toPandas()
+    found = phrases.mapInPandas(bits, "at long, bits long").groupBy("at").agg(F.bit_or("bits").alias("bits")).toPandas()
     table = np.zeros(1 << (FILTER_BITS - 5), np.uint32)
     table[found["at"]] = found.bits
     return table
 
 
-def _stripes(length: int, shorter: np.ndarray, likely: np.ndarray | None = None):
-    """Count phrases of ``length`` words whose shorter parts are marked.
+def _stripes(length: int, shorter: np.ndarray, owned: np.ndarray | None = None):
+    """Count phrases of ``length`` words whose shorter parts are marked, by block.
 
-    Without ``likely`` only buckets are counted, which are small to shuffle.  With it, the
-    phrases in marked buckets are counted for good: each is an element of its prefix's stripe.
+    With ``owned``, phrases are not counted: those marked there together with the block are
+    told apart into their prefix and suffix.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            met = []
-            for lang, hashes, codes in zip(batch.lang, batch.hashes, batch.codes, strict=True):
-                words = np.asarray(hashes, np.int64).view(np.uint64)[np.frombuffer(codes, _width(len(hashes)))]
-                parts, whole = words, words != 0
+            for lang, block, hashes, codes in zip(batch.lang, batch.block, batch.hashes, batch.codes, strict=True):
+                codes = np.frombuffer(codes, _width(len(hashes)))
+                words, inside = np.asarray(hashes, np.int64).view(np.uint64)[codes], codes != 0
+                parts, whole = words, inside
                 for size in range(2, length):
-                    parts, whole = _longer(parts[:-1], words[size - 1:]), whole[:-1] & (words[size - 1:] != 0)
+                    parts, whole = _longer(parts[:-1], words[size - 1:]), whole[:-1] & inside[size - 1:]
                 whole = whole & _marked(parts, shorter)
                 at = np.flatnonzero(whole[:-1] & whole[1:])
                 phrases = _longer(parts[at], words[at + length - 1])
-                if likely is None:
-                    met.append(_buckets(phrases))
+                if owned is None:
+                    found, times = np.unique(phrases, return_counts=True)
+                    yield pd.DataFrame({"phrase": found.view(np.int64), "a": times, "block": np.full(len(found), block)})
                     continue
-                often = _marked(phrases, likely)
-                at, (found, first, times) = at[often], np.unique(phrases[often], return_index=True, return_counts=True)
+                ours = _marked(_longer(phrases, np.uint64(block)), owned)
+                at, (found, first) = at[ours], np.unique(phrases[ours], return_index=True)
                 yield pd.DataFrame({"lang": lang, "prefix": parts[at[first]].view(np.int64), "suffix": parts[at[first] + 1].view(np.int64),
-                                    "phrase": found.view(np.int64), "a": times})
-            if met:
-                buckets, times = np.unique(np.concatenate(met), return_counts=True)
-                yield pd.DataFrame({"bucket": buckets.view(np.int32), "a": times})
+                                    "phrase": found.view(np.int64), "block": np.full(len(found), block)})
 
     return count
 
 
-def _hash_buckets(phrases: DataFrame) -> DataFrame:
-    def of(hashes: pd.Series) -> pd.Series:
-        return pd.Series(_buckets(hashes.to_numpy(np.int64).view(np.uint64)).view(np.int32))
-
-    return phrases.select(F.pandas_udf(of, "int")("phrase").alias("bucket"))
-
-
 def collocations(docs: DataFrame, text: str = "text", min_count: int = 100, subsumed: int = 100, best: int = 2000) -> DataFrame:
     """Each language's ``best`` phrases of two to five words, by how much closer they are than chance.
 
@@ -175,23 +166,24 @@ def collocations(docs: DataFrame, text: str = "text", min_count: int = 100, subs
     """
     rows = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce(text, F.lit("")).alias("text"))
     with _small_batches(docs.sparkSession, TEXTS):
-        tokens = stored(rows.mapInPandas(_tokens, "lang string, codes binary, words array<string>, hashes array<long>, counts array<long>"), "phrase-tokens")
-    words = tokens.select("lang", F.inline(F.arrays_zip("words", "hashes", "counts"))).where("hashes != 0").groupBy("lang", F.col("words").alias("word")).agg(
-        F.first("hashes").alias("phrase"), F.sum("counts").alias("a"))
-    words = stored(words, "phrase-words")
+        tokens = rows.mapInPandas(_tokens, "lang string, codes binary, words array<string>, counts array<long>")
+        tokens = stored(tokens.withColumn("block", F.monotonically_increasing_id()), "phrase-tokens", compression="zstd")
+    with _small_batches(docs.sparkSession, COUNTED):
+        words = tokens.select("lang", F.inline(F.arrays_zip("words", "counts"))).where("words != '.'").groupBy("lang", F.col("words").alias("word")).agg(F.sum("counts").alias("a"))
+        words = stored(words, "phrase-words")
     totals = words.groupBy("lang").agg(F.sum("a").alias("n"))
     counts = F.array("a")
-    levels = [stored(words.where(F.col("a") >= min_count).select("lang", "phrase", F.array("word").alias("words"), "a", counts.alias("heads"), counts.alias("tails")), "phrases-1")]
+    levels = [stored(words.where(F.col("a") >= min_count).select(
+        "lang", F.xxhash64("lang", "word").alias("phrase"), F.array("word").alias("words"), "a", counts.alias("heads"), counts.alias("tails")), "phrases-1")]
+    texts = tokens.select("lang", "block", F.transform("words", lambda word: F.xxhash64("lang", word)).alias("hashes"), "codes")
     for length in range(2, LONGEST + 1):
         shorter = levels[-1]
-        texts, marks = tokens.select("lang", "hashes", "codes"), frequency_map(_hash_buckets(shorter))
+        marks = frequency_map(shorter.select("phrase"))
         with _small_batches(docs.sparkSession, COUNTED):
-            buckets = texts.mapInPandas(_stripes(length, marks), "bucket int, a long").groupBy("bucket").agg(F.sum("a").alias("a"))
-            likely = frequency_map(stored(buckets.where(F.col("a") >= min_count), "frequent-buckets"))
-        merged = (
-            texts.mapInPandas(_stripes(length, marks, likely), "lang string, prefix long, suffix long, phrase long, a long")
-            .groupBy("lang", "prefix", "suffix", "phrase").agg(F.sum("a").alias("a")).where(F.col("a") >= min_count)
-        )
+            often = texts.mapInPandas(_stripes(length, marks), "phrase long, a long, block long").groupBy("phrase").agg(F.sum("a").alias("a"), F.min("block").alias("block"))
+            often = stored(often.where(F.col("a") >= min_count), "frequent-phrases")
+        owned = frequency_map(often.select("phrase", "block"))
+        merged = texts.mapInPandas(_stripes(length, marks, owned), "lang string, prefix long, suffix long, phrase long, block long").join(often, ["phrase", "block"])
         prefix = shorter.select("lang", F.col("phrase").alias("prefix"), F.col("words").alias("first_words"), "heads")
         suffix = shorter.select("lang", F.col("phrase").alias("suffix"), F.col("words").alias("last_words"), "tails")
         with _small_batches(docs.sparkSession, COUNTED):

@@ -22,13 +22,14 @@ def unused(df: DataFrame, *names: str) -> list[str]:
     return out
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, **options: str) -> DataFrame:
     """Write ``df`` to a new folder under the shared root and read it back.
 
     This computes it once, cuts its lineage, survives lost executors, and tells the
     planner its true size, so only a small enough table is broadcast in later joins.
+    ``options`` are those of Spark's Parquet writer.
     """
     spark = df.sparkSession
     path = fresh_dir(spark, label)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return spark.read.schema(df.schema).parquet(path)

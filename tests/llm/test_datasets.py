@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from moodring.llm import line_dedup, manifest
-from moodring.llm.collocations import collocations
+from moodring.llm.collocations import _stripes, collocations
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -120,3 +120,23 @@ def test_collocations_of_small_texts(spark):
         want += [(lang, i, p.decode(), -a, left, right, total[lang], -s) for i, (s, a, p, left, right) in enumerate(sorted(scored)[:20], 1)]
     assert sorted(map(tuple, collocations(docs, min_count=6, subsumed=90, best=20).collect())) == sorted(want)
     assert collocations(docs.limit(0)).count() == 0
+
+
+def test_collocations_tell_a_frequent_phrase_once(spark, monkeypatch):
+    told = spark.sparkContext.accumulator(0)
+
+    def counted(*args):
+        count = _stripes(*args)
+
+        def rows(batches):
+            for found in count(batches):
+                if "prefix" in found:
+                    told.add(len(found))
+                yield found
+
+        return rows
+
+    monkeypatch.setattr("moodring.llm.collocations._stripes", counted)
+    docs = spark.range(0, 40, 1, 20).selectExpr("'en' AS lang", "'red green blue' AS text")
+    assert {(r.phrase, r.a) for r in collocations(docs, min_count=40, subsumed=101).collect()} == {("red green", 40), ("green blue", 40), ("red green blue", 40)}
+    assert told.value == 3  # not once for each of the 20 blocks of text
